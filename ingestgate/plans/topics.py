@@ -274,3 +274,26 @@ JOBS = (
     consumer_lag,
     checkpoint_divergence,
 )
+
+
+def sink_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every record once to a topic folder of the same name, keeping equal keys in one partition; read back.
+
+    The destination partition comes from the key bytes; records without a key
+    keep their source partition.
+    """
+    from ingestgate.operators.ingest import partition_for_key
+    from ingestgate.plans.ingest import topic_partitions
+    from ingestgate.session import fresh_work_dir
+    from ingestgate.sinks.topics import write_topics
+
+    out_dir = out_dir or fresh_work_dir(spark, "publish")
+    records = topic_records(spark, data_dir).select("topic", "partition", "offset", "key", "value").dropDuplicates(
+        RECORD_ID
+    )
+    sized = records.join(topic_partitions(spark, data_dir), "topic", "left")
+    target = F.when(F.col("key").isNull(), F.col("partition")).otherwise(
+        partition_for_key(F.col("key"), F.col("n_partitions"))
+    )
+    write_topics(sized.select("topic", "key", "value", target.alias("partition")), out_dir)
+    return spark.read.parquet(f"{out_dir}/records").select("topic", "key", "value", "partition")

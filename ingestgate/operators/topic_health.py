@@ -2,8 +2,9 @@
 
 All functions take envelope rows (``key, value, topic, partition, offset,
 timestamp, timestampType, headers``); rows landed twice share
-``(topic, partition, offset)`` and are copies, so each check de-duplicates
-on that id after projecting to the few columns it needs.
+``(topic, partition, offset)`` and are identical copies, so each check
+projects to the few columns it needs and then drops repeated rows with
+``distinct()``: a hash aggregation on narrow keys with no aggregate buffers.
 
 Designed for topics where one partition, key or group of copies holds a
 large share of all records: counts use aggregations with a map-side partial
@@ -29,9 +30,9 @@ def _count() -> Column:
 
 def decode_envelope(records: DataFrame) -> DataFrame:
     """One row per record with its key and value decoded as UTF-8 text."""
-    return records.select(*RECORD_ID, utf8_text("key").alias("key_text"), utf8_text("value").alias("value_text")).dropDuplicates(
-        RECORD_ID
-    )
+    return records.select(
+        *RECORD_ID, utf8_text("key").alias("key_text"), utf8_text("value").alias("value_text")
+    ).distinct()
 
 
 def partition_offset_ranges(records: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def _with_first_copy(records: DataFrame) -> DataFrame:
     keyed = (
         records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
         .select(*RECORD_ID, "timestamp", *_copy_group(records))
-        .dropDuplicates(RECORD_ID)
+        .distinct()
     )
     group = ["topic", "key_digest", "value_digest"]
     firsts = keyed.groupBy(*group).agg(
@@ -161,7 +162,7 @@ def dedupe_retries(records: DataFrame) -> DataFrame:
 
 def key_partition_skew(records: DataFrame) -> DataFrame:
     """Per topic-partition: records, distinct keys, and the heaviest key with its share."""
-    ids = records.select(*RECORD_ID, utf8_text("key").alias("key_text")).dropDuplicates(RECORD_ID)
+    ids = records.select(*RECORD_ID, utf8_text("key").alias("key_text")).distinct()
     per_key = ids.groupBy("topic", "partition", "key_text").agg(_count().alias("n"))
     # Heaviest key first, ties to the smallest text: the minimum of (-count, text).
     rank = F.struct((-F.col("n")).alias("neg"), F.col("key_text").alias("k"))
@@ -189,7 +190,7 @@ def hot_key_report(records: DataFrame, top: int = 10) -> DataFrame:
     One rollup yields per-key counts and the grand total; only the top rows
     and the total row meet in the final (tiny) window.
     """
-    ids = records.select(*RECORD_ID, utf8_text("key").alias("key_text")).dropDuplicates(RECORD_ID)
+    ids = records.select(*RECORD_ID, utf8_text("key").alias("key_text")).distinct()
     counts = ids.rollup("key_text").agg(_count().alias("n_records"), F.grouping_id().alias("gid"))
     ranked = (
         counts.where((F.col("gid") == 0) & F.col("key_text").isNotNull())
@@ -213,7 +214,7 @@ def hot_key_report(records: DataFrame, top: int = 10) -> DataFrame:
 
 def header_key_counts(records: DataFrame) -> DataFrame:
     """Per topic and header name: records carrying it, header entries and entries with a NULL value."""
-    ids = records.select(*RECORD_ID, "headers").dropDuplicates(RECORD_ID)
+    ids = records.select(*RECORD_ID, "headers").distinct()
     entries = ids.select(*RECORD_ID, F.explode("headers").alias("h"))
     per_record = entries.groupBy("topic", F.col("h.key").alias("header_key"), "partition", "offset").agg(
         _count().alias("n"), F.count_if(F.col("h.value").isNull()).alias("n_null")
@@ -225,7 +226,7 @@ def header_key_counts(records: DataFrame) -> DataFrame:
 
 def payload_size_profile(records: DataFrame) -> DataFrame:
     """Per topic: payload byte sizes (count, NULLs, smallest, largest, mean, total)."""
-    ids = records.select(*RECORD_ID, F.octet_length("value").alias("size")).dropDuplicates(RECORD_ID)
+    ids = records.select(*RECORD_ID, F.octet_length("value").alias("size")).distinct()
     return ids.groupBy("topic").agg(
         _count().alias("n_records"),
         F.count_if(F.col("size").isNull()).alias("n_null_values"),
@@ -241,14 +242,12 @@ def tombstones_and_null_keys(records: DataFrame) -> DataFrame:
     flags = records.select(
         *RECORD_ID, F.col("key").isNull().alias("null_key"), F.col("value").isNull().alias("null_value")
     )
-    return flags.where(F.col("null_key") | F.col("null_value")).dropDuplicates(RECORD_ID)
+    return flags.where(F.col("null_key") | F.col("null_value")).distinct()
 
 
 def key_kind_counts(records: DataFrame) -> DataFrame:
     """Per topic, records by kind of partition key: NULL, fallback, null literal, string, other."""
-    kinds = records.select(*RECORD_ID, key_kind(F.col("key"), utf8_text("key")).alias("kind")).dropDuplicates(
-        RECORD_ID
-    )
+    kinds = records.select(*RECORD_ID, key_kind(F.col("key"), utf8_text("key")).alias("kind")).distinct()
     return kinds.groupBy("topic").agg(
         _count().alias("n_records"),
         *[F.count_if(F.col("kind") == k).alias(f"n_{k}") for k in ("null_key", "fallback", "null_literal", "string", "other")],
@@ -262,7 +261,7 @@ def consumer_lag(records: DataFrame, positions: DataFrame, queries: list[str]) -
     ``queries`` is the (short) list of query names.  Every record is fanned
     out once per query, joined with that query's stored position, and counted.
     """
-    ids = records.select("partition", "offset", *[c for c in ["topic"]]).dropDuplicates(RECORD_ID)
+    ids = records.select(*RECORD_ID).distinct()
     per_query = ids.withColumn("query_name", F.explode(F.array(*[F.lit(q) for q in queries])))
     joined = per_query.join(positions.select("query_name", "partition", "next_offset"), ["query_name", "partition"], "left")
     pending = F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
@@ -279,7 +278,7 @@ def checkpoint_divergence(records: DataFrame, positions: DataFrame, first: str,
         F.max(F.when(F.col("query_name") == first, F.col("next_offset"))).alias("a_next"),
         F.max(F.when(F.col("query_name") == second, F.col("next_offset"))).alias("b_next"),
     )
-    ids = records.select(*RECORD_ID).dropDuplicates(RECORD_ID)
+    ids = records.select(*RECORD_ID).distinct()
     joined = ids.join(pivot, "partition", "left")
     done_a = F.coalesce(F.col("offset") < F.col("a_next"), F.lit(False))
     done_b = F.coalesce(F.col("offset") < F.col("b_next"), F.lit(False))

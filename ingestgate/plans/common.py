@@ -40,4 +40,4 @@ def validated(
     contract = contract or topic_contract(spark, data_dir, topic)
     parsed = classify(parse(decode(topic_records(spark, data_dir, topic)), contract), contract)
     extra = [c.alias(n) for n, c in (columns or {}).items()]
-    return parsed.select(*RECORD_ID, "missing_fields", "is_valid", *extra).dropDuplicates(RECORD_ID)
+    return parsed.select(*RECORD_ID, "missing_fields", "is_valid", *extra).distinct()

@@ -288,9 +288,7 @@ def sink_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     from ingestgate.sinks.topics import write_topics
 
     out_dir = out_dir or fresh_work_dir(spark, "publish")
-    records = topic_records(spark, data_dir).select("topic", "partition", "offset", "key", "value").dropDuplicates(
-        RECORD_ID
-    )
+    records = topic_records(spark, data_dir).select("topic", "partition", "offset", "key", "value").distinct()
     sized = records.join(topic_partitions(spark, data_dir), "topic", "left")
     target = F.when(F.col("key").isNull(), F.col("partition")).otherwise(
         partition_for_key(F.col("key"), F.col("n_partitions"))

@@ -93,7 +93,7 @@ def quarantine_detail(spark: SparkSession, data_dir: str, topic: str = EVENT_TOP
 def parse_payload(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
     """The parsed payloads in long form: one row per record and non-NULL contract field."""
     contract = topic_contract(spark, data_dir, topic)
-    records = topic_records(spark, data_dir, topic).select(*RECORD_ID, "value").dropDuplicates(RECORD_ID)
+    records = topic_records(spark, data_dir, topic).select(*RECORD_ID, "value").distinct()
     pairs = F.array(
         *[F.struct(F.lit(n).alias("field_name"), field(n).cast("string").alias("field_value")) for n in contract.names]
     )
@@ -197,47 +197,32 @@ def approx_distinct_devices_per_app(spark: SparkSession, data_dir: str, topic: s
 def optional_field_fill_rates(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
     """How often each optional contract field is filled, and blank, among valid records.
 
-    Each valid record emits small integer tags: ``-1`` once (the record),
-    ``i`` per present optional field and ``BLANK + i`` per blank one.  One
-    aggregation with a map-side partial step counts them all; the final
-    result has at most two rows per field.
+    Each valid record emits one ``(i, text)`` pair per present optional
+    field, plus a ``(-1, '')`` pair that counts the record itself.  One
+    aggregation with a map-side partial step counts them; the result has one
+    row per field and is labelled through a join with the field list.
     """
     contract = topic_contract(spark, data_dir, topic)
     names = list(contract.optional)
-    blank_base = len(names)
-    present = F.array(*[F.when(field(n).isNotNull(), F.lit(i)) for i, n in enumerate(names)])
-    blank = F.array(
-        *[F.when(is_unicode_blank(field(n).cast("string")), F.lit(blank_base + i)) for i, n in enumerate(names)]
-    )
-    tags = F.array_compact(F.concat(F.array(F.lit(-1)), present, blank))
+    record = F.struct(F.lit(-1).alias("i"), F.lit("").alias("v"))
+    pairs = F.array(record, *[F.struct(F.lit(i).alias("i"), field(n).cast("string").alias("v")) for i, n in enumerate(names)])
+    present = F.filter(pairs, lambda p: p["v"].isNotNull())
     counts = (
-        validated(spark, data_dir, topic, {"tags": tags}, contract=contract)
+        validated(spark, data_dir, topic, {"pairs": present}, contract=contract)
         .where("is_valid")
-        .select(F.explode("tags").alias("tag"))
-        .groupBy("tag")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    fields = spark.createDataFrame(list(enumerate(names)), "i int, field_name string")
-    n_valid = F.max(F.when(F.col("tag") == -1, F.col("n"))).over(Window.partitionBy())
-    per_tag = counts.withColumn("n_valid", n_valid).where(F.col("tag") >= 0)
-    filled = per_tag.where(F.col("tag") < blank_base).select(
-        F.col("tag").alias("i"), F.col("n").alias("n_present"), "n_valid"
+        .select(F.inline("pairs"))
+        .groupBy("i")
+        .agg(F.count(F.lit(1)).alias("n_present"), F.count_if(is_unicode_blank(F.col("v"))).alias("n_blank"))
     )
-    blanks = per_tag.where(F.col("tag") >= blank_base).select(
-        (F.col("tag") - blank_base).alias("i"), F.col("n").alias("n_blank")
-    )
-    n_present = F.coalesce("n_present", F.lit(0))
+    fields = spark.createDataFrame([(-1, None)] + list(enumerate(names)), "i int, field_name string")
     # The field list is at most a few hundred rows, so one window over it is cheap.
-    n_valid_all = F.max("n_valid").over(Window.partitionBy())
+    n_valid = F.max(F.when(F.col("i") == -1, F.col("n_present"))).over(Window.partitionBy())
+    n_present = F.coalesce("n_present", F.lit(0))
     return (
-        fields.join(filled, "i", "left")
-        .join(blanks, "i", "left")
-        .select(
-            "field_name",
-            n_present.alias("n_present"),
-            F.coalesce("n_blank", F.lit(0)).alias("n_blank"),
-            (n_present / n_valid_all).alias("fill_rate"),
-        )
+        fields.join(counts, "i", "left")
+        .select("i", "field_name", n_present.alias("n_present"), F.coalesce("n_blank", F.lit(0)).alias("n_blank"), n_valid.alias("n_valid"))
+        .where(F.col("i") >= 0)
+        .select("field_name", "n_present", "n_blank", (F.col("n_present") / F.col("n_valid")).alias("fill_rate"))
     )
 
 
@@ -253,7 +238,7 @@ def event_name_variants(spark: SparkSession, data_dir: str, topic: str = EVENT_T
 
 def route_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's destination table (hyphens removed) and whether that table has a contract."""
-    records = topic_records(spark, data_dir).select(*RECORD_ID).dropDuplicates(RECORD_ID)
+    records = topic_records(spark, data_dir).select(*RECORD_ID).distinct()
     per_topic = records.groupBy("topic").agg(F.count(F.lit(1)).alias("n_records"))
     declared = read_table(spark, data_dir, "contract_fields").select("table_name").distinct()
     routed = per_topic.withColumn("table_name", table_for_topic_col(F.col("topic")))

@@ -10,7 +10,8 @@ Layout under the output folder:
 * ``<event table>/`` valid records, the contract's columns only
 * ``baddatatable/`` invalid records as dead-letter rows
 * ``_routing/`` ``topic, partition, offset, destination`` of every record
-* ``_positions/`` per topic-partition, the next offset after the load
+* ``_positions/`` per topic-partition, the next offset after the load (bounded
+  runs only; a stream keeps its positions in its checkpoint)
 """
 
 from __future__ import annotations
@@ -56,10 +57,13 @@ def load_id_for(name: str, batch_id: int) -> str:
 class ValidationWriter:
     """Parse a batch of topic records once and write the event table, dead-letter table and routing log."""
 
-    def __init__(self, contract: Contract, out_dir: str, now: dt.datetime | Column | None = None):
+    def __init__(
+        self, contract: Contract, out_dir: str, now: dt.datetime | Column | None = None, track_positions: bool = True
+    ):
         self.contract = contract
         self.out_dir = out_dir.rstrip("/")
         self.now = now
+        self.track_positions = track_positions
 
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
@@ -74,8 +78,9 @@ class ValidationWriter:
             write_load(bad.withColumn("event_time", F.col("event_time").cast("date")), self.path(DEAD_LETTER_TABLE), load_id)
             routing = parsed.select(*RECORD_ID, destination(self.contract).alias("destination"))
             write_load(routing, self.path(ROUTING), load_id)
-            positions = parsed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-            write_load(positions, self.path(POSITIONS), load_id)
+            if self.track_positions:
+                positions = parsed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+                write_load(positions, self.path(POSITIONS), load_id)
         finally:
             parsed.unpersist()
 

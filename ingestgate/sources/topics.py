@@ -108,11 +108,13 @@ def stream_topic(
 
 
 def distinct_records(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per (topic, partition, offset): rows landed twice are copies, so any one is kept.
+    """One row per (topic, partition, offset): rows landed twice are identical copies.
 
-    Project to the columns you need *before* calling this, so the shuffle on
-    the record id carries narrow rows rather than whole payloads.
+    With ``keep``, the rows are first projected to the id and those columns
+    (deterministic functions of a record), and repeated rows are dropped with
+    ``distinct()``, a hash aggregation whose shuffle carries narrow rows only.
+    Without it, whole envelopes are de-duplicated on the id.
     """
     if keep is not None:
-        df = df.select(*dict.fromkeys(RECORD_ID + keep))
+        return df.select(*dict.fromkeys(RECORD_ID + keep)).distinct()
     return df.dropDuplicates(RECORD_ID)

@@ -91,6 +91,7 @@ def stream_checkpoint_resume(
     """
     out_dir = out_dir or fresh_work_dir(spark, "resume")
     stored = read_table(spark, data_dir, "checkpoint_offsets").where(F.col("topic") == topic)
+    running = []
     for name in query_names:
         positions = stored.where(F.col("query_name") == name)
         stream = stream_topic(spark, table_path(data_dir, "topic_records"), topic)
@@ -100,25 +101,25 @@ def stream_checkpoint_resume(
 
         def write(batch: DataFrame, batch_id: int, name: str = name, prefix: str = prefix) -> None:
             load = load_id_for(prefix, batch_id)
-            processed = batch.select(F.lit(name).alias("query_name"), *RECORD_ID)
-            write_load(processed, f"{out_dir}/processed", load)
+            processed = batch.select(*RECORD_ID)
+            write_load(processed, f"{out_dir}/processed/query_name={name}", load)
             committed = batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
             committed = committed.select(
-                F.lit(name).alias("query_name"),
                 "topic",
                 "partition",
                 "next_offset",
                 F.lit(batch_id).cast("bigint").alias("batch_id"),
                 F.current_timestamp().alias("committed_at"),
             )
-            write_load(committed, f"{out_dir}/positions", load)
+            write_load(committed, f"{out_dir}/positions/query_name={name}", load)
 
-        query = (
+        running.append(
             pending.writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start()
         )
+    for query in running:
         query.awaitTermination()
     return _read_folder(
         spark, f"{out_dir}/processed", "query_name string, topic string, partition int, offset bigint"

@@ -258,6 +258,14 @@ SELECT table_name, field_name, ordinal,
 FROM contract_fields WHERE NOT primary_key
 """
 
+def repeated_member_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of any topic whose JSON value names one top-level member more than once."""
+    from ingestgate.operators.payload_profile import repeated_members
+    from ingestgate.operators.validate import decode
+
+    return repeated_members(decode(topic_records(spark, data_dir)))
+
+
 JOBS = (
     source_topic_batch,
     decode_envelope,
@@ -273,6 +281,7 @@ JOBS = (
     key_kind_counts,
     consumer_lag,
     checkpoint_divergence,
+    repeated_member_names,
 )
 
 

@@ -20,6 +20,7 @@ from ingestgate.operators.validate import (
     outcome,
     parse,
 )
+from ingestgate.operators import payload_profile as P
 from ingestgate.plans.common import EVENT_TOPIC, topic_contract, topic_records, validated
 from ingestgate.sources.tables import read_table
 from ingestgate.sources.topics import RECORD_ID
@@ -95,11 +96,17 @@ def parse_payload(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC)
     contract = topic_contract(spark, data_dir, topic)
     records = topic_records(spark, data_dir, topic).select(*RECORD_ID, "value").distinct()
     pairs = F.array(
-        *[F.struct(F.lit(n).alias("field_name"), field(n).cast("string").alias("field_value")) for n in contract.names]
-    )
-    return parse(records, contract).select(
-        *RECORD_ID, F.inline(F.filter(pairs, lambda p: p["field_value"].isNotNull()))
+        *[
+            F.when(
+                field(n).isNotNull(),
+                F.struct(F.lit(n).alias("field_name"), field(n).cast("string").alias("field_value")),
+            )
+            for n in contract.names
+        ]
     )
+    # NULL placeholders and inline_outer, filtered after the generator, keep the
+    # projection from being copied into an inferred filter below it.
+    return parse(records, contract).select(*RECORD_ID, F.inline_outer(pairs)).where(F.col("field_name").isNotNull())
 
 
 def event_time_parse_check(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
@@ -205,12 +212,13 @@ def optional_field_fill_rates(spark: SparkSession, data_dir: str, topic: str = E
     contract = topic_contract(spark, data_dir, topic)
     names = list(contract.optional)
     record = F.struct(F.lit(-1).alias("i"), F.lit("").alias("v"))
-    pairs = F.array(record, *[F.struct(F.lit(i).alias("i"), field(n).cast("string").alias("v")) for i, n in enumerate(names)])
-    present = F.filter(pairs, lambda p: p["v"].isNotNull())
+    pairs = [F.struct(F.lit(i).alias("i"), field(n).cast("string").alias("v")) for i, n in enumerate(names)]
+    present = F.array(record, *[F.when(field(n).isNotNull(), p) for n, p in zip(names, pairs)])
     counts = (
         validated(spark, data_dir, topic, {"pairs": present}, contract=contract)
         .where("is_valid")
-        .select(F.inline("pairs"))
+        .select(F.inline_outer("pairs"))
+        .where(F.col("i").isNotNull())
         .groupBy("i")
         .agg(F.count(F.lit(1)).alias("n_present"), F.count_if(is_unicode_blank(F.col("v"))).alias("n_blank"))
     )
@@ -259,6 +267,20 @@ def parse_typed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unknown_payload_keys(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
+    """Top-level member names the contract drops, with counts, flagging case variants of contract fields."""
+    contract = topic_contract(spark, data_dir, topic)
+    records = decode(topic_records(spark, data_dir, topic))
+    return P.unknown_members(records, contract).select("member_name", "n_records", "case_variant_of")
+
+
+def non_string_field_values(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
+    """Contract text fields that received numbers, booleans, objects or arrays, counted per field and kind."""
+    contract = topic_contract(spark, data_dir, topic)
+    kinds = P.field_value_kinds(decode(topic_records(spark, data_dir, topic)), contract)
+    return kinds.groupBy("field_name", "json_kind").agg(F.count(F.lit(1)).alias("n_records"))
+
+
 JOBS = (
     validation_outcome_counts,
     required_fields_check,
@@ -277,4 +299,6 @@ JOBS = (
     event_name_variants,
     route_to_table,
     parse_typed_columns,
+    unknown_payload_keys,
+    non_string_field_values,
 )

@@ -281,6 +281,45 @@ def non_string_field_values(spark: SparkSession, data_dir: str, topic: str = EVE
     return kinds.groupBy("field_name", "json_kind").agg(F.count(F.lit(1)).alias("n_records"))
 
 
+def validate_topics(records: DataFrame, contracts: dict, topic_names: list[str]) -> DataFrame:
+    """Validate several topics, each against its own contract, and split valid from invalid records.
+
+    One row per distinct record: ``topic, partition, offset, table_name,
+    destination, missing_fields``.  Every topic must have a contract; the
+    check happens before any record is read.
+    """
+    from ingestgate.contracts import contract_for_topic
+    from ingestgate.operators.validate import destination
+
+    resolved = [(t, contract_for_topic(contracts, t)) for t in topic_names]
+    parts = []
+    for topic, contract in resolved:
+        one = records.where(F.col("topic") == topic)
+        classified = classify(parse(decode(one), contract), contract)
+        parts.append(
+            classified.select(
+                *RECORD_ID,
+                F.lit(contract.table).alias("table_name"),
+                destination(contract).alias("destination"),
+                "missing_fields",
+            ).distinct()
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+STORE_TOPICS = ("google-play-store-transaction", "apple-store-transaction")
+
+
+def validate_store_transactions(spark: SparkSession, data_dir: str, contract_fields: DataFrame) -> DataFrame:
+    """Validate the two store-transaction topics against their own contracts, given as contract rows."""
+    from ingestgate.contracts import load_contracts
+
+    return validate_topics(topic_records(spark, data_dir), load_contracts(contract_fields), list(STORE_TOPICS))
+
+
 JOBS = (
     validation_outcome_counts,
     required_fields_check,

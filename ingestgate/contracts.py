@@ -91,6 +91,15 @@ class Contract:
     def names(self) -> tuple[str, ...]:
         return tuple(f.name for f in self.fields)
 
+    def with_fields(self, names) -> "Contract":
+        """The same contract parsing only the required fields and ``names``.
+
+        Validity depends on the required fields alone, so a report that reads
+        a few fields parses a smaller schema and gets the same outcomes.
+        """
+        keep = set(self.required) | set(names)
+        return Contract(self.table, tuple(f for f in self.fields if f.name in keep), self.primary_key)
+
     @property
     def has_typed_fields(self) -> bool:
         return any(not isinstance(f.spark_type, T.StringType) for f in self.fields)

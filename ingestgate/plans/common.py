@@ -29,6 +29,7 @@ def validated(
     topic: str = EVENT_TOPIC,
     columns: dict[str, Column] | None = None,
     contract: Contract | None = None,
+    fields: tuple[str, ...] | None = (),
 ) -> DataFrame:
     """One narrow row per distinct record of a topic, after parse and validation.
 
@@ -36,8 +37,11 @@ def validated(
     requested ``columns``, which may use ``payload`` fields, ``key_text``,
     ``value_text`` and the envelope.  The parse runs before the de-duplication
     so that the shuffle on the record id carries these few columns only.
+    Only the required fields and ``fields`` are parsed (``None`` parses all).
     """
     contract = contract or topic_contract(spark, data_dir, topic)
+    if fields is not None:
+        contract = contract.with_fields(fields)
     parsed = classify(parse(decode(topic_records(spark, data_dir, topic)), contract), contract)
     extra = [c.alias(n) for n, c in (columns or {}).items()]
     return parsed.select(*RECORD_ID, "missing_fields", "is_valid", *extra).distinct()

@@ -192,7 +192,7 @@ def approx_distinct_devices_per_app(spark: SparkSession, data_dir: str, topic: s
     skips the de-duplication shuffle and runs as one sketch aggregation with a
     map-side partial step; a hot app costs one sketch per task, not a hot reducer.
     """
-    contract = topic_contract(spark, data_dir, topic)
+    contract = topic_contract(spark, data_dir, topic).with_fields(("bundle_id", "appsflyer_id"))
     parsed = classify(parse(decode(topic_records(spark, data_dir, topic)), contract), contract)
     return (
         parsed.where("is_valid")
@@ -215,7 +215,7 @@ def optional_field_fill_rates(spark: SparkSession, data_dir: str, topic: str = E
     pairs = [F.struct(F.lit(i).alias("i"), field(n).cast("string").alias("v")) for i, n in enumerate(names)]
     present = F.array(record, *[F.when(field(n).isNotNull(), p) for n, p in zip(names, pairs)])
     counts = (
-        validated(spark, data_dir, topic, {"pairs": present}, contract=contract)
+        validated(spark, data_dir, topic, {"pairs": present}, contract=contract, fields=None)
         .where("is_valid")
         .select(F.inline_outer("pairs"))
         .where(F.col("i").isNotNull())

@@ -96,17 +96,11 @@ def parse_payload(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC)
     contract = topic_contract(spark, data_dir, topic)
     records = topic_records(spark, data_dir, topic).select(*RECORD_ID, "value").distinct()
     pairs = F.array(
-        *[
-            F.when(
-                field(n).isNotNull(),
-                F.struct(F.lit(n).alias("field_name"), field(n).cast("string").alias("field_value")),
-            )
-            for n in contract.names
-        ]
+        *[F.struct(F.lit(n).alias("field_name"), field(n).cast("string").alias("field_value")) for n in contract.names]
+    )
+    return parse(records, contract).select(
+        *RECORD_ID, F.inline(F.filter(pairs, lambda p: p["field_value"].isNotNull()))
     )
-    # NULL placeholders and inline_outer, filtered after the generator, keep the
-    # projection from being copied into an inferred filter below it.
-    return parse(records, contract).select(*RECORD_ID, F.inline_outer(pairs)).where(F.col("field_name").isNotNull())
 
 
 def event_time_parse_check(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
@@ -204,32 +198,36 @@ def approx_distinct_devices_per_app(spark: SparkSession, data_dir: str, topic: s
 def optional_field_fill_rates(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
     """How often each optional contract field is filled, and blank, among valid records.
 
-    Each valid record emits one ``(i, text)`` pair per present optional
-    field, plus a ``(-1, '')`` pair that counts the record itself.  One
-    aggregation with a map-side partial step counts them; the result has one
-    row per field and is labelled through a join with the field list.
+    Each record becomes one short code string: ``R`` (the record itself), then
+    a character per optional field (``0`` absent, ``1`` filled, ``2`` filled
+    but blank), so the de-duplication shuffles a few bytes per record.  Valid
+    records' codes are expanded by position and counted in one aggregation
+    with a map-side partial step; the result has one row per field.
     """
     contract = topic_contract(spark, data_dir, topic)
     names = list(contract.optional)
-    record = F.struct(F.lit(-1).alias("i"), F.lit("").alias("v"))
-    pairs = [F.struct(F.lit(i).alias("i"), field(n).cast("string").alias("v")) for i, n in enumerate(names)]
-    present = F.array(record, *[F.when(field(n).isNotNull(), p) for n, p in zip(names, pairs)])
-    counts = (
-        validated(spark, data_dir, topic, {"pairs": present}, contract=contract, fields=None)
-        .where("is_valid")
-        .select(F.inline_outer("pairs"))
-        .where(F.col("i").isNotNull())
-        .groupBy("i")
-        .agg(F.count(F.lit(1)).alias("n_present"), F.count_if(is_unicode_blank(F.col("v"))).alias("n_blank"))
+    code = F.concat(
+        F.lit("R"),
+        *[
+            F.when(field(n).isNull(), F.lit("0"))
+            .when(is_unicode_blank(field(n).cast("string")), F.lit("2"))
+            .otherwise(F.lit("1"))
+            for n in names
+        ],
+    )
+    valid = validated(spark, data_dir, topic, {"code": code}, contract=contract, fields=None).where("is_valid")
+    chars = valid.select(F.posexplode(F.split(F.col("code"), "")).alias("i", "c")).where(F.col("i") <= len(names))
+    counts = chars.groupBy("i").agg(
+        F.count_if(F.col("c") != "0").alias("n_present"), F.count_if(F.col("c") == "2").alias("n_blank")
     )
-    fields = spark.createDataFrame([(-1, None)] + list(enumerate(names)), "i int, field_name string")
-    # The field list is at most a few hundred rows, so one window over it is cheap.
-    n_valid = F.max(F.when(F.col("i") == -1, F.col("n_present"))).over(Window.partitionBy())
+    fields = spark.createDataFrame([(0, None)] + [(i + 1, n) for i, n in enumerate(names)], "i int, field_name string")
+    # One row per field: a window over it is cheap.
+    n_valid = F.max(F.when(F.col("i") == 0, F.col("n_present"))).over(Window.partitionBy())
     n_present = F.coalesce("n_present", F.lit(0))
     return (
         fields.join(counts, "i", "left")
         .select("i", "field_name", n_present.alias("n_present"), F.coalesce("n_blank", F.lit(0)).alias("n_blank"), n_valid.alias("n_valid"))
-        .where(F.col("i") >= 0)
+        .where(F.col("i") > 0)
         .select("field_name", "n_present", "n_blank", (F.col("n_present") / F.col("n_valid")).alias("fill_rate"))
     )
 
@@ -281,6 +279,38 @@ def non_string_field_values(spark: SparkSession, data_dir: str, topic: str = EVE
     return kinds.groupBy("field_name", "json_kind").agg(F.count(F.lit(1)).alias("n_records"))
 
 
+def bundle_quality_daily(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
+    """Per sender key and UTC day of record time: accepted and quarantined records, and the commonest missing set.
+
+    The key text identifies the sending app even when the payload is broken.
+    Counting is two aggregations with map-side partial steps, so a sender
+    holding a large share of records is combined before each shuffle.
+    """
+    rows = validated(
+        spark,
+        data_dir,
+        topic,
+        {"app_key": F.coalesce(F.col("key_text"), F.lit("")), "day": utc_date(F.col("timestamp"))},
+    )
+    per_set = rows.groupBy("app_key", "day", "is_valid", "missing_fields").agg(F.count(F.lit(1)).alias("n"))
+    worst = F.when(~F.col("is_valid"), F.struct((-F.col("n")).alias("neg"), F.col("missing_fields").alias("m")))
+    out = per_set.groupBy("app_key", "day").agg(
+        F.sum("n").alias("n_records"),
+        F.sum(F.when(F.col("is_valid"), F.col("n")).otherwise(0)).alias("n_accepted"),
+        F.sum(F.when(~F.col("is_valid"), F.col("n")).otherwise(0)).alias("n_quarantined"),
+        F.min(worst).alias("worst"),
+    )
+    return out.select(
+        "app_key",
+        "day",
+        "n_records",
+        "n_accepted",
+        "n_quarantined",
+        F.col("worst.m").alias("top_missing_fields"),
+        (-F.col("worst.neg")).alias("top_missing_records"),
+    )
+
+
 def validate_topics(records: DataFrame, contracts: dict, topic_names: list[str]) -> DataFrame:
     """Validate several topics, each against its own contract, and split valid from invalid records.
 
@@ -340,4 +370,5 @@ JOBS = (
     parse_typed_columns,
     unknown_payload_keys,
     non_string_field_values,
+    bundle_quality_daily,
 )

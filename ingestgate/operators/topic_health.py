@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingestgate.functions.text import key_kind, utf8_text
+from ingestgate.operators.skew import join_group_value
 from ingestgate.sources.topics import RECORD_ID
 
 # Offsets per block when looking for gaps: a window never spans more rows than this.
@@ -121,11 +122,11 @@ def _copy_group(df: DataFrame) -> list[Column]:
 
 
 def _with_first_copy(records: DataFrame) -> DataFrame:
-    """Distinct records with a non-NULL key and value, each with the first record of its copy group.
+    """Distinct records with a non-NULL key and value that have copies, each with its group's first record.
 
     The first of each group comes from an aggregation with a map-side
-    partial step, so a group holding a large share of records is combined
-    before the shuffle; joining it back is a skew-aware equi-join on digests.
+    partial step; it is joined back with hot groups broadcast, so a group
+    holding a large share of records never lands on one task.
     """
     keyed = (
         records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
@@ -133,10 +134,7 @@ def _with_first_copy(records: DataFrame) -> DataFrame:
         .distinct()
     )
     group = ["topic", "key_digest", "value_digest"]
-    firsts = keyed.groupBy(*group).agg(
-        F.min(F.struct("partition", "offset", "timestamp")).alias("first"), _count().alias("n_copies")
-    )
-    return keyed.join(firsts.where(F.col("n_copies") >= 2), group)
+    return join_group_value(keyed, group, F.min(F.struct("partition", "offset", "timestamp")), "first", min_rows=2)
 
 
 def producer_retry_duplicates(records: DataFrame) -> DataFrame:

@@ -145,10 +145,11 @@ def dedupe_retries_batch(batch: DataFrame, seen: DataFrame | None) -> tuple[Data
     firsts = distinct.groupBy("topic", "gk").agg(F.min(F.struct("partition", "offset")).alias("first"))
     if seen is not None:
         firsts = firsts.join(seen, ["topic", "gk"], "left_anti")
-    kept = distinct.join(firsts, ["topic", "gk"]).where(
-        (F.col("partition") == F.col("first.partition")) & (F.col("offset") == F.col("first.offset"))
-    )
-    return kept.drop("gk", "first"), firsts.select("topic", "gk")
+    # The kept record is its group's first: join on that record's unique id,
+    # not on the group, so a group with many copies costs nothing extra.
+    first_ids = firsts.select("topic", F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"))
+    kept = distinct.join(first_ids, RECORD_ID, "left_semi")
+    return kept.drop("gk"), firsts.select("topic", "gk")
 
 
 def stream_dedupe_retries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -23,7 +23,10 @@ NON_NUMERIC_TOKEN = r"(?<lead>[:\[,]\s*)[-+]?(?:NaN|Infinity)(?=\s*[,}\]])"
 
 def member_names(value_text: Column) -> Column:
     """Top-level member names of a value in written order, repeats kept; NULL when it is no object."""
-    return F.json_object_keys(F.regexp_replace(value_text, NON_NUMERIC_TOKEN, "${lead}0"))
+    # Only values holding such a token need the (costlier) rewrite.
+    suspect = value_text.contains("NaN") | value_text.contains("Infinity")
+    cleaned = F.when(suspect, F.regexp_replace(value_text, NON_NUMERIC_TOKEN, "${lead}0")).otherwise(value_text)
+    return F.json_object_keys(cleaned)
 
 
 def unknown_members(records: DataFrame, contract: Contract) -> DataFrame:

@@ -87,6 +87,17 @@ def outcome() -> Column:
     return F.when(F.col("is_valid"), F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED))
 
 
+def flatten(parsed: DataFrame, contract: Contract, envelope: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
+    """Payload fields as top-level columns beside chosen envelope columns.
+
+    An envelope column whose name a payload field also uses is kept as
+    ``envelope_<name>``, so neither is lost or ambiguous.
+    """
+    names = set(contract.names)
+    kept = [F.col(c).alias(f"envelope_{c}" if c in names else c) for c in envelope]
+    return parsed.select(*kept, *[field(n).alias(n) for n in contract.names])
+
+
 def accepted(classified: DataFrame, contract: Contract) -> DataFrame:
     """Valid records as event-table rows: the contract's columns only, in declared order."""
     return classified.where("is_valid").select(*[field(n).alias(n) for n in contract.names])

@@ -279,6 +279,24 @@ def non_string_field_values(spark: SparkSession, data_dir: str, topic: str = EVE
     return kinds.groupBy("field_name", "json_kind").agg(F.count(F.lit(1)).alias("n_records"))
 
 
+def flatten_payload(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
+    """Every record's parsed payload as top-level columns beside its topic, partition and offset."""
+    from ingestgate.operators.validate import flatten
+
+    contract = topic_contract(spark, data_dir, topic)
+    records = topic_records(spark, data_dir, topic).select(*RECORD_ID, "value").distinct()
+    return flatten(parse(records, contract), contract)
+
+
+def accept_valid(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
+    """Valid records as event-table rows: the contract's columns only, in declared order."""
+    from ingestgate.operators.validate import accepted
+
+    contract = topic_contract(spark, data_dir, topic)
+    records = topic_records(spark, data_dir, topic).select(*RECORD_ID, "value").distinct()
+    return accepted(classify(parse(records, contract), contract), contract)
+
+
 def bundle_quality_daily(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
     """Per sender key and UTC day of record time: accepted and quarantined records, and the commonest missing set.
 
@@ -371,4 +389,6 @@ JOBS = (
     unknown_payload_keys,
     non_string_field_values,
     bundle_quality_daily,
+    flatten_payload,
+    accept_valid,
 )

@@ -102,3 +102,20 @@ def test_csv_restart_adds_no_row_twice(spark, odd_dir):
         if name.endswith(".csv"):
             with open(f"{out}/csv/{name}", encoding="utf-8") as fh:
                 assert fh.readline().startswith("topic,partition,offset,key_text,value_text")
+
+
+def test_jdbc_event_append_once_per_load(spark, odd_dir):
+    from ingestgate.plans.database import sink_jdbc_append
+    from ingestgate.plans.validation import accept_valid
+
+    url = f"jdbc:derby:memory:events_{uuid.uuid4().hex[:8]};create=true"
+    first = sink_jdbc_append(spark, odd_dir, url=url, dialect="derby")
+    again = sink_jdbc_append(spark, odd_dir, url=url, dialect="derby")
+    assert first.count() == again.count() == accept_valid(spark, odd_dir).count()
+    cols = accept_valid(spark, odd_dir).columns
+
+    def rows(df):
+        return sorted(tuple("" if v is None else v for v in r) for r in df.select(cols).collect())
+
+    assert rows(again) == rows(accept_valid(spark, odd_dir))
+    assert again.select("row_id").distinct().count() == again.count()

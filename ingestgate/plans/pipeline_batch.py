@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ingestgate.plans.common import EVENT_TOPIC, topic_contract, topic_records
@@ -14,11 +14,12 @@ from ingestgate.sinks.tables import POSITIONS, ROUTING, ValidationWriter
 from ingestgate.sources.topics import RECORD_ID
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path.removeprefix("file:"))
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+def _read_ledger(spark: SparkSession, path: str) -> DataFrame | None:
+    """The positions ledger, or None before the first load."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
 
 def run_batch_validation(
@@ -34,11 +35,10 @@ def run_batch_validation(
     failed before its ledger entry is redone under the same id, overwriting
     its partial output.
     """
-    ledger_path = writer.path(POSITIONS)
+    ledger = _read_ledger(spark, writer.path(POSITIONS))
     pending = records
     load_no = 0
-    if _exists(spark, ledger_path):
-        ledger = spark.read.parquet(ledger_path)
+    if ledger is not None:
         load_no = ledger.select("load_id").distinct().count()
         done = ledger.groupBy("topic", "partition").agg(F.max("next_offset").alias("done_before"))
         pending = records.join(done, ["topic", "partition"], "left").where(

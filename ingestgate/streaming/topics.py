@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,9 +36,10 @@ def _run_to_folder(stream: DataFrame, out_dir: str, name: str) -> None:
 def _read_folder(spark: SparkSession, path: str, schema=None) -> DataFrame:
     try:
         return spark.read.parquet(path).drop(LOAD)
-    except Exception:
+    except AnalysisException:
         if schema is None:
             raise
+        # Nothing was written: the stream had no input.
         return spark.createDataFrame([], schema)
 
 
@@ -168,7 +170,7 @@ def stream_dedupe_retries(spark: SparkSession, data_dir: str, out_dir: str | Non
         load = load_id_for(prefix, batch_id)
         try:
             seen = spark.read.parquet(seen_path).where(F.col(LOAD) < load).drop(LOAD)
-        except Exception:
+        except AnalysisException:
             seen = None
         kept, groups = dedupe_retries_batch(batch, seen)
         write_load(kept.select("key", "value", "topic", "partition", "offset", "timestamp"), f"{out_dir}/kept", load)

@@ -153,7 +153,7 @@ def producer_retry_duplicates(records: DataFrame) -> DataFrame:
 
 def dedupe_retries(records: DataFrame) -> DataFrame:
     """Keep one record per equal (topic, key, value): the smallest (partition, offset); NULL keys or values all kept."""
-    distinct = records.dropDuplicates(RECORD_ID)
+    distinct = records.distinct()
     dropped = producer_retry_duplicates(records).select(*RECORD_ID)
     return distinct.join(dropped, RECORD_ID, "left_anti")
 

@@ -45,7 +45,8 @@ def run_batch_validation(
             F.col("done_before").isNull() | (F.col("offset") >= F.col("done_before"))
         ).drop("done_before")
     load_id = f"batch-{load_no:06d}"
-    writer.write(pending.dropDuplicates(RECORD_ID), load_id)
+    # Copies of a record are identical rows, so a hash distinct drops them.
+    writer.write(pending.distinct(), load_id)
     return load_id
 
 

@@ -22,7 +22,8 @@ MAX_QUERIES = 1_000
 
 def source_topic_batch(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
     """Bounded read of one topic, earliest to latest, headers included; a record landed twice appears once."""
-    return topic_records(spark, data_dir, topic).dropDuplicates(RECORD_ID)
+    # Copies of a record are identical rows, so a hash distinct drops them.
+    return topic_records(spark, data_dir, topic).distinct()
 
 
 SOURCE_TOPIC_BATCH_SQL = """

@@ -113,8 +113,8 @@ def distinct_records(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     With ``keep``, the rows are first projected to the id and those columns
     (deterministic functions of a record), and repeated rows are dropped with
     ``distinct()``, a hash aggregation whose shuffle carries narrow rows only.
-    Without it, whole envelopes are de-duplicated on the id.
+    Without it, whole envelopes are de-duplicated the same way.
     """
     if keep is not None:
         return df.select(*dict.fromkeys(RECORD_ID + keep)).distinct()
-    return df.dropDuplicates(RECORD_ID)
+    return df.distinct()

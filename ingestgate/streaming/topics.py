@@ -143,7 +143,7 @@ def dedupe_retries_batch(batch: DataFrame, seen: DataFrame | None) -> tuple[Data
     aggregation with a map-side partial step, so a group with many copies is
     combined before the shuffle.
     """
-    distinct = batch.dropDuplicates(RECORD_ID).withColumn("gk", copy_group_key())
+    distinct = batch.distinct().withColumn("gk", copy_group_key())
     firsts = distinct.groupBy("topic", "gk").agg(F.min(F.struct("partition", "offset")).alias("first"))
     if seen is not None:
         firsts = firsts.join(seen, ["topic", "gk"], "left_anti")

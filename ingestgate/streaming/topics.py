@@ -62,9 +62,14 @@ def source_topic_stream(
     return _read_folder(spark, f"{out_dir}/records", ENVELOPE_SCHEMA).select(*ENVELOPE_SCHEMA.names)
 
 
-def kafka_starting_offsets(positions: list[Row], topic: str) -> str:
-    """``startingOffsets`` JSON for a Kafka stream that resumes at stored positions."""
-    return json.dumps({topic: {str(r.partition): int(r.next_offset) for r in positions}})
+def kafka_starting_offsets(positions: list[Row], topic: str, partitions: list[int]) -> str:
+    """``startingOffsets`` JSON for a Kafka stream that resumes at stored positions.
+
+    Kafka needs every partition of the topic listed; one without a stored
+    position starts at its earliest offset (``-2``).
+    """
+    stored = {int(r.partition): int(r.next_offset) for r in positions}
+    return json.dumps({topic: {str(p): stored.get(p, -2) for p in sorted(partitions)}})
 
 
 def resume_from_positions(stream: DataFrame, positions: DataFrame) -> DataFrame:

@@ -6,21 +6,23 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ingestgate.contracts import SPARK_TYPES, spark_type_name_col, table_for_topic_col
+from ingestgate.contracts import contract_for_topic, load_contracts, spark_type_name_col, table_for_topic_col
 from ingestgate.functions.text import is_unicode_blank, strip_unicode_space
 from ingestgate.functions.times import event_timestamp, seconds_between, utc_date
+from ingestgate.operators import payload_profile as P
 from ingestgate.operators.validate import (
+    accepted,
     classify,
     dead_letter_rows,
     decode,
+    destination,
     error_kind,
     field,
+    flatten,
     outcome,
     parse,
 )
-from ingestgate.operators import payload_profile as P
 from ingestgate.plans.common import EVENT_TOPIC, topic_contract, topic_records, validated
 from ingestgate.sources.tables import read_table
 from ingestgate.sources.topics import RECORD_ID
@@ -281,8 +283,6 @@ def non_string_field_values(spark: SparkSession, data_dir: str, topic: str = EVE
 
 def flatten_payload(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
     """Every record's parsed payload as top-level columns beside its topic, partition and offset."""
-    from ingestgate.operators.validate import flatten
-
     contract = topic_contract(spark, data_dir, topic)
     records = topic_records(spark, data_dir, topic).select(*RECORD_ID, "value").distinct()
     return flatten(parse(records, contract), contract)
@@ -290,8 +290,6 @@ def flatten_payload(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC
 
 def accept_valid(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
     """Valid records as event-table rows: the contract's columns only, in declared order."""
-    from ingestgate.operators.validate import accepted
-
     contract = topic_contract(spark, data_dir, topic)
     records = topic_records(spark, data_dir, topic).select(*RECORD_ID, "value").distinct()
     return accepted(classify(parse(records, contract), contract), contract)
@@ -336,9 +334,6 @@ def validate_topics(records: DataFrame, contracts: dict, topic_names: list[str])
     destination, missing_fields``.  Every topic must have a contract; the
     check happens before any record is read.
     """
-    from ingestgate.contracts import contract_for_topic
-    from ingestgate.operators.validate import destination
-
     resolved = [(t, contract_for_topic(contracts, t)) for t in topic_names]
     parts = []
     for topic, contract in resolved:
@@ -363,8 +358,6 @@ STORE_TOPICS = ("google-play-store-transaction", "apple-store-transaction")
 
 def validate_store_transactions(spark: SparkSession, data_dir: str, contract_fields: DataFrame) -> DataFrame:
     """Validate the two store-transaction topics against their own contracts, given as contract rows."""
-    from ingestgate.contracts import load_contracts
-
     return validate_topics(topic_records(spark, data_dir), load_contracts(contract_fields), list(STORE_TOPICS))
 
 

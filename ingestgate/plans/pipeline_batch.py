@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ingestgate.plans.common import EVENT_TOPIC, topic_contract, topic_records
 from ingestgate.session import fresh_work_dir
-from ingestgate.sinks.tables import POSITIONS, ROUTING, ValidationWriter
+from ingestgate.sinks.tables import POSITIONS, ROUTING, ROUTING_SCHEMA, ValidationWriter, read_loads
 from ingestgate.sources.topics import RECORD_ID
 
 
@@ -66,4 +66,4 @@ def batch_validate_split(
     out_dir = out_dir or fresh_work_dir(spark, "batch-validate")
     writer = ValidationWriter(contract, out_dir, now)
     run_batch_validation(spark, topic_records(spark, data_dir, topic), writer)
-    return spark.read.parquet(writer.path(ROUTING)).select(*RECORD_ID, "destination")
+    return read_loads(spark, writer.path(ROUTING), ROUTING_SCHEMA).select(*RECORD_ID, "destination")

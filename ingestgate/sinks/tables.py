@@ -19,7 +19,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestgate.contracts import Contract
@@ -49,6 +50,17 @@ def write_load(df: DataFrame, path: str, load_id: str) -> None:
     )
 
 
+ROUTING_SCHEMA = "topic string, partition int, offset bigint, destination string"
+
+
+def read_loads(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All loads of a table, without the load column; empty when nothing was ever written."""
+    try:
+        return spark.read.parquet(path).drop(LOAD)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def load_id_for(name: str, batch_id: int) -> str:
     """Load id of a micro-batch: the pipeline's name (unique per checkpoint) and the batch number."""
     return f"{name}-{batch_id:012d}"

@@ -8,6 +8,8 @@ landed by a topic archiver or by :func:`ingestgate.sinks.topics.write_topics`.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +36,8 @@ RECORD_ID = ["topic", "partition", "offset"]
 
 def _split_path(path: str) -> tuple[str, str | None]:
     """A file stream needs a folder; a single file is read as its folder plus a name filter."""
+    if os.path.isdir(path):
+        return path, None
     if path.endswith(".parquet") and "/" in path:
         folder, name = path.rsplit("/", 1)
         return folder, name

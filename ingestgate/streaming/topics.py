@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ingestgate.plans.common import EVENT_TOPIC
 from ingestgate.session import fresh_work_dir, table_path
-from ingestgate.sinks.tables import LOAD, load_id_for, write_load
+from ingestgate.sinks.tables import LOAD, load_id_for, read_loads, write_load
 from ingestgate.sources.tables import read_table
 from ingestgate.sources.topics import ENVELOPE_SCHEMA, RECORD_ID, stream_topic
 from ingestgate.streaming.validation import pipeline_name
@@ -33,14 +33,8 @@ def _run_to_folder(stream: DataFrame, out_dir: str, name: str) -> None:
     query.awaitTermination()
 
 
-def _read_folder(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    try:
-        return spark.read.parquet(path).drop(LOAD)
-    except AnalysisException:
-        if schema is None:
-            raise
-        # Nothing was written: the stream had no input.
-        return spark.createDataFrame([], schema)
+def _read_folder(spark: SparkSession, path: str, schema) -> DataFrame:
+    return read_loads(spark, path, schema)
 
 
 def source_topic_stream(

@@ -119,3 +119,12 @@ def test_jdbc_event_append_once_per_load(spark, odd_dir):
 
     assert rows(again) == rows(accept_valid(spark, odd_dir))
     assert again.select("row_id").distinct().count() == again.count()
+
+
+def test_topic_without_records_gives_empty_results(spark, odd_dir):
+    data = scratch()
+    records = spark.read.parquet(f"{odd_dir}/topic_records.parquet").where(F.col("topic") != TOPIC)
+    records.write.parquet(f"{data}/topic_records.parquet")
+    spark.read.parquet(f"{odd_dir}/contract_fields.parquet").write.parquet(f"{data}/contract_fields.parquet")
+    assert stream_validate_split(spark, data).count() == 0
+    assert batch_validate_split(spark, data).count() == 0

@@ -21,14 +21,25 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(JSON_BLANK)
 
 
-def is_unicode_blank(text: Column) -> Column:
-    """Empty or only Unicode white space (tabs and line breaks included)."""
-    return text.rlike(r"^[\s\p{Z}]*$")
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark, en quad
+# through hair space (U+2000-U+200A), line separator, paragraph separator,
+# narrow no-break space, medium mathematical space, ideographic space.
+UNICODE_SPACE = (
+    "\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_unicode_space(text: Column) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(text, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    return F.btrim(text, F.lit(UNICODE_SPACE))
+
+
+def is_unicode_blank(text: Column) -> Column:
+    """Empty or only Unicode white space (tabs and line breaks included)."""
+    return strip_unicode_space(text) == F.lit("")
 
 
 def key_kind(key: Column, key_text: Column) -> Column:

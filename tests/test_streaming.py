@@ -128,3 +128,30 @@ def test_topic_without_records_gives_empty_results(spark, odd_dir):
     spark.read.parquet(f"{odd_dir}/contract_fields.parquet").write.parquet(f"{data}/contract_fields.parquet")
     assert stream_validate_split(spark, data).count() == 0
     assert batch_validate_split(spark, data).count() == 0
+
+
+def test_failure_between_writes_then_retry_leaves_one_copy(spark, odd_dir, monkeypatch):
+    import pytest
+
+    from ingestgate.sinks import tables
+
+    out = scratch()
+    contract = topic_contract(spark, odd_dir, TOPIC)
+    batch = topic_records(spark, odd_dir, TOPIC).distinct()
+    real = tables.write_load
+    calls = {"n": 0}
+
+    def failing(df, path, load_id):
+        calls["n"] += 1
+        if path.endswith(DEAD_LETTER_TABLE) and calls["n"] < 3:
+            raise RuntimeError("made-up failure for the test: executor lost")
+        return real(df, path, load_id)
+
+    monkeypatch.setattr(tables, "write_load", failing)
+    run = ValidationWriter(contract, out).foreach_batch("p")
+    with pytest.raises(RuntimeError):
+        run(batch, 0)
+    run(batch, 0)
+    events = spark.read.parquet(f"{out}/appsflyers2s").count()
+    bad = spark.read.parquet(f"{out}/{DEAD_LETTER_TABLE}").count()
+    assert events + bad == batch.count() == spark.read.parquet(f"{out}/{ROUTING}").count()

@@ -155,3 +155,22 @@ def test_failure_between_writes_then_retry_leaves_one_copy(spark, odd_dir, monke
     events = spark.read.parquet(f"{out}/appsflyers2s").count()
     bad = spark.read.parquet(f"{out}/{DEAD_LETTER_TABLE}").count()
     assert events + bad == batch.count() == spark.read.parquet(f"{out}/{ROUTING}").count()
+
+
+def test_jdbc_validation_stream_writes_both_tables_once(spark, odd_dir):
+    from ingestgate.streaming.validation import start_validation_jdbc
+    from ingestgate.streaming.sinks import DEAD_LETTER_CONTRACT
+
+    url = f"jdbc:derby:memory:both_{uuid.uuid4().hex[:8]};create=true"
+    contract = topic_contract(spark, odd_dir, TOPIC)
+    cat = JdbcCatalog(spark, url, dialect="derby")
+    cat.execute([cat.create_table_sql(contract), cat.create_table_sql(DEAD_LETTER_CONTRACT)])
+    checkpoint = f"{scratch()}/_checkpoint"
+    for _ in range(2):
+        stream = stream_topic(spark, f"{odd_dir}/topic_records.parquet", TOPIC)
+        start_validation_jdbc(stream, contract, url, checkpoint, dialect="derby").awaitTermination()
+    expected = batch_validate_split(spark, odd_dir)
+    events = JdbcAppender(spark, url, contract.table).read().count()
+    bad = JdbcAppender(spark, url, DEAD_LETTER_TABLE).read().count()
+    assert events == expected.where(F.col("destination") == contract.table).count()
+    assert bad == expected.where(F.col("destination") == DEAD_LETTER_TABLE).count()

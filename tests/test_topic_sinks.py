@@ -25,3 +25,24 @@ def test_collector_keys_share_partitions_in_range(spark, sf001):
         assert 0 <= r.lo and r.hi < sizes[r.topic]
     per_key = out.groupBy("topic", "key").agg(F.countDistinct("partition").alias("n"))
     assert per_key.where("n > 1").count() == 0
+
+
+def test_collected_requests_read_back_as_topic_records(spark, sf001):
+    import tempfile
+
+    from ingestgate.operators.validate import classify, decode, parse
+    from ingestgate.plans.common import topic_contract
+    from ingestgate.sources.topics import read_topic
+
+    out = tempfile.mkdtemp(prefix="ingestgate-test-", dir="/tmp")
+    written = ingest.collect_requests_to_topics(spark, sf001, out_dir=out)
+    records = read_topic(spark, f"{out}/records", "appsflyer-s2s")
+    assert records.count() == written.where(F.col("topic") == "appsflyer-s2s").count()
+    assert records.where(F.col("offset").isNull() | F.col("timestamp").isNull()).count() == 0
+    contract = topic_contract(spark, sf001, "appsflyer-s2s")
+    classified = classify(parse(decode(records), contract), contract)
+    assert classified.count() == records.count()
+    admitted = ingest.ingest_object_filter(spark, sf001).where(F.col("topic") == "appsflyer-s2s")
+    assert sorted(r.offset for r in records.select("offset").collect()) == sorted(
+        r.request_id for r in admitted.select("request_id").collect()
+    )

@@ -159,12 +159,19 @@ def test_failure_between_writes_then_retry_leaves_one_copy(spark, odd_dir, monke
 
 def test_jdbc_validation_stream_writes_both_tables_once(spark, odd_dir):
     from ingestgate.streaming.validation import start_validation_jdbc
-    from ingestgate.streaming.sinks import DEAD_LETTER_CONTRACT
+
+    from ingestgate.contracts import load_contracts
+    from ingestgate.operators.schema_evolution import planned_changes
+    from ingestgate.sinks.catalogs import apply_changes
 
     url = f"jdbc:derby:memory:both_{uuid.uuid4().hex[:8]};create=true"
     contract = topic_contract(spark, odd_dir, TOPIC)
     cat = JdbcCatalog(spark, url, dialect="derby")
-    cat.execute([cat.create_table_sql(contract), cat.create_table_sql(DEAD_LETTER_CONTRACT)])
+    declared = spark.read.parquet(f"{odd_dir}/contract_fields.parquet")
+    # Prepare the tables first, as the production job does: both are created from the contract table.
+    statements = apply_changes(cat, planned_changes(declared, cat.columns().cache()), load_contracts(declared))
+    assert len(statements) == 2
+    assert apply_changes(cat, planned_changes(declared, cat.columns().cache()), load_contracts(declared)) == []
     checkpoint = f"{scratch()}/_checkpoint"
     for _ in range(2):
         stream = stream_topic(spark, f"{odd_dir}/topic_records.parquet", TOPIC)

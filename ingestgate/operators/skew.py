@@ -30,3 +30,17 @@ def join_group_value(rows: DataFrame, group: list[str], value: Column, name: str
     hot_rows = rows.join(F.broadcast(hot), group)
     cold_rows = rows.join(F.broadcast(hot.select(*group)), group, "left_anti").join(cold, group)
     return hot_rows.unionByName(cold_rows)
+
+
+# Largest small side broadcast by row count; beyond it a shuffle join is used.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``small`` marked for broadcast when it has at most ``max_rows`` rows (checked), else unchanged.
+
+    Used for per-partition position tables joined on the topic partition: a
+    shuffle join on that key would send a hot partition's records to one task.
+    """
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingestgate.functions.text import key_kind, utf8_text
-from ingestgate.operators.skew import join_group_value
+from ingestgate.operators.skew import broadcast_if_small, join_group_value
 from ingestgate.sources.topics import RECORD_ID
 
 # Offsets per block when looking for gaps: a window never spans more rows than this.
@@ -261,7 +261,8 @@ def consumer_lag(records: DataFrame, positions: DataFrame, queries: list[str]) -
     """
     ids = records.select(*RECORD_ID).distinct()
     per_query = ids.withColumn("query_name", F.explode(F.array(*[F.lit(q) for q in queries])))
-    joined = per_query.join(positions.select("query_name", "partition", "next_offset"), ["query_name", "partition"], "left")
+    stored = broadcast_if_small(positions.select("query_name", "partition", "next_offset"))
+    joined = per_query.join(stored, ["query_name", "partition"], "left")
     pending = F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
     return joined.groupBy("query_name", "partition").agg(
         F.first("next_offset", ignorenulls=True).alias("next_offset"),
@@ -277,7 +278,7 @@ def checkpoint_divergence(records: DataFrame, positions: DataFrame, first: str,
         F.max(F.when(F.col("query_name") == second, F.col("next_offset"))).alias("b_next"),
     )
     ids = records.select(*RECORD_ID).distinct()
-    joined = ids.join(pivot, "partition", "left")
+    joined = ids.join(broadcast_if_small(pivot), "partition", "left")
     done_a = F.coalesce(F.col("offset") < F.col("a_next"), F.lit(False))
     done_b = F.coalesce(F.col("offset") < F.col("b_next"), F.lit(False))
     return joined.groupBy("partition").agg(

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from ingestgate.operators.skew import broadcast_if_small
 from ingestgate.plans.common import EVENT_TOPIC
 from ingestgate.session import fresh_work_dir, table_path
 from ingestgate.sinks.tables import LOAD, load_id_for, read_loads, write_load
@@ -70,9 +71,10 @@ def resume_from_positions(stream: DataFrame, positions: DataFrame) -> DataFrame:
     """Records at or after their partition's stored position; a partition without one is read from its start.
 
     ``positions`` (``partition, next_offset``) has one row per partition, so
-    the stream-static join broadcasts it when Spark's size estimate allows.
+    it is broadcast (after a row-count check) and a hot partition's records
+    are never shuffled to one task.
     """
-    pos = positions.select("partition", F.col("next_offset").alias("_resume_at"))
+    pos = broadcast_if_small(positions.select("partition", F.col("next_offset").alias("_resume_at")))
     joined = stream.join(pos, "partition", "left")
     return joined.where(F.col("_resume_at").isNull() | (F.col("offset") >= F.col("_resume_at"))).drop("_resume_at")
 

@@ -7,20 +7,12 @@ from pyspark.sql import functions as F
 
 FALLBACK_KEY = '"no bundle id"'
 
-# JSON white space: the only characters allowed around a JSON document.
-JSON_BLANK = r"^[ \t\n\r]*$"
-
 
 def utf8_text(col: Column | str) -> Column:
     """Bytes decoded as UTF-8, byte for byte; invalid sequences become U+FFFD, NULL stays NULL."""
     return F.make_valid_utf8(F.col(col).cast("string") if isinstance(col, str) else col.cast("string"))
 
 
-def is_blank(text: Column) -> Column:
-    """NULL, empty or only JSON white space."""
-    return text.isNull() | text.rlike(JSON_BLANK)
-
-
 # The Unicode White_Space characters: tab, line feed, vertical tab, form feed,
 # carriage return, space, next line, no-break space, ogham space mark, en quad
 # through hair space (U+2000-U+200A), line separator, paragraph separator,

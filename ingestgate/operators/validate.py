@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingestgate.contracts import Contract
-from ingestgate.functions.text import is_blank, utf8_text
+from ingestgate.functions.text import is_unicode_blank, utf8_text
 
 PAYLOAD = "payload"
 ERROR_REASON = "Required fields are missing"
@@ -147,7 +147,8 @@ def error_kind(contract: Contract) -> Column:
         {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"},
     )
     unparseable = text_parse.isNull() | text_parse.getField(_CORRUPT).isNotNull()
-    kind = F.when(is_blank(F.col("value_text")), F.lit("empty")).when(unparseable, F.lit("not_an_object"))
+    blank = F.col("value_text").isNull() | is_unicode_blank(F.col("value_text"))
+    kind = F.when(blank, F.lit("empty")).when(unparseable, F.lit("not_an_object"))
     if contract.has_typed_fields:
         typed_parse = F.from_json(
             F.col("value_text"),

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestgate.llm.packing import pack_documents
-from ingestgate.session import table_path
+from ingestgate.llm.token_files import read_token_files, write_token_files
+from ingestgate.session import fresh_work_dir, table_path
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +27,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of at most 4096 tokens."""
     packed = pack_documents(documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"), window=4096, end_id=2)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files in a new shared folder, and describe each document as read back."""
+    folder = fresh_work_dir(spark, "token-files")
+    write_token_files(documents(spark, data_dir), folder, tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return read_token_files(spark, folder).select(F.col("id").alias("doc_id"), "start", n_tokens, F.crc32("ids").alias("ids_crc32"))

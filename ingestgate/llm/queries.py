@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ingestgate.llm.decontamination import find_benchmark_passages, is_contaminated
 from ingestgate.llm.packing import pack_documents
 from ingestgate.llm.token_files import read_token_files, write_token_files
 from ingestgate.session import fresh_work_dir, table_path
@@ -35,3 +36,17 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     write_token_files(documents(spark, data_dir), folder, tokenizer_file("byte_bpe_50k.json"), end_id=2)
     n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
     return read_token_files(spark, folder).select(F.col("id").alias("doc_id"), "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document consists of passages of the benchmark, and of which items."""
+    found = find_benchmark_passages(documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")))
+    items = F.array_sort(F.array_distinct("spans.item"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        is_contaminated(0.05).alias("contaminated"),
+    )

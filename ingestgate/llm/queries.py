@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ingestgate.llm.decontamination import find_benchmark_passages, is_contaminated
 from ingestgate.llm.line_dedup import drop_shared_lines
 from ingestgate.llm.packing import pack_documents
+from ingestgate.llm.simhash import near_duplicates
 from ingestgate.llm.token_files import read_token_files, write_token_files
 from ingestgate.session import fresh_work_dir, table_path
 
@@ -57,3 +58,8 @@ def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses because others hold them too, and a checksum of the text that stays."""
     cleaned = drop_shared_lines(documents(spark, data_dir), min_docs=3, min_chars=20)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the smallest id among its near duplicates."""
+    return near_duplicates(documents(spark, data_dir), shingle=3, radius=3)

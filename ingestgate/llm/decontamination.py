@@ -12,23 +12,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingestgate.llm.text import Texts, Words, byte_set, find_words, hash_runs, lower_ascii, sums_by_row, text_slices
+from ingestgate.llm.text import Texts, Words, normalised_words, sums_by_row, text_slices
 
-# Words are runs of digits, lower-case letters and anything beyond ASCII.
-SEPARATORS = byte_set(bytes(range(0x30)) + bytes(range(0x3A, 0x61)) + bytes(range(0x7B, 0x80)))
 # In an automaton each benchmark word is one character from here on; this one stands for all other words.
 OTHER_WORD = 0xE000
 BLOCK_WORDS = 200_000
 SPAN_TYPE = "struct<item: string, first_word: bigint, end_word: bigint, start: bigint, end: bigint>"
 
 
-def normalised_words(texts: Texts) -> tuple[Words, np.ndarray]:
-    """The words of some texts and their hashes, upper and lower case alike."""
-    lower = lower_ascii(texts.data)
-    words = find_words(Texts(lower, texts.offsets, texts.first_row), SEPARATORS)
-    return words, hash_runs(lower, words.starts, SEPARATORS)
-
-
 @dataclass
 class Passages:
     """Some benchmark items: the hashes of their words, sorted, and each item as a string of one character per word."""

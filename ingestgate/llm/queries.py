@@ -7,14 +7,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestgate.llm.decontamination import find_benchmark_passages, is_contaminated
 from ingestgate.llm.line_dedup import drop_shared_lines
 from ingestgate.llm.packing import pack_documents
+from ingestgate.llm.samples import labelled_texts
 from ingestgate.llm.simhash import near_duplicates
 from ingestgate.llm.token_files import read_token_files, write_token_files
+from ingestgate.llm.toxicity import ToxicityModel, fit_toxicity, tag_toxicity
 from ingestgate.session import fresh_work_dir, table_path
 
 
@@ -26,6 +28,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def id_remainder() -> Column:
+    """One of five parts that a document belongs to by its id; some parts are held out to measure models on."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of at most 4096 tokens."""
     packed = pack_documents(documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"), window=4096, end_id=2)
@@ -63,3 +70,16 @@ def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the smallest id among its near duplicates."""
     return near_duplicates(documents(spark, data_dir), shingle=3, radius=3)
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str, per_label: int = 1000) -> ToxicityModel:
+    """Learned from at most ``per_label`` toxic and as many other documents outside the held-out part."""
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(id_remainder() != 0)
+    return fit_toxicity(labelled_texts(docs, labels, "toxic", per_label))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is by the toxic words found in it."""
+    docs = documents(spark, data_dir)
+    tagged = tag_toxicity(docs, toxicity_model(spark, docs, data_dir))
+    return tagged.select("doc_id", (id_remainder() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

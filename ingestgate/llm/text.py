@@ -67,6 +67,8 @@ def byte_set(members: bytes) -> np.ndarray:
 
 
 SPACE_TABLE = byte_set(ASCII_SPACE)
+# All ASCII characters but digits and lower-case letters.
+WORD_SEPARATORS = byte_set(bytes(range(0x30)) + bytes(range(0x3A, 0x61)) + bytes(range(0x7B, 0x80)))
 
 
 def find_words(texts: Texts, separators: np.ndarray = SPACE_TABLE) -> Words:
@@ -125,3 +127,10 @@ def sums_by_row(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Sum of ``values[rows[i]:rows[i + 1]]`` for each row."""
     total = np.concatenate(([0], np.cumsum(values, dtype=np.float64 if values.dtype.kind == "f" else np.int64)))
     return total[rows[1:]] - total[rows[:-1]]
+
+
+def normalised_words(texts: Texts) -> tuple[Words, np.ndarray]:
+    """Runs of letters, digits and anything beyond ASCII, and their hashes, upper and lower case alike."""
+    lower = lower_ascii(texts.data)
+    words = find_words(Texts(lower, texts.offsets, texts.first_row), WORD_SEPARATORS)
+    return words, hash_runs(lower, words.starts, WORD_SEPARATORS)

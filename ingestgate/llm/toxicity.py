@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestgate.llm.text import Texts, Words, mix, normalised_words, sums_by_row, text_slices
@@ -201,3 +201,18 @@ def tag_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
 
     id_type = chosen.schema["id"].dataType.simpleString()
     return chosen.mapInArrow(tag, f"id {id_type}, score double, spans array<{SPAN_TYPE}>").withColumnRenamed("id", id_col)
+
+
+def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Callable[[Column], Column]:
+    """The score alone, as a function of a text column."""
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def score(column: pa.Array) -> pa.Array:
+        parts = [np.zeros(0)]
+        for texts in text_slices(column):
+            words, features = word_features(texts)
+            parts.append(shared.value.score(shared.value.marginals(words, features), words))
+        return pa.array(np.concatenate(parts))
+
+    return score

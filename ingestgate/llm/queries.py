@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ingestgate.llm.decontamination import find_benchmark_passages, is_contaminated
 from ingestgate.llm.line_dedup import drop_shared_lines
 from ingestgate.llm.packing import pack_documents
+from ingestgate.llm.quality_rules import apply_quality_rules
+from ingestgate.llm.rule_ensemble import score_quality
 from ingestgate.llm.samples import labelled_texts
 from ingestgate.llm.simhash import near_duplicates
 from ingestgate.llm.token_files import read_token_files, write_token_files
@@ -83,3 +85,18 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     tagged = tag_toxicity(docs, toxicity_model(spark, docs, data_dir))
     return tagged.select("doc_id", (id_remainder() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass rules on their counts and read like documents labelled as good."""
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(id_remainder() != 0)
+    judged = apply_quality_rules(documents(spark, data_dir), labels)
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "log_ratio")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each document is by a few weighted rules on its statistics."""
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(id_remainder() != 0)
+    scored, _ = score_quality(documents(spark, data_dir), labels)
+    return scored.select("doc_id", (id_remainder() == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

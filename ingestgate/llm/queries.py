@@ -19,6 +19,7 @@ from ingestgate.llm.samples import labelled_texts
 from ingestgate.llm.simhash import near_duplicates
 from ingestgate.llm.token_files import read_token_files, write_token_files
 from ingestgate.llm.toxicity import ToxicityModel, fit_toxicity, tag_toxicity
+from ingestgate.llm.wordpiece_length import count_word_pieces, sentencepiece_vocabulary
 from ingestgate.session import fresh_work_dir, table_path
 
 
@@ -100,3 +101,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(table_path(data_dir, "labels")).where(id_remainder() != 0)
     scored, _ = score_quality(documents(spark, data_dir), labels)
     return scored.select("doc_id", (id_remainder() == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many word pieces each document has, to plan token budgets without tokenising."""
+    return count_word_pieces(documents(spark, data_dir), *sentencepiece_vocabulary(tokenizer_file("piece_bpe_32k.model")))

@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ingestgate.llm.backoff_lm import score_by_backoff_model
 from ingestgate.llm.decontamination import find_benchmark_passages, is_contaminated
 from ingestgate.llm.line_dedup import drop_shared_lines
 from ingestgate.llm.packing import pack_documents
@@ -106,3 +107,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many word pieces each document has, to plan token budgets without tokenising."""
     return count_word_pieces(documents(spark, data_dir), *sentencepiece_vocabulary(tokenizer_file("piece_bpe_32k.model")))
+
+
+def backoff_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each text is by a backoff model of the corpus, and by word counts alone."""
+    scored = score_by_backoff_model(documents(spark, data_dir), training=id_remainder() != 1)
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -41,8 +41,6 @@ COMPATIBLE_DATABASE_TYPES = {
     "DateTime": ("timestamp without time zone", "timestamp with time zone"),
     "Boolean": ("boolean",),
 }
-# A contract is a schema; refuse to pull an unbounded table to the driver.
-MAX_CONTRACT_ROWS = 100_000
 
 
 class MissingContractError(LookupError):
@@ -139,14 +137,8 @@ def compatible_type_col(declared_type: Column, data_type: Column) -> Column:
 
 
 def load_contracts(contract_fields: DataFrame) -> dict[str, Contract]:
-    """Read every declared table.  The contract table is metadata, so its size is checked, then collected."""
-    rows = (
-        contract_fields.select("table_name", "field_name", "ordinal", "declared_type", "required", "primary_key")
-        .limit(MAX_CONTRACT_ROWS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_CONTRACT_ROWS:
-        raise ValueError(f"contract table has more than {MAX_CONTRACT_ROWS} rows")
+    """Every table declared in the given rows, a few for each column."""
+    rows = contract_fields.select("table_name", "field_name", "ordinal", "declared_type", "required", "primary_key").collect()
     by_table: dict[str, dict[str, object]] = {}
     for r in rows:
         entry = by_table.setdefault(r.table_name, {"fields": {}, "pk": None})

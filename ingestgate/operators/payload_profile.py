@@ -1,11 +1,7 @@
 """Profiles of raw payload members: names the contract drops, names written twice, and value kinds.
 
-Member names come from ``json_object_keys``, which reads a value the same
-way the contract parse does (single quotes accepted, trailing text ignored)
-except that it rejects the non-numeric number tokens ``NaN`` and
-``Infinity``.  Those tokens are first rewritten to ``0`` where they stand as
-values; the rewrite can only touch value positions or text inside strings,
-never a member name, so the names it yields are the names the parse sees.
+Member names come from reading the value as a map, which takes it the same way as the contract parse does and
+keeps names as written, repeats included.
 """
 
 from __future__ import annotations
@@ -17,28 +13,23 @@ from pyspark.sql import types as T
 from ingestgate.contracts import Contract
 from ingestgate.sources.topics import RECORD_ID
 
-# A bare NaN/Infinity token in a value position, and its replacement.
-NON_NUMERIC_TOKEN = r"(?<lead>[:\[,]\s*)[-+]?(?:NaN|Infinity)(?=\s*[,}\]])"
-
-
 def member_names(value_text: Column) -> Column:
     """Top-level member names of a value in written order, repeats kept; NULL when it is no object."""
-    # Only values holding such a token need the (costlier) rewrite.
-    suspect = value_text.contains("NaN") | value_text.contains("Infinity")
-    cleaned = F.when(suspect, F.regexp_replace(value_text, NON_NUMERIC_TOKEN, "${lead}0")).otherwise(value_text)
-    return F.json_object_keys(cleaned)
+    return F.map_keys(F.from_json(value_text, "map<string,string>"))
 
 
 def unknown_members(records: DataFrame, contract: Contract) -> DataFrame:
     """Top-level member names no contract field equals exactly, with the records having them.
 
     ``case_variant_of`` names the contract field equal to the member when
-    letter case is ignored.  A name repeated within one record counts once.
+    letter case is ignored, the first in declared order if there are several.
+    A name repeated within one record counts once.
     """
     names = records.select(*RECORD_ID, F.array_distinct(member_names(F.col("value_text"))).alias("names")).distinct()
     members = names.select(F.explode("names").alias("member_name")).where(~F.col("member_name").isin(*contract.names))
     counts = members.groupBy("member_name").agg(F.count(F.lit(1)).alias("n_records"))
-    lowered = F.create_map(*[x for n in contract.names for x in (F.lit(n.lower()), F.lit(n))])
+    fields = {n.lower(): n for n in reversed(contract.names)}
+    lowered = F.create_map(*[F.lit(x) for pair in fields.items() for x in pair])
     return counts.withColumn("case_variant_of", F.element_at(lowered, F.lower(F.col("member_name"))))
 
 
@@ -48,7 +39,8 @@ def repeated_members(records: DataFrame) -> DataFrame:
     Counting happens inside each record with array functions, so nothing is
     shuffled beyond the record de-duplication.
     """
-    names = records.select(*RECORD_ID, member_names(F.col("value_text")).alias("names")).distinct()
+    names = records.select(*RECORD_ID, member_names(F.col("value_text")).alias("names"))
+    names = names.where(F.size("names") > F.size(F.array_distinct("names"))).distinct()
     counted = F.transform(
         F.array_distinct("names"),
         lambda n: F.struct(n.alias("member_name"), F.size(F.filter("names", lambda m: m == n)).alias("n_occurrences")),
@@ -57,30 +49,16 @@ def repeated_members(records: DataFrame) -> DataFrame:
     return names.select(*RECORD_ID, F.inline(repeated))
 
 
-def json_kind(first_char: Column) -> Column:
-    """JSON kind from the first character of a member's JSON text.
+#: Kinds of JSON values by the letter that stands for them in a record's code.
+KIND_LETTERS = {"n": "number", "b": "boolean", "o": "object", "a": "array"}
 
-    number (NaN and Infinity included), boolean, object or array; NULL for
-    strings (a quote), null (``n``) and absent members.
-    """
-    return (
-        F.when(first_char.isNull() | first_char.isin('"', "n"), F.lit(None).cast("string"))
-        .when(first_char == "{", F.lit("object"))
-        .when(first_char == "[", F.lit("array"))
-        .when(first_char.isin("t", "f"), F.lit("boolean"))
-        .otherwise(F.lit("number"))
-    )
 
+def value_kind_codes(records: DataFrame, contract: Contract) -> DataFrame:
+    """``code, n_records``: a letter per contract field for the kind of value it holds, and the records alike in all.
 
-def field_value_kinds(records: DataFrame, contract: Contract) -> DataFrame:
-    """Per record and contract field, the kind of JSON value the parse takes, when it is not a string or null.
-
-    The payload is parsed once with every contract field typed as VARIANT, so
-    each field keeps its JSON value exactly as the contract parse reads it
-    (the last repeat wins, NaN is a number).  The first character of each
-    field's JSON text tells its kind; a record's characters are packed into
-    one short code string (``-`` for an absent field), so the de-duplication
-    shuffles a few bytes per record and the expansion to fields comes after it.
+    The payload is parsed once with every contract field typed as VARIANT, so each field keeps the JSON value
+    that the contract parse reads (the last repeat wins, NaN is a number).  Absent fields, strings and null are
+    ``-``.  Objects inside may repeat a name only if ``spark.sql.variant.allowDuplicateKeys`` is on while this runs.
     """
     variants = F.from_json(
         F.col("value_text"), T.StructType([T.StructField(n, T.VariantType()) for n in contract.names])
@@ -88,21 +66,27 @@ def field_value_kinds(records: DataFrame, contract: Contract) -> DataFrame:
     # The one-element generator keeps a single parse: without it the optimizer
     # prunes the schema per referenced field and parses the value once per field.
     parsed = records.select(*RECORD_ID, F.explode(F.array(variants)).alias("v"))
-    texts = parsed.select(*RECORD_ID, "v", *[F.to_json(F.col("v")[n]).alias(f"j{i}") for i, n in enumerate(contract.names)])
 
-    def first_char(i: int, name: str) -> Column:
-        text = F.col(f"j{i}")
-        # A NaN or Infinity number renders as quoted text, like a string would.
-        non_finite = text.isin('"NaN"', '"Infinity"', '"-Infinity"') & (F.schema_of_variant(F.col("v")[name]) == "DOUBLE")
-        return F.when(non_finite, F.lit("N")).otherwise(F.coalesce(F.substring(text, 1, 1), F.lit("-")))
+    def letter(name: str) -> Column:
+        kind = F.schema_of_variant(F.col("v")[name])
+        return (
+            F.when(kind.isNull() | kind.isin("STRING", "VOID"), F.lit("-"))
+            .when(kind.startswith("OBJECT"), F.lit("o"))
+            .when(kind.startswith("ARRAY"), F.lit("a"))
+            .when(kind == "BOOLEAN", F.lit("b"))
+            .otherwise(F.lit("n"))
+        )
+
+    codes = parsed.select(*RECORD_ID, F.concat(*[letter(n) for n in contract.names]).alias("code")).distinct()
+    return codes.groupBy("code").agg(F.count(F.lit(1)).alias("n_records"))
+
 
-    code = F.concat(*[first_char(i, n) for i, n in enumerate(contract.names)])
-    codes = texts.select(*RECORD_ID, code.alias("code")).distinct()
+def field_value_kinds(codes: DataFrame, contract: Contract) -> DataFrame:
+    """Records per contract field and kind of value, strings and null left out, from the codes of all records."""
+    letters = codes.select("n_records", F.posexplode(F.split(F.col("code"), "")).alias("pos", "c"))
     names = F.array(*[F.lit(n) for n in contract.names])
-    chars = codes.select(*RECORD_ID, F.posexplode_outer(F.split(F.col("code"), "")).alias("pos", "c"))
-    kinds = chars.where((F.col("c") != "-") & ~F.col("c").isin('"', "n") & (F.col("pos") < len(contract.names)))
-    return kinds.select(
-        *RECORD_ID,
-        F.element_at(names, F.col("pos") + 1).alias("field_name"),
-        json_kind(F.col("c")).alias("json_kind"),
+    kinds = F.create_map(*[F.lit(x) for pair in KIND_LETTERS.items() for x in pair])
+    found = letters.where(F.col("c").isin(*KIND_LETTERS)).select(
+        F.element_at(names, F.col("pos") + 1).alias("field_name"), F.element_at(kinds, F.col("c")).alias("json_kind"), "n_records"
     )
+    return found.groupBy("field_name", "json_kind").agg(F.sum("n_records").alias("n_records"))

@@ -44,3 +44,17 @@ def broadcast_if_small(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     """
     n = small.limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small
+
+
+def without_copies(rows: DataFrame, key: list[str]) -> DataFrame:
+    """One row per key, where rows with equal keys are copies of each other.
+
+    Few rows have copies, and counting keys finds them from the key columns alone.  Only those rows are
+    shuffled whole; all others stay where they are.  A stream keeps the keys that it has seen instead.
+    """
+    if rows.isStreaming:
+        return rows.dropDuplicates(key)
+    counts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = broadcast_if_small(counts.where("_n > 1").select(*key))
+    copied = rows.join(repeated, key, "left_semi").dropDuplicates(key)
+    return rows.join(repeated, key, "left_anti").unionByName(copied).select(*rows.columns)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingestgate.functions.text import key_kind, utf8_text
-from ingestgate.operators.skew import broadcast_if_small, join_group_value
+from ingestgate.operators.skew import broadcast_if_small, join_group_value, without_copies
 from ingestgate.sources.topics import RECORD_ID
 
 # Offsets per block when looking for gaps: a window never spans more rows than this.
@@ -30,10 +30,12 @@ def _count() -> Column:
 
 
 def decode_envelope(records: DataFrame) -> DataFrame:
-    """One row per record with its key and value decoded as UTF-8 text."""
-    return records.select(
-        *RECORD_ID, utf8_text("key").alias("key_text"), utf8_text("value").alias("value_text")
-    ).distinct()
+    """One row per record with its key and value decoded as UTF-8 text.
+
+    Copies are dropped by the record id, so a stream keeps ids in its state and no text.
+    """
+    once = without_copies(records.select(*RECORD_ID, "key", "value"), RECORD_ID)
+    return once.select(*RECORD_ID, utf8_text("key").alias("key_text"), utf8_text("value").alias("value_text"))
 
 
 def partition_offset_ranges(records: DataFrame) -> DataFrame:
@@ -256,18 +258,23 @@ def consumer_lag(records: DataFrame, positions: DataFrame, queries: list[str]) -
     """Per stopped query and partition with records: stored position, latest offset and records waiting.
 
     ``positions`` holds ``query_name, partition, next_offset`` for one topic;
-    ``queries`` is the (short) list of query names.  Every record is fanned
-    out once per query, joined with that query's stored position, and counted.
+    ``queries`` is the list of query names.  The stored positions cut each
+    partition into stretches; records are counted once per stretch, and each
+    query adds up the stretches from its position on.
     """
     ids = records.select(*RECORD_ID).distinct()
-    per_query = ids.withColumn("query_name", F.explode(F.array(*[F.lit(q) for q in queries])))
-    stored = broadcast_if_small(positions.select("query_name", "partition", "next_offset"))
+    cuts = positions.groupBy("partition").agg(F.array_sort(F.collect_set("next_offset")).alias("cuts"))
+    passed = F.size(F.filter("cuts", lambda at: at <= F.col("offset")))
+    stretches = ids.join(broadcast_if_small(cuts), "partition", "left").groupBy("partition", F.coalesce(passed, F.lit(0)).alias("passed"), "cuts")
+    stretches = stretches.agg(F.count(F.lit(1)).alias("n"), F.max("offset").alias("latest"))
+    per_query = stretches.withColumn("query_name", F.explode(F.array(*[F.lit(q) for q in queries])))
+    stored = positions.select("query_name", "partition", "next_offset")
     joined = per_query.join(stored, ["query_name", "partition"], "left")
-    pending = F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
+    pending = F.col("next_offset").isNull() | (F.col("passed") >= F.array_position("cuts", F.col("next_offset")))
     return joined.groupBy("query_name", "partition").agg(
         F.first("next_offset", ignorenulls=True).alias("next_offset"),
-        F.max("offset").alias("latest_offset"),
-        F.count_if(pending).alias("n_pending"),
+        F.max("latest").alias("latest_offset"),
+        F.sum(F.when(pending, F.col("n")).otherwise(0)).alias("n_pending"),
     )
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ingestgate.contracts import Contract, contract_for_topic, load_contracts
+from ingestgate.contracts import Contract, contract_for_topic, load_contracts, table_for_topic
 from ingestgate.operators.validate import classify, decode, parse
 from ingestgate.session import table_path
 from ingestgate.sources.tables import read_table
@@ -20,7 +21,8 @@ def topic_records(spark: SparkSession, data_dir: str, topic: str | None = None)
 
 def topic_contract(spark: SparkSession, data_dir: str, topic: str) -> Contract:
     """The contract of a topic, from the ``contract_fields`` table; fails before reading records."""
-    return contract_for_topic(load_contracts(read_table(spark, data_dir, "contract_fields")), topic)
+    declared = read_table(spark, data_dir, "contract_fields").where(F.col("table_name") == table_for_topic(topic))
+    return contract_for_topic(load_contracts(declared), topic)
 
 
 def validated(

@@ -5,48 +5,24 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from ingestgate.plans.common import EVENT_TOPIC, topic_contract, topic_records
 from ingestgate.session import fresh_work_dir
-from ingestgate.sinks.tables import POSITIONS, ROUTING, ROUTING_SCHEMA, ValidationWriter, read_loads
+from ingestgate.sinks.tables import LOAD, ROUTING, ROUTING_SCHEMA, ValidationWriter, read_if_written, read_loads
 from ingestgate.sources.topics import RECORD_ID
 
 
-def _read_ledger(spark: SparkSession, path: str) -> DataFrame | None:
-    """The positions ledger, or None before the first load."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def run_batch_validation(
-    spark: SparkSession,
-    records: DataFrame,
-    writer: ValidationWriter,
-) -> str:
+def run_batch_validation(spark: SparkSession, records: DataFrame, writer: ValidationWriter) -> str:
     """Validate every record not yet written to ``writer``'s tables; returns the load id used.
 
-    The ``_positions`` ledger holds, per topic-partition, the next offset after
-    each load; a run only reads records at or beyond it, so a rerun without new
-    records adds nothing.  The load id counts earlier loads, so a run that
-    failed before its ledger entry is redone under the same id, overwriting
-    its partial output.
+    Records are compared with the routing log by id, so one that lands late with a lower offset is
+    validated too, and a rerun without new records adds nothing.  The load id counts complete loads, so a
+    run that failed is redone under the same id, overwriting its partial output.
     """
-    ledger = _read_ledger(spark, writer.path(POSITIONS))
-    pending = records
-    load_no = 0
-    if ledger is not None:
-        load_no = ledger.select("load_id").distinct().count()
-        done = ledger.groupBy("topic", "partition").agg(F.max("next_offset").alias("done_before"))
-        pending = records.join(done, ["topic", "partition"], "left").where(
-            F.col("done_before").isNull() | (F.col("offset") >= F.col("done_before"))
-        ).drop("done_before")
+    written = read_if_written(spark, writer.path(ROUTING))
+    load_no = 0 if written is None else written.select(LOAD).distinct().count()
     load_id = f"batch-{load_no:06d}"
-    # Copies of a record are identical rows, so a hash distinct drops them.
-    writer.write(pending.distinct(), load_id)
+    writer.write(records, load_id)
     return load_id
 
 

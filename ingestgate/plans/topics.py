@@ -14,21 +14,20 @@ from ingestgate.operators.ingest import partition_for_key
 from ingestgate.operators.payload_profile import repeated_members
 from ingestgate.operators.validate import decode
 from ingestgate.plans.common import EVENT_TOPIC, topic_records
+from ingestgate.operators.skew import broadcast_if_small, without_copies
 from ingestgate.plans.ingest import topic_partitions
 from ingestgate.session import fresh_work_dir
 from ingestgate.sinks.topics import write_topics
 from ingestgate.sources.tables import read_table
+from ingestgate.sources.topics import RECORD_ID
 
 # The two stopped queries of the validation job: event table and dead-letter table.
 GOOD_QUERY, BAD_QUERY = "good_data", "bad_data"
-# Streaming query names are configuration; refuse an unbounded list.
-MAX_QUERIES = 1_000
 
 
 def source_topic_batch(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
     """Bounded read of one topic, earliest to latest, headers included; a record landed twice appears once."""
-    # Copies of a record are identical rows, so a hash distinct drops them.
-    return topic_records(spark, data_dir, topic).distinct()
+    return without_copies(topic_records(spark, data_dir, topic), RECORD_ID)
 
 
 SOURCE_TOPIC_BATCH_SQL = """
@@ -197,13 +196,9 @@ def _positions(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
 
 
 def query_names(spark: SparkSession, data_dir: str) -> list[str]:
-    """Names of the stopped streaming queries (configuration, so size-checked and collected)."""
-    rows = (
-        read_table(spark, data_dir, "checkpoint_offsets").select("query_name").distinct().limit(MAX_QUERIES + 1).collect()
-    )
-    if len(rows) > MAX_QUERIES:
-        raise ValueError(f"more than {MAX_QUERIES} streaming queries in the checkpoint table")
-    return sorted(r.query_name for r in rows)
+    """Names of all queries with stored positions, which are a matter of configuration."""
+    names = read_table(spark, data_dir, "checkpoint_offsets").select("query_name").distinct()
+    return sorted(r.query_name for r in names.collect())
 
 
 def consumer_lag(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
@@ -295,8 +290,8 @@ def sink_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     keep their source partition.
     """
     out_dir = out_dir or fresh_work_dir(spark, "publish")
-    records = topic_records(spark, data_dir).select("topic", "partition", "offset", "key", "value").distinct()
-    sized = records.join(topic_partitions(spark, data_dir), "topic", "left")
+    records = without_copies(topic_records(spark, data_dir).select(*RECORD_ID, "key", "value"), RECORD_ID)
+    sized = records.join(broadcast_if_small(topic_partitions(spark, data_dir)), "topic", "left")
     target = F.when(F.col("key").isNull(), F.col("partition")).otherwise(
         partition_for_key(F.col("key"), F.col("n_partitions"))
     )

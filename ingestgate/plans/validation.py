@@ -11,6 +11,7 @@ from ingestgate.contracts import contract_for_topic, load_contracts, spark_type_
 from ingestgate.functions.text import is_unicode_blank, strip_unicode_space
 from ingestgate.functions.times import event_timestamp, seconds_between, utc_date
 from ingestgate.operators import payload_profile as P
+from ingestgate.operators.skew import without_copies
 from ingestgate.operators.validate import (
     accepted,
     classify,
@@ -24,6 +25,7 @@ from ingestgate.operators.validate import (
     parse,
 )
 from ingestgate.plans.common import EVENT_TOPIC, topic_contract, topic_records, validated
+from ingestgate.session import fresh_work_dir
 from ingestgate.sources.tables import read_table
 from ingestgate.sources.topics import RECORD_ID
 
@@ -96,7 +98,7 @@ def quarantine_detail(spark: SparkSession, data_dir: str, topic: str = EVENT_TOP
 def parse_payload(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
     """The parsed payloads in long form: one row per record and non-NULL contract field."""
     contract = topic_contract(spark, data_dir, topic)
-    records = topic_records(spark, data_dir, topic).select(*RECORD_ID, "value").distinct()
+    records = without_copies(topic_records(spark, data_dir, topic).select(*RECORD_ID, "value"), RECORD_ID)
     pairs = F.array(
         *[F.struct(F.lit(n).alias("field_name"), field(n).cast("string").alias("field_value")) for n in contract.names]
     )
@@ -218,9 +220,11 @@ def optional_field_fill_rates(spark: SparkSession, data_dir: str, topic: str = E
         ],
     )
     valid = validated(spark, data_dir, topic, {"code": code}, contract=contract, fields=None).where("is_valid")
-    chars = valid.select(F.posexplode(F.split(F.col("code"), "")).alias("i", "c")).where(F.col("i") <= len(names))
+    codes = valid.groupBy("code").agg(F.count(F.lit(1)).alias("n"))
+    chars = codes.select("n", F.posexplode(F.split(F.col("code"), "")).alias("i", "c")).where(F.col("i") <= len(names))
     counts = chars.groupBy("i").agg(
-        F.count_if(F.col("c") != "0").alias("n_present"), F.count_if(F.col("c") == "2").alias("n_blank")
+        F.sum(F.when(F.col("c") != "0", F.col("n")).otherwise(0)).alias("n_present"),
+        F.sum(F.when(F.col("c") == "2", F.col("n")).otherwise(0)).alias("n_blank"),
     )
     fields = spark.createDataFrame([(0, None)] + [(i + 1, n) for i, n in enumerate(names)], "i int, field_name string")
     # One row per field: a window over it is cheap.
@@ -274,24 +278,34 @@ def unknown_payload_keys(spark: SparkSession, data_dir: str, topic: str = EVENT_
     return P.unknown_members(records, contract).select("member_name", "n_records", "case_variant_of")
 
 
+REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
+
 def non_string_field_values(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
     """Contract text fields that received numbers, booleans, objects or arrays, counted per field and kind."""
     contract = topic_contract(spark, data_dir, topic)
-    kinds = P.field_value_kinds(decode(topic_records(spark, data_dir, topic)), contract)
-    return kinds.groupBy("field_name", "json_kind").agg(F.count(F.lit(1)).alias("n_records"))
+    codes, folder = P.value_kind_codes(decode(topic_records(spark, data_dir, topic)), contract), fresh_work_dir(spark, "value-kinds")
+    # The setting counts while the payloads are parsed, so the few different codes are written now.
+    before = spark.conf.get(REPEATED_NAMES, "false")
+    spark.conf.set(REPEATED_NAMES, "true")
+    try:
+        codes.write.parquet(folder)
+    finally:
+        spark.conf.set(REPEATED_NAMES, before)
+    return P.field_value_kinds(spark.read.parquet(folder), contract)
 
 
 def flatten_payload(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
     """Every record's parsed payload as top-level columns beside its topic, partition and offset."""
     contract = topic_contract(spark, data_dir, topic)
-    records = topic_records(spark, data_dir, topic).select(*RECORD_ID, "value").distinct()
+    records = without_copies(topic_records(spark, data_dir, topic).select(*RECORD_ID, "value"), RECORD_ID)
     return flatten(parse(records, contract), contract)
 
 
 def accept_valid(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
     """Valid records as event-table rows: the contract's columns only, in declared order."""
     contract = topic_contract(spark, data_dir, topic)
-    records = topic_records(spark, data_dir, topic).select(*RECORD_ID, "value").distinct()
+    records = without_copies(topic_records(spark, data_dir, topic).select(*RECORD_ID, "value"), RECORD_ID)
     return accepted(classify(parse(records, contract), contract), contract)
 
 
@@ -338,6 +352,7 @@ def validate_topics(records: DataFrame, contracts: dict, topic_names: list[str])
     parts = []
     for topic, contract in resolved:
         one = records.where(F.col("topic") == topic)
+        contract = contract.with_fields(())
         classified = classify(parse(decode(one), contract), contract)
         parts.append(
             classified.select(
@@ -356,9 +371,10 @@ def validate_topics(records: DataFrame, contracts: dict, topic_names: list[str])
 STORE_TOPICS = ("google-play-store-transaction", "apple-store-transaction")
 
 
-def validate_store_transactions(spark: SparkSession, data_dir: str, contract_fields: DataFrame) -> DataFrame:
-    """Validate the two store-transaction topics against their own contracts, given as contract rows."""
-    return validate_topics(topic_records(spark, data_dir), load_contracts(contract_fields), list(STORE_TOPICS))
+def validate_store_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the two store-transaction topics against their own contracts, which have a table of their own."""
+    contracts = load_contracts(read_table(spark, data_dir, "store_contract_fields"))
+    return validate_topics(topic_records(spark, data_dir), contracts, list(STORE_TOPICS))
 
 
 JOBS = (

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 # CSV options that keep text exactly: quotes doubled, padding kept, '' written
-# as "" and NULL as an empty field, line breaks inside quoted fields.  Read back with the same options.
+# as "" and NULL as \\N, line breaks inside quoted fields.  Read back with the same options.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -14,16 +17,27 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
     "encoding": "UTF-8",
+    "nullValue": "\\N",
 }
-# On reading, only an unquoted empty field is NULL: the parser hands it over
-# as this marker, which Spark then maps to NULL; a quoted "" stays ''.
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
+
+def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """Change all text columns; texts that look like the mark for NULL have one more backslash in the files."""
+    return df.select(*(change(F.col(n)).alias(n) if t == "string" else F.col(n) for n, t in df.dtypes))
+
+
+def _mark(text: Column) -> Column:
+    return F.when(text.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def _unmark(text: Column) -> Column:
+    return F.when(text.rlike(r"\A\\{2,}N\z"), text.substr(F.lit(2), F.length(text))).otherwise(text)
 
 
 def stream_csv(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append a stream to a CSV folder with a header row in every file; exactly once per checkpoint."""
     writer = (
-        stream.writeStream.format("csv")
+        _texts(stream, _mark).writeStream.format("csv")
         .outputMode("append")
         .options(**CSV_OPTIONS)
         .option("path", path)
@@ -36,7 +50,7 @@ def stream_csv(stream: DataFrame, path: str, checkpoint: str, trigger: dict | No
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a folder written by :func:`stream_csv`; only committed files are read."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    return _texts(spark.read.schema(schema).options(**CSV_OPTIONS).csv(path), _unmark)
 
 
 def stream_console(stream: DataFrame, num_rows: int = 20, truncate: bool = True, trigger: dict | None = None) -> StreamingQuery:

@@ -9,9 +9,8 @@ Layout under the output folder:
 
 * ``<event table>/`` valid records, the contract's columns only
 * ``baddatatable/`` invalid records as dead-letter rows
-* ``_routing/`` ``topic, partition, offset, destination`` of every record
-* ``_positions/`` per topic-partition, the next offset after the load (bounded
-  runs only; a stream keeps its positions in its checkpoint)
+* ``_routing/`` ``topic, partition, offset, destination`` of every record,
+  written last, so a load found here is complete
 """
 
 from __future__ import annotations
@@ -36,7 +35,7 @@ from ingestgate.operators.validate import (
 from ingestgate.sources.topics import RECORD_ID
 
 LOAD = "load_id"
-ROUTING, POSITIONS = "_routing", "_positions"
+ROUTING = "_routing"
 
 
 def write_load(df: DataFrame, path: str, load_id: str) -> None:
@@ -53,12 +52,20 @@ def write_load(df: DataFrame, path: str, load_id: str) -> None:
 ROUTING_SCHEMA = "topic string, partition int, offset bigint, destination string"
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table with its load column, or None when nothing was ever written; any other fault is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_loads(spark: SparkSession, path: str, schema) -> DataFrame:
     """All loads of a table, without the load column; empty when nothing was ever written."""
-    try:
-        return spark.read.parquet(path).drop(LOAD)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    table = read_if_written(spark, path)
+    return spark.createDataFrame([], schema) if table is None else table.drop(LOAD)
 
 
 def load_id_for(name: str, batch_id: int) -> str:
@@ -69,20 +76,31 @@ def load_id_for(name: str, batch_id: int) -> str:
 class ValidationWriter:
     """Parse a batch of topic records once and write the event table, dead-letter table and routing log."""
 
-    def __init__(
-        self, contract: Contract, out_dir: str, now: dt.datetime | Column | None = None, track_positions: bool = True
-    ):
+    def __init__(self, contract: Contract, out_dir: str, now: dt.datetime | Column | None = None):
         self.contract = contract
         self.out_dir = out_dir.rstrip("/")
         self.now = now
-        self.track_positions = track_positions
 
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
 
+    def unwritten(self, records: DataFrame, load_id: str) -> DataFrame:
+        """Each record that no other load has written, once, whatever its offset.
+
+        Only written ids between the smallest and largest offset of the records are read.
+        """
+        records = records.dropDuplicates(RECORD_ID)
+        written = read_if_written(records.sparkSession, self.path(ROUTING))
+        if written is None:
+            return records
+        low, high = records.agg(F.min("offset"), F.max("offset")).first()
+        near = written.where((F.col(LOAD) != load_id) & F.col("offset").between(F.lit(low), F.lit(high)))
+        return records.join(near.select(*RECORD_ID), RECORD_ID, "left_anti")
+
     def write(self, records: DataFrame, load_id: str) -> None:
-        """Write one load of distinct records (envelope columns)."""
-        parsed = classify(parse(decode(records), self.contract), self.contract)
+        """Write one load: the records (envelope columns) that no other load has written."""
+        pending = self.unwritten(records.select("key", "value", *RECORD_ID), load_id)
+        parsed = classify(parse(decode(pending), self.contract), self.contract).drop("key", "value")
         parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_load(accepted(parsed, self.contract), self.path(self.contract.table), load_id)
@@ -90,9 +108,6 @@ class ValidationWriter:
             write_load(bad.withColumn("event_time", F.col("event_time").cast("date")), self.path(DEAD_LETTER_TABLE), load_id)
             routing = parsed.select(*RECORD_ID, destination(self.contract).alias("destination"))
             write_load(routing, self.path(ROUTING), load_id)
-            if self.track_positions:
-                positions = parsed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-                write_load(positions, self.path(POSITIONS), load_id)
         finally:
             parsed.unpersist()
 

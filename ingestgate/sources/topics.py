@@ -8,8 +8,6 @@ landed by a topic archiver or by :func:`ingestgate.sinks.topics.write_topics`.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,14 +32,18 @@ ENVELOPE_SCHEMA = T.StructType(
 RECORD_ID = ["topic", "partition", "offset"]
 
 
-def _split_path(path: str) -> tuple[str, str | None]:
-    """A file stream needs a folder; a single file is read as its folder plus a name filter."""
-    if os.path.isdir(path):
-        return path, None
-    if path.endswith(".parquet") and "/" in path:
-        folder, name = path.rsplit("/", 1)
-        return folder, name
-    return path, None
+def stream_files(spark: SparkSession, path: str, schema: T.StructType | str, options: dict[str, str] | None = None) -> DataFrame:
+    """Stream a Parquet table that is a folder or one file, on any file system that Spark reads.
+
+    A file stream needs a folder, so one file is read as its folder with a filter for its name.  A path that
+    does not exist yet is taken as a folder.
+    """
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema).options(**(options or {}))
+    if files.exists(location) and files.getFileStatus(location).isFile():
+        return reader.option("pathGlobFilter", location.getName()).parquet(location.getParent().toString())
+    return reader.parquet(path)
 
 
 def read_topic(
@@ -101,24 +103,6 @@ def stream_topic(
         for key, value in (options or {}).items():
             reader = reader.option(key, value)
         return reader.load()
-    folder, name = _split_path(source)
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
-    if name:
-        reader = reader.option("pathGlobFilter", name)
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    df = reader.parquet(folder)
+    df = stream_files(spark, source, ENVELOPE_SCHEMA, options)
     return df.where(F.col("topic") == topic) if topic else df
 
-
-def distinct_records(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per (topic, partition, offset): rows landed twice are identical copies.
-
-    With ``keep``, the rows are first projected to the id and those columns
-    (deterministic functions of a record), and repeated rows are dropped with
-    ``distinct()``, a hash aggregation whose shuffle carries narrow rows only.
-    Without it, whole envelopes are de-duplicated the same way.
-    """
-    if keep is not None:
-        return df.select(*dict.fromkeys(RECORD_ID + keep)).distinct()
-    return df.distinct()

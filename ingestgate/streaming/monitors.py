@@ -15,7 +15,7 @@ from ingestgate.operators.validate import classify, decode, parse
 from ingestgate.plans.common import EVENT_TOPIC, topic_contract
 from ingestgate.session import fresh_work_dir, table_path
 from ingestgate.sources.tables import read_table
-from ingestgate.sources.topics import RECORD_ID, stream_topic
+from ingestgate.sources.topics import RECORD_ID, stream_files, stream_topic
 
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp, path string, body string"
 
@@ -48,9 +48,7 @@ def hourly_request_counts(requests: DataFrame, routes: DataFrame) -> DataFrame:
 def ingest_counts_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the webhook requests and keep admitted requests per topic per hour of receipt."""
     out_dir = out_dir or fresh_work_dir(spark, "hourly-requests")
-    requests = (
-        spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", "webhook_requests.parquet").parquet(data_dir)
-    )
+    requests = stream_files(spark, table_path(data_dir, "webhook_requests"), REQUEST_SCHEMA)
     query, path = _complete_to_table(hourly_request_counts(requests, read_table(spark, data_dir, "allowed_routes")), out_dir)
     query.awaitTermination()
     return spark.read.parquet(path)
@@ -69,7 +67,7 @@ def windowed_outcome_counts(
 ) -> DataFrame:
     """Streaming quality monitor: valid and invalid records per hour of record time."""
     out_dir = out_dir or fresh_work_dir(spark, "hourly-outcomes")
-    contract = topic_contract(spark, data_dir, topic)
+    contract = topic_contract(spark, data_dir, topic).with_fields(())
     stream = stream_topic(spark, table_path(data_dir, "topic_records"), topic).dropDuplicates(RECORD_ID)
     classified = classify(parse(decode(stream), contract), contract)
     query, path = _complete_to_table(hourly_outcomes(classified), out_dir)

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import json
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ingestgate.operators.skew import broadcast_if_small
 from ingestgate.plans.common import EVENT_TOPIC
 from ingestgate.session import fresh_work_dir, table_path
-from ingestgate.sinks.tables import LOAD, load_id_for, read_loads, write_load
+from ingestgate.sinks.tables import LOAD, load_id_for, read_if_written, read_loads, write_load
 from ingestgate.sources.tables import read_table
 from ingestgate.sources.topics import ENVELOPE_SCHEMA, RECORD_ID, stream_topic
 from ingestgate.streaming.validation import pipeline_name
@@ -169,10 +168,8 @@ def stream_dedupe_retries(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     def write(batch: DataFrame, batch_id: int) -> None:
         load = load_id_for(prefix, batch_id)
-        try:
-            seen = spark.read.parquet(seen_path).where(F.col(LOAD) < load).drop(LOAD)
-        except AnalysisException:
-            seen = None
+        seen = read_if_written(spark, seen_path)
+        seen = None if seen is None else seen.where(F.col(LOAD) < load).drop(LOAD)
         kept, groups = dedupe_retries_batch(batch, seen)
         write_load(kept.select("key", "value", "topic", "partition", "offset", "timestamp"), f"{out_dir}/kept", load)
         write_load(groups, seen_path, load)

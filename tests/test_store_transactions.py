@@ -3,13 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from _checks.plans.validate_store_transactions import validate_store_transactions
-from ingestgate.session import local_session
-
-
-@pytest.fixture(scope="module")
-def spark():
-    return local_session(cores=4)
+from ingestgate.plans.validation import validate_store_transactions
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -20,9 +20,8 @@ def test_sink_topic_round_trip(spark, odd_dir):
 def test_collector_keys_share_partitions_in_range(spark, sf001):
     out = ingest.collect_requests_to_topics(spark, sf001)
     assert out.count() == ingest.ingest_object_filter(spark, sf001).count()
-    sizes = {r.topic: r.n_partitions for r in ingest.topic_partitions(spark, sf001).collect()}
     for r in out.groupBy("topic").agg(F.min("partition").alias("lo"), F.max("partition").alias("hi")).collect():
-        assert 0 <= r.lo and r.hi < sizes[r.topic]
+        assert 0 <= r.lo and r.hi < ingest.DEFAULT_TOPIC_PARTITIONS
     per_key = out.groupBy("topic", "key").agg(F.countDistinct("partition").alias("n"))
     assert per_key.where("n > 1").count() == 0
 

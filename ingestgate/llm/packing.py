@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ingestgate.llm.text import text_slices
 from ingestgate.llm.tokens import with_end, wordwise_tokenizer
 
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 3 << 20
 
 
 class OpenWindows:

@@ -69,8 +69,9 @@ def chain_marginals(score: np.ndarray, first: np.ndarray, moves: np.ndarray) ->
     forward, backward = (x.transpose(2, 0, 1).reshape(-1, 2)[:n] for x in (forward, backward))
     both = forward * backward
     inner = np.flatnonzero(~first)
-    pairs = forward[inner - 1, :, None] * np.exp(moves) * (emit[inner] * backward[inner])[:, None, :]
-    return both[:, 1] / both.sum(axis=1), (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+    before, after = forward[inner - 1], emit[inner] * backward[inner]
+    pairs = np.exp(moves) * ((before / ((before @ np.exp(moves)) * after).sum(axis=1)[:, None]).T @ after)
+    return both[:, 1] / both.sum(axis=1), pairs
 
 
 def first_words(words: Words) -> np.ndarray:
@@ -125,6 +126,18 @@ def telling_features(words: Words, features: np.ndarray, toxic: np.ndarray, min_
     return names[(ratio >= min_evidence) & (lift >= min_lift)]
 
 
+def sample_features(column: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words and features of all texts of a sample together."""
+    parts, rows, at = [], [np.zeros(1, np.int64)], 0
+    for texts in text_slices(column):
+        words, features = word_features(texts)
+        parts.append((words.starts + at, words.ends + at, features))
+        rows.append(words.rows[1:] + rows[-1][-1])
+        at += len(texts.data)
+    starts, ends, features = zip(*parts, strict=True)
+    return Words(np.concatenate(starts), np.concatenate(ends), np.concatenate(rows)), np.concatenate(features, axis=1)
+
+
 def fit_toxicity(labelled: pa.Table, rounds: int = 20, min_evidence: float = 25.0, min_lift: float = 8.0, decay: float = 1e-4) -> ToxicityModel:
     """Fit the field on texts with a label of 0 or 1.
 
@@ -140,8 +153,7 @@ def fit_toxicity(labelled: pa.Table, rounds: int = 20, min_evidence: float = 25.
         model.slope, model.intercept = 0.0, 0.0 if not len(labels) else (4.0 if labels.all() else -4.0)
         return model
     text = labelled["text"].combine_chunks()
-    (texts,) = text_slices(text, 1 << 62)
-    words, features = word_features(texts)
+    words, features = sample_features(text)
     model.vocabulary = telling_features(words, features, labels, min_evidence, min_lift)
     model.weights = np.zeros(len(model.vocabulary))
     columns = model.columns(features)

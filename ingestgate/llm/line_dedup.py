@@ -21,6 +21,8 @@ from ingestgate.llm.cuckoo import CuckooFilter
 from ingestgate.llm.text import ASCII_SPACE, text_slices
 from ingestgate.session import fresh_work_dir
 
+MAX_HOT_LINES = 10_000
+
 
 def line_keys(text: bytes, min_chars: int) -> dict[bytes, list[int]]:
     """The lines of a text that have a key, a 128-bit hash of the stripped line in lower case, and their numbers."""
@@ -112,17 +114,18 @@ class LineIndex:
             lines = keys.groupby("key", sort=False).agg(n=("n", "sum"), known=("known", "max"))
             hashes, known = hashes_of(lines.index), lines["known"].to_numpy(bool)
             cuckoo = CuckooFilter.from_bytes(stored["filter"][0]) if len(stored) else CuckooFilter(len(hashes))
-            shared = lines.index[:0]
+            shared = lines[:0]
             if removing:
                 cuckoo.remove(hashes)
             else:
                 cuckoo.add(hashes[~known])
-                shared = lines.index[known | (lines["n"].to_numpy() > 1)]
+                shared = lines[known | (lines["n"].to_numpy() > 1)]
             shard = int(keys["shard"].iloc[0] if len(keys) else stored["shard"][0])
-            return pd.DataFrame({"shard": shard, "key": [*shared, None], "filter": [None] * len(shared) + [cuckoo.to_bytes()]})
+            rows = {"shard": shard, "key": [*shared.index, None], "n": [*shared["n"], 0], "filter": [None] * len(shared) + [cuckoo.to_bytes()]}
+            return pd.DataFrame(rows)
 
         groups = keys.groupBy("shard").cogroup(self.filters().groupBy("shard"))
-        groups.applyInPandas(update, "shard int, key binary, filter binary").write.parquet(f"{self.folder}/screened-{self.generation + 1}")
+        groups.applyInPandas(update, "shard int, key binary, n bigint, filter binary").write.parquet(f"{self.folder}/screened-{self.generation + 1}")
 
     def add(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> None:
         self._write_references(docs, 1, id_col, text_col)
@@ -143,19 +146,31 @@ class LineIndex:
         self._update_filters(gone, removing=True)
         self.generation += 1
 
+    def _holding(self, lines: DataFrame) -> DataFrame:
+        """References to the given ``lines``, with their columns.
+
+        A line that very many documents hold, by its count ``n``, is matched where its references already are, so
+        they never meet in one task; fewer than ``MAX_HOT_LINES`` lines can be that frequent.
+        """
+        references = self.references()
+        often = references.count() // MAX_HOT_LINES
+        hot, others = F.broadcast(lines.where(F.col("n") > often).drop("n")), lines.where(F.col("n") <= often).drop("n")
+        rest = references.join(hot.select("key"), "key", "left_anti")
+        return references.join(hot, "key").unionByName(rest.join(others, "key"))
+
     def shared_lines(self, min_docs: int) -> DataFrame:
         """``key, n_docs, keeper`` of lines in at least ``min_docs`` documents; the keeper is the largest id."""
-        suspects = [self._screened(g).where("key is not null").select("key") for g in range(1, self.generation + 1)]
-        keys = suspects[0]
-        for more in suspects[1:]:
-            keys = keys.union(more)
-        held = self.references().join(keys.distinct(), "key", "left_semi").groupBy("key", "doc").agg(F.sum("change").alias("n")).where("n > 0")
+        suspects = self._screened(1)
+        for g in range(2, self.generation + 1):
+            suspects = suspects.union(self._screened(g))
+        keys = suspects.where("key is not null").groupBy("key").agg(F.sum("n").alias("n"))
+        held = self._holding(keys).groupBy("key", "doc").agg(F.sum("change").alias("n")).where("n > 0")
         return held.groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc").alias("keeper")).where(F.col("n_docs") >= min_docs)
 
     def lines_to_drop(self, min_docs: int) -> DataFrame:
         """``doc, version, drop``: the numbers of each document's lines that another document keeps."""
-        shared = self.shared_lines(min_docs).select("key", "keeper")
-        surplus = self.references().where("change > 0").join(shared, "key").where("doc != keeper")
+        shared = self.shared_lines(min_docs).withColumnRenamed("n_docs", "n")
+        surplus = self._holding(shared).where("change > 0 and doc != keeper")
         return surplus.groupBy("doc", "version").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("drop"))
 
 

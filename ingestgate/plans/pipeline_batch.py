@@ -5,11 +5,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ingestgate.contracts import load_contracts, table_for_topic
 from ingestgate.plans.common import EVENT_TOPIC, topic_contract, topic_records
+from ingestgate.plans.ingest import collect_requests_to_topics
 from ingestgate.session import fresh_work_dir
 from ingestgate.sinks.tables import LOAD, ROUTING, ROUTING_SCHEMA, ValidationWriter, read_if_written, read_loads
-from ingestgate.sources.topics import RECORD_ID
+from ingestgate.sources.tables import read_table
+from ingestgate.sources.topics import RECORD_ID, read_topic
 
 
 def run_batch_validation(spark: SparkSession, records: DataFrame, writer: ValidationWriter) -> str:
@@ -43,3 +47,24 @@ def batch_validate_split(
     writer = ValidationWriter(contract, out_dir, now)
     run_batch_validation(spark, topic_records(spark, data_dir, topic), writer)
     return read_loads(spark, writer.path(ROUTING), ROUTING_SCHEMA).select(*RECORD_ID, "destination")
+
+
+def webhooks_to_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole way of webhook requests: into topics, through validation, into tables; and where each request ends.
+
+    The request id is the record's offset, which leads from the routing log back to the request.  A rerun on
+    the same folder writes nothing twice.
+    """
+    out_dir = out_dir or fresh_work_dir(spark, "webhooks")
+    requests, routes = read_table(spark, data_dir, "webhook_requests"), read_table(spark, data_dir, "allowed_routes")
+    sent = collect_requests_to_topics(spark, data_dir, f"{out_dir}/topics").select("request_id", "topic")
+    contracts = load_contracts(read_table(spark, data_dir, "contract_fields").unionByName(read_table(spark, data_dir, "store_contract_fields")))
+    records = read_topic(spark, f"{out_dir}/topics/records")
+    for topic in sorted(r.path for r in routes.select("path").distinct().collect()):
+        contract = contracts.get(table_for_topic(topic))
+        if contract:
+            run_batch_validation(spark, records.where(F.col("topic") == topic), ValidationWriter(contract, f"{out_dir}/tables"))
+    routed = read_loads(spark, f"{out_dir}/tables/{ROUTING}", ROUTING_SCHEMA).select(F.col("offset").alias("request_id"), "topic", "destination")
+    ended = sent.join(routed, ["request_id", "topic"], "left").withColumn("destination", F.coalesce("destination", F.lit("no contract")))
+    refused = requests.select("request_id").join(sent, "request_id", "left_anti")
+    return ended.unionByName(refused.select("request_id", F.lit(None).cast("string").alias("topic"), F.lit("refused").alias("destination")))

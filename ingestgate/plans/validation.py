@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingestgate.contracts import contract_for_topic, load_contracts, spark_type_name_col, table_for_topic_col
@@ -281,18 +281,42 @@ def unknown_payload_keys(spark: SparkSession, data_dir: str, topic: str = EVENT_
 REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
 
 
-def non_string_field_values(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
-    """Contract text fields that received numbers, booleans, objects or arrays, counted per field and kind."""
-    contract = topic_contract(spark, data_dir, topic)
-    codes, folder = P.value_kind_codes(decode(topic_records(spark, data_dir, topic)), contract), fresh_work_dir(spark, "value-kinds")
-    # The setting counts while the payloads are parsed, so the few different codes are written now.
-    before = spark.conf.get(REPEATED_NAMES, "false")
+def written_with_repeated_names(counts: DataFrame) -> DataFrame:
+    """A small summary of payloads in which objects may repeat a name, written now, as the setting counts while it is made."""
+    spark = counts.sparkSession
+    folder, before = fresh_work_dir(spark, "value-kinds"), spark.conf.get(REPEATED_NAMES, "false")
     spark.conf.set(REPEATED_NAMES, "true")
     try:
-        codes.write.parquet(folder)
+        counts.write.parquet(folder)
     finally:
         spark.conf.set(REPEATED_NAMES, before)
-    return P.field_value_kinds(spark.read.parquet(folder), contract)
+    return spark.read.parquet(folder)
+
+
+def ascii_lower(name: Column) -> Column:
+    return F.translate(name, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def contract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member names and value kinds seen per topic and day, and which names could become new optional fields."""
+    found = written_with_repeated_names(P.member_kinds(decode(topic_records(spark, data_dir))))
+    declared = read_table(spark, data_dir, "contract_fields").unionByName(read_table(spark, data_dir, "store_contract_fields"))
+    exact = declared.where(~F.col("primary_key")).select("table_name", F.col("field_name").alias("member_name"), F.lit(True).alias("is_declared")).distinct()
+    alike = declared.select("table_name", ascii_lower(F.col("field_name")).alias("lower"), F.lit(True).alias("alike")).distinct()
+    filled = found.where("json_kind != 'null'").select("topic", "member_name", F.lit(True).alias("filled")).distinct()
+    rows = found.withColumns({"table_name": table_for_topic_col(F.col("topic")), "lower": ascii_lower(F.col("member_name"))})
+    rows = rows.join(exact, ["table_name", "member_name"], "left").join(alike, ["table_name", "lower"], "left").join(filled, ["topic", "member_name"], "left")
+    proposed = F.col("alike").isNull() & F.col("filled").isNotNull()
+    return rows.select(
+        "topic", "record_date", "member_name", "json_kind", "n_records", F.col("is_declared").isNotNull().alias("is_declared"), proposed.alias("is_proposed")
+    )
+
+
+def non_string_field_values(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
+    """Contract text fields that received numbers, booleans, objects or arrays, counted per field and kind."""
+    contract = topic_contract(spark, data_dir, topic)
+    codes = written_with_repeated_names(P.value_kind_codes(decode(topic_records(spark, data_dir, topic)), contract))
+    return P.field_value_kinds(codes, contract)
 
 
 def flatten_payload(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
@@ -368,6 +392,28 @@ def validate_topics(records: DataFrame, contracts: dict, topic_names: list[str])
     return out
 
 
+NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
+
+
+def revenue_per_media_source(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
+    """Events and revenue per app, day and media source; a record that a producer sent again counts once.
+
+    Records with equal key and value are one event.  A record without a key stands for itself.
+    """
+    revenue = F.when(field("event_revenue_usd").rlike(NUMBER), field("event_revenue_usd").cast("double")).otherwise(0.0)
+    itself = F.concat_ws(":", "partition", "offset")
+    columns = {
+        "event": F.coalesce(F.sha2(F.concat(F.sha2("key", 256), F.sha2("value", 256)), 256), itself),
+        "bundle_id": field("bundle_id"),
+        "event_date": utc_date(event_timestamp(field("event_time"))),
+        "media_source": field("media_source"),
+        "revenue": revenue,
+    }
+    valid = validated(spark, data_dir, topic, columns, fields=("event_revenue_usd", "event_time", "media_source")).where("is_valid")
+    events = valid.select(*columns).distinct()
+    return events.groupBy("bundle_id", "event_date", "media_source").agg(F.count("*").alias("n_events"), F.sum("revenue").alias("revenue_usd"))
+
+
 STORE_TOPICS = ("google-play-store-transaction", "apple-store-transaction")
 
 

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from ingestgate.operators import ingest as I
 from ingestgate.operators.validate import classify, decode, parse
 from ingestgate.plans.common import EVENT_TOPIC, topic_contract
+from ingestgate.plans.ingest import DEFAULT_TOPIC_PARTITIONS
 from ingestgate.session import fresh_work_dir, table_path
+from ingestgate.sinks.topics import start_publish
 from ingestgate.sources.tables import read_table
 from ingestgate.sources.topics import RECORD_ID, stream_files, stream_topic
 
@@ -54,6 +56,16 @@ def ingest_counts_hourly(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(path)
 
 
+def publish_requests_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish admitted requests to their topics as they arrive; equal keys share a partition."""
+    out_dir = out_dir or fresh_work_dir(spark, "publish")
+    requests = stream_files(spark, table_path(data_dir, "webhook_requests"), REQUEST_SCHEMA)
+    records = I.encode_envelope(I.admit_objects(I.admit_routes(requests, read_table(spark, data_dir, "allowed_routes"))))
+    records = records.withColumn("partition", I.partition_for_key(F.col("key"), DEFAULT_TOPIC_PARTITIONS))
+    start_publish(records, f"{out_dir}/topics", f"{out_dir}/_checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out_dir}/topics/records").select("request_id", "topic", "partition", "offset", "key", "value")
+
+
 def hourly_outcomes(classified: DataFrame) -> DataFrame:
     """Accepted and quarantined records per UTC hour of record time."""
     hour = F.window("timestamp", "1 hour")

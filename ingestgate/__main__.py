@@ -6,7 +6,7 @@ import sys
 
 
 def all_jobs() -> dict:
-    from ingestgate.plans import database, ingest, pipeline_batch, schema, topics, validation
+    from ingestgate.plans import database, ingest, pipeline_batch, recovery, schema, topics, validation
     from ingestgate.streaming import monitors, sinks
     from ingestgate.streaming import topics as topic_streams
     from ingestgate.streaming import validation as validation_stream
@@ -18,6 +18,13 @@ def all_jobs() -> dict:
         *schema.JOBS,
         topics.sink_topic,
         pipeline_batch.batch_validate_split,
+        pipeline_batch.webhooks_to_tables,
+        recovery.dead_letter_replay,
+        recovery.backfill_added_columns,
+        recovery.request_to_record_reconciliation,
+        validation.validate_store_transactions,
+        validation.contract_drift,
+        validation.revenue_per_media_source,
         database.sink_jdbc_append,
         validation_stream.stream_validate_split,
         validation_stream.stream_backfill_available_now,
@@ -26,6 +33,7 @@ def all_jobs() -> dict:
         topic_streams.stream_dedupe_retries,
         monitors.windowed_outcome_counts,
         monitors.ingest_counts_hourly,
+        monitors.publish_requests_stream,
         sinks.sink_csv,
         sinks.sink_console,
         sinks.sink_jdbc_stream,

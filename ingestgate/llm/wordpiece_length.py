@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +20,15 @@ WORD_START = "▁"
 class LongestMatchCounter:
     """Number of pieces that greedy longest-match-first tokenisation gives a word.
 
-    ``first`` are pieces that begin a word and ``later`` those that continue it.  Both are in one trie.  Where
+    ``first`` are pieces that begin a word and ``later`` those that continue it.  An empty one in ``first`` is a word
+    start that stands alone where no longer piece begins the word.  Both are in one trie.  Where
     a text leaves the trie, the node's failure link leads on to where the rest of what was read goes on, and
     its number of popped pieces says how many pieces end on the way, so each character is read once.
     """
 
     BEGIN, WITHIN = 0, 1
 
-    def __init__(self, first: Iterable[str], later: Iterable[str]):
+    def __init__(self, first: Collection[str], later: Iterable[str]):
         self.children: list[dict[str, int]] = [{}, {}]
         ends = set()
         for root, pieces in ((self.BEGIN, first), (self.WITHIN, later)):
@@ -41,6 +42,8 @@ class LongestMatchCounter:
                 ends.add(node)
         self.link = [-1] * len(self.children)
         self.popped = [0] * len(self.children)
+        if "" in first:
+            self.link[self.BEGIN], self.popped[self.BEGIN] = self.WITHIN, 1
         queue = deque((self.BEGIN, self.WITHIN))
         while queue:
             parent = queue.popleft()
@@ -76,10 +79,14 @@ class LongestMatchCounter:
 
 
 def sentencepiece_vocabulary(model_file: str) -> tuple[list[str], list[str]]:
-    """Pieces that begin a word, without their mark, and pieces that continue one."""
+    """Pieces that begin a word, without their mark, and pieces that continue one.
+
+    The mark alone is an empty piece among the first.  Where a text itself has the mark within a word, pieces with it go on
+    from there, so all pieces are among the later ones.
+    """
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    return [p[1:] for p in pieces if p[0] == WORD_START], [p for p in pieces if p[0] != WORD_START]
+    return [p[1:] for p in pieces if p[0] == WORD_START], pieces
 
 
 def count_word_pieces(docs: DataFrame, first: list[str], later: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -1,9 +1,9 @@
-"""Score documents by a Katz backoff bigram model that is learned from the same corpus.
+"""Score documents by a Katz backoff model of n-grams that is learned from the same corpus.
 
-Words that are too rare for the vocabulary share one symbol in the bigram model and are told apart by their own
-exact counts, so every word counts and has a probability.  Texts become blocks of symbols once; from then on
-blocks ask the shards of the n-gram tables for the counts of their different n-grams, which keeps
-a word pair that stands in every text down to one request per block.
+N-grams are known by 64-bit hashes, and everything kept about one of them is in the shard that its hash names, so neither
+words nor n-grams have to fit one machine.  Texts become blocks of words once.  Blocks then ask the shards twice: for
+the counts of their different n-grams, and for the weights of the histories where a text has to back off.  A
+word pair that stands in every text is one request per block.
 """
 
 from __future__ import annotations
@@ -21,14 +21,13 @@ from pyspark.sql import functions as F
 from ingestgate.llm.text import SPACE_TABLE, Texts, find_words, hash_runs, lower_ascii, mix, sums_by_row, text_slices
 from ingestgate.session import fresh_work_dir
 
-# Symbols: rare and unknown words, the end of a text, then the vocabulary; the start of a text comes after all of them.
-RARE, END, FIRST_WORD = 0, 1, 2
-END_WORD = np.uint64(1)
-SYMBOL_BITS = np.uint64(24)
-RARE_WORD = np.uint64(1 << 63)
+# The lowest bits of an n-gram's key are its length; the start of a text, which is only a history, has length 0.
+LENGTH_BITS = np.uint64(7)
+START, END_WORD = np.uint64(0), np.uint64(1)
+PAIR_FACTOR = np.uint64(0xD6E8FEB86659FD93)
+MAX_ORDER = 7
 MAX_DISCOUNTED = 5
-SHARD_TOKENS = 4_000_000
-TABLE_COLUMNS = ["shard", "block", "counts", "ngrams", "histories", "sums", "types"]
+SHARD_NGRAMS = 8_000_000
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -42,64 +41,30 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
 
 
 def text_tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, A-Z in lower case, with ``END_WORD`` after each text; and where texts begin and end."""
+    """Keys of all words, A-Z in lower case, with ``END_WORD`` after each text; and where texts begin and end."""
     lower = lower_ascii(texts.data)
     words = find_words(texts)
-    hashes = hash_runs(lower, words.starts, SPACE_TABLE) & ~RARE_WORD
-    return np.insert(hashes, words.rows[1:], END_WORD), words.rows + np.arange(len(words.rows))
+    keys = hash_runs(lower, words.starts, SPACE_TABLE) & ~LENGTH_BITS | np.uint64(1)
+    return np.insert(keys, words.rows[1:], END_WORD), words.rows + np.arange(len(words.rows))
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word, n`` over the rows of ``text, training`` that are for training."""
+def before(values: np.ndarray, bounds: np.ndarray, first: int) -> np.ndarray:
+    """What each token's predecessor has, and ``first`` for the first token of each text."""
+    moved = np.roll(values, 1)
+    moved[bounds[:-1]] = first
+    return moved
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_slices(batch["text"]):
-                words, n = np.unique(text_tokens(texts)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
-
-    return docs.where("training").select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
+def ngram_keys(tokens: np.ndarray, bounds: np.ndarray, order: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Keys of the n-grams of 1, 2 ... ``order`` words that end at each token, and which of them there are.
 
-@dataclass
-class Vocabulary:
-    """Words that have a symbol of their own, sorted by hash, with their counts; and totals over all training tokens."""
-
-    words: np.ndarray
-    counts: np.ndarray
-    n_tokens: int
-    n_distinct: int
-    n_once: int
-
-    def symbols(self, tokens: np.ndarray) -> np.ndarray:
-        unique, which = np.unique(tokens, return_inverse=True)
-        at = np.searchsorted(self.words, unique)
-        known = np.append(self.words, np.uint64(0))[at] == unique
-        return np.where(unique == END_WORD, END, np.where(known, at + FIRST_WORD, RARE)).astype(np.uint32)[which]
-
-    @property
-    def start(self) -> int:
-        return len(self.words) + FIRST_WORD
-
-    def symbol_counts(self, ends: int) -> np.ndarray:
-        return np.concatenate(([self.n_tokens - ends - self.counts.sum(), ends], self.counts))
-
-
-def choose_vocabulary(counts: DataFrame, size: int) -> tuple[Vocabulary, int]:
-    """The words above the lowest count that leaves at most ``size`` of them, and the number of training texts."""
-    by_count = sorted(tuple(r) for r in counts.groupBy("n").agg(F.count("*")).collect())[::-1]
-    lowest, total = (by_count[0][0] + 1 if by_count else 1), 0
-    for n, words in by_count:
-        total += words
-        if total > size:
-            break
-        lowest = n
-    rows = counts.where((F.col("n") >= lowest) & (F.col("word") != int(END_WORD))).toArrow()
-    words, n = rows["word"].to_numpy().view(np.uint64), rows["n"].to_numpy()
-    order = np.argsort(words)
-    ends = counts.where(F.col("word") == int(END_WORD)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    once = next((words for n, words in by_count if n == 1), 0)
-    return Vocabulary(words[order], n[order], sum(n * w for n, w in by_count), sum(w for _, w in by_count), once), int(ends)
+    The start of a text counts as one word before it, and nothing comes before that.
+    """
+    place = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
+    keys = [tokens]
+    for n in range(2, order + 1):
+        keys.append(mix(before(keys[-1], bounds, START) * PAIR_FACTOR + tokens) & ~LENGTH_BITS | np.uint64(n))
+    return keys, [place + 2 >= n for n in range(1, order + 1)]
 
 
 def discounts(types: np.ndarray) -> np.ndarray:
@@ -119,177 +84,194 @@ def discounts(types: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class BackoffModel:
-    """Everything but the bigram counts: word probabilities, backoff weights and discounts."""
-
-    vocabulary: Vocabulary
-    word: np.ndarray
-    backoff: np.ndarray
-    scale: np.ndarray
-    totals: np.ndarray
-    taken: np.ndarray
-    ends: int
-
-    def log_probability(self, history: np.ndarray, symbol: np.ndarray, count: np.ndarray) -> np.ndarray:
-        """Log10 probability of symbols after their histories, given how often each pair was seen."""
-        with np.errstate(divide="ignore", invalid="ignore"):
-            seen = (count - self.taken[np.minimum(count, MAX_DISCOUNTED + 1)]) / self.totals[history] * self.scale[history]
-            return np.log10(np.where(count > 0, seen, self.backoff[history] * self.word[symbol]))
-
-    def log_share(self, counts: np.ndarray) -> np.ndarray:
-        """Log10 probability of a rare word among rare ones, given its own count; all unknown words are one."""
-        unseen = max(self.vocabulary.n_once, 0.5)
-        rare = self.vocabulary.symbol_counts(self.ends)[RARE]
-        return np.log10(np.where(counts > 0, counts, unseen) / (rare + unseen))
-
-
-def word_probabilities(vocabulary: Vocabulary, ends: int) -> np.ndarray:
-    """Probability of each symbol without a history; unknown words have as much as words seen once."""
-    weights = vocabulary.symbol_counts(ends).astype(float)
-    weights[RARE] += max(vocabulary.n_once, 0.5)
-    weights[END] = max(weights[END], 0.5)
-    return weights / weights.sum()
-
-
-def finish_model(vocabulary: Vocabulary, ends: int, types: np.ndarray, histories: np.ndarray) -> BackoffModel:
-    """Backoff weights that make the probabilities after each history sum to one.
-
-    ``histories`` has for each history the numbers of pairs seen once, twice ... and more often, the sum of
-    their counts, and the probability of their words without a history.
-    """
-    taken = discounts(types)
-    totals = histories[:, -2]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        left = histories[:, : MAX_DISCOUNTED + 1] @ taken[1:] / totals
-        free = 1 - histories[:, -1]
-        full = free < 1e-9  # every word was seen after it
-        backoff = np.where(totals == 0, 1.0, np.where(full, 0.0, left / free))
-        scale = np.where(full, 1 / (1 - left), 1.0)
-    return BackoffModel(vocabulary, word_probabilities(vocabulary, ends), backoff, scale, totals, taken, ends)
+class Totals:
+    """Numbers over all training texts; ``types[n - 1]`` says how many n-grams were seen once, twice ... and what follows from it."""
+
+    n_tokens: int
+    n_distinct: int
+    types: np.ndarray
+
+    def __post_init__(self) -> None:
+        self.taken = [discounts(t) for t in self.types]
+        self.unseen = max(int(self.types[0][0]), 0.5)
+
+    def word_probability(self, counts: np.ndarray) -> np.ndarray:
+        """Without a history; all unknown words are one, as probable as the words seen once are together."""
+        return np.where(counts > 0, counts, self.unseen) / (self.n_tokens + self.unseen)
+
+    def seen_probability(self, n: int, counts: np.ndarray, history_counts: np.ndarray) -> np.ndarray:
+        """Of the last word of n-grams that were seen, after their histories."""
+        return (counts - self.taken[n - 1][np.minimum(counts, MAX_DISCOUNTED + 1)]) / np.maximum(history_counts, 1)
+
+
+def log_backoff_weight(left: np.ndarray, covered: np.ndarray) -> np.ndarray:
+    """Log10 of what a history leaves for unseen words, over the shorter history's probability of these words."""
+    return np.log10(left / (1 - covered))
 
 
-def block_ngrams(symbols: np.ndarray, bounds: np.ndarray, rare: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
-    """Histories and n-grams of a block: all its pairs as ``history, symbol`` in one number, then its rare words."""
-    history = np.concatenate(([0], symbols[:-1])).astype(np.uint64) if len(symbols) else np.zeros(0, np.uint64)
-    history[bounds[:-1]] = start
-    return history, np.concatenate((history << SYMBOL_BITS | symbols, rare | RARE_WORD))
+def by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts keys by shard, and where each shard begins in it."""
+    shards = (mix(keys) % np.uint64(n_shards)).astype(np.int32)
+    order = np.argsort(shards, kind="stable")
+    return order, np.searchsorted(shards[order], np.arange(n_shards + 1))
 
 
-def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    return (mix(keys) % np.uint64(n_shards)).astype(np.int32)
+def packed_keys(keys: np.ndarray) -> bytes:
+    return packed(np.diff(keys, prepend=np.uint64(0)))
 
 
-def score_by_backoff_model(docs: DataFrame, training: Column, vocabulary_size: int = 1 << 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
+
+
+def score_by_backoff_model(docs: DataFrame, training: Column, order: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every text by a model learned from the rows where ``training`` is true.
 
+    A word's probability depends on up to ``order - 1`` words before it, as far as training texts had them together.
     Columns: the id; ``training``; ``n_tokens``, words between ASCII white space and one end; ``n_known``
     of them seen in training; ``train_tokens``; ``base_score``, by word counts alone with a half added to each;
     ``score``, by the backoff model.  A null or empty text is just an end.  Rows with equal ids each have a
     row.  Other columns are ignored.  Without training rows all words are unknown.
     """
+    if not 1 <= order <= MAX_ORDER:
+        raise ValueError(f"order must be from 1 to {MAX_ORDER}")
     spark, folder = docs.sparkSession, fresh_work_dir(docs.sparkSession, "backoff-model")
     chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     id_type = chosen.schema["id"].dataType.simpleString()
-    word_counts(chosen).write.parquet(f"{folder}/words")
-    vocabulary, ends = choose_vocabulary(spark.read.parquet(f"{folder}/words"), vocabulary_size)
-    n_shards = 1 + vocabulary.n_tokens // SHARD_TOKENS
-    shared = spark.sparkContext.broadcast((vocabulary, word_probabilities(vocabulary, ends)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch["text"]):
                 tokens, bounds = text_tokens(texts)
-                symbols = shared.value[0].symbols(tokens)
+                words, which = np.unique(tokens, return_inverse=True)
                 rows = {c: pa.array([batch[c].slice(texts.first_row, len(texts)).to_pylist()], pa.list_(batch[c].type)) for c in ("id", "training")}
-                blobs = [packed(symbols), packed(tokens[symbols == RARE]), packed(bounds)]
-                yield pa.RecordBatch.from_arrays([*rows.values(), *(pa.array([b], pa.binary()) for b in blobs)], ["ids", "training", "symbols", "rare", "bounds"])
+                blobs = [packed_keys(words), packed(which.astype(np.uint32)), packed(bounds)]
+                columns = [*rows.values(), pa.array([len(tokens)]), *(pa.array([b], pa.binary()) for b in blobs)]
+                yield pa.RecordBatch.from_arrays(columns, ["ids", "training", "size", "words", "which", "bounds"])
 
-    block_type = f"ids array<{id_type}>, training array<boolean>, symbols binary, rare binary, bounds binary"
-    encoded = chosen.mapInArrow(encode, block_type).withColumn("block", F.expr("uuid()"))
-    encoded.write.parquet(f"{folder}/blocks")
+    block_type = f"ids array<{id_type}>, training array<boolean>, size bigint, words binary, which binary, bounds binary"
+    chosen.mapInArrow(encode, block_type).withColumn("block", F.monotonically_increasing_id()).write.parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
+    n_shards = 1 + order * (blocks.agg(F.sum("size")).first()[0] or 0) // SHARD_NGRAMS
+
+    def block_ngrams(row: dict | pd.Series) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], list[np.ndarray]]:
+        """Where texts begin and end, which tokens are for training, and the n-grams that end at each token."""
+        bounds = unpacked(row["bounds"], np.int64)
+        tokens = unpacked_keys(row["words"])[unpacked(row["which"], np.uint32)]
+        return bounds, np.repeat(np.array(row["training"], bool), np.diff(bounds)), *ngram_keys(tokens, bounds, order)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The different n-grams of each block and their counts in its training texts, by shard."""
+        """The different n-grams of each block by shard: twice their count in its training texts, and one more if other texts have them."""
         for row in (row for batch in batches for row in batch.to_pylist()):
-            symbols, bounds = unpacked(row["symbols"], np.uint32), unpacked(row["bounds"], np.int64)
-            _, ngrams = block_ngrams(symbols, bounds, unpacked(row["rare"], np.uint64), shared.value[0].start)
-            trained = np.repeat(np.array(row["training"], bool), np.diff(bounds))
-            keys, which = np.unique(ngrams, return_inverse=True)
-            counts = np.bincount(which, np.concatenate((trained, trained[symbols == RARE])), len(keys)).astype(np.uint32)
-            shards = shard_of(keys, n_shards)
-            order = np.argsort(shards, kind="stable")
-            cuts = np.searchsorted(shards[order], np.arange(n_shards + 1))
-            parts = [(s, order[a:b]) for s, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+            _, trained, ngrams, there = block_ngrams(row)
+            keys, which = np.unique(np.concatenate([k[t] for k, t in zip(ngrams, there, strict=True)]), return_inverse=True)
+            trained = np.concatenate([trained[t] for t in there])
+            counts = 2 * np.bincount(which[trained], minlength=len(keys)) + (np.bincount(which[~trained], minlength=len(keys)) > 0)
+            places, cuts = by_shard(keys, n_shards)
+            parts = [(s, places[a:b]) for s, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
             yield pa.RecordBatch.from_pydict(
                 {
                     "shard": pa.array([s for s, _ in parts], pa.int32()),
-                    "block": [row["block"]] * len(parts),
-                    "keys": pa.array([packed(np.diff(keys[p], prepend=np.uint64(0))) for _, p in parts], pa.binary()),
+                    "block": pa.array([row["block"]] * len(parts), pa.int64()),
+                    "keys": pa.array([packed_keys(keys[p]) for _, p in parts], pa.binary()),
                     "counts": pa.array([packed(counts[p]) for _, p in parts], pa.binary()),
                 }
             )
 
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
-        """Sum a shard's counts, and send each block those of its n-grams; the shard's part of the table comes along."""
-        keys = [np.cumsum(unpacked(k, np.uint64), dtype=np.uint64) for k in asked["keys"]]
-        unique, which = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = np.bincount(which, np.concatenate([unpacked(c, np.uint32) for c in asked["counts"]])).astype(np.uint32)
+        """Sum a shard's counts and send each block those of its n-grams, in the same form; numbers over the shard come along."""
+        keys = [unpacked_keys(k) for k in asked["keys"]]
         ends = np.cumsum([len(k) for k in keys])[:-1]
-        rows = [(shard, block, packed(counts[w]), None, None, None, None) for shard, block, w in zip(asked["shard"], asked["block"], np.split(which, ends), strict=True)]
-        seen = (counts > 0) & (unique < RARE_WORD)
-        pairs, n = unique[seen], counts[seen]
-        history, symbol = (pairs >> SYMBOL_BITS).astype(np.int64), (pairs & ((np.uint64(1) << SYMBOL_BITS) - np.uint64(1))).astype(np.int64)
-        names, at = np.unique(history, return_inverse=True)
-        sums = np.zeros((len(names), MAX_DISCOUNTED + 3))
-        np.add.at(sums, (at, np.minimum(n, MAX_DISCOUNTED + 1) - 1), 1)
-        sums[:, -2] = np.bincount(at, n, len(names))
-        sums[:, -1] = np.bincount(at, shared.value[1][symbol], len(names))
-        types = np.bincount(np.minimum(n, MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3)[1:-1]
-        table = (packed(np.diff(unique, prepend=np.uint64(0))), packed(names), packed(sums.ravel()), packed(types))
-        return pd.DataFrame([*rows, (asked["shard"].iloc[0], None, packed(counts), *table)], columns=TABLE_COLUMNS, dtype=object)
-
-    requests = blocks.mapInArrow(ask, "shard int, block string, keys binary, counts binary")
-    table_type = "shard int, block string, counts binary, ngrams binary, histories binary, sums binary, types binary"
-    tables = requests.groupBy("shard").applyInPandas(answer, table_type).withColumn("kind", F.when(F.col("block").isNull(), "ngrams").otherwise("answers"))
-    tables.write.partitionBy("kind").parquet(f"{folder}/tables")
-    stored = spark.read.schema(f"{table_type}, kind string").parquet(f"{folder}/tables")
-
-    # At most one row per history of the vocabulary and shard comes here, summed as it arrives.
-    histories, types = np.zeros((vocabulary.start + 1, MAX_DISCOUNTED + 3)), np.zeros(MAX_DISCOUNTED + 1, np.int64)
-    for row in stored.where("kind = 'ngrams'").select("histories", "sums", "types").toLocalIterator():
-        histories[unpacked(row.histories, np.int64)] += unpacked(row.sums, np.float64).reshape(-1, histories.shape[1])
-        types += unpacked(row.types, np.int64)
-    model = spark.sparkContext.broadcast(finish_model(vocabulary, ends, types, histories))
-
-    def score(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        lm, block = model.value, blocks.iloc[0]
-        symbols, bounds = unpacked(block["symbols"], np.uint32), unpacked(block["bounds"], np.int64)
-        history, ngrams = block_ngrams(symbols, bounds, unpacked(block["rare"], np.uint64), lm.vocabulary.start)
-        keys, which = np.unique(ngrams, return_inverse=True)
-        found, shards = np.zeros(len(keys), np.int64), shard_of(keys, n_shards)
-        order = np.argsort(shards, kind="stable")
-        answers = answers.sort_values("shard")
-        found[order] = np.concatenate([unpacked(c, np.uint32) for c in answers["counts"]])
-        each = found[which]
-        rare, pairs = symbols == RARE, each[: len(symbols)]
-        own = lm.vocabulary.symbol_counts(lm.ends)[symbols]
-        own[rare] = each[len(symbols) :]
-        probability = lm.log_probability(history.astype(np.int64), symbols, pairs)
-        probability[rare] += lm.log_share(own[rare])
-        base = np.log10((own + 0.5) / (lm.vocabulary.n_tokens + 0.5 * (lm.vocabulary.n_distinct + 1)))
-        return pd.DataFrame(
-            {
-                "id": block["ids"],
-                "training": block["training"],
-                "n_tokens": np.diff(bounds),
-                "n_known": sums_by_row(own > 0, bounds),
-                "train_tokens": lm.vocabulary.n_tokens,
-                "base_score": sums_by_row(base, bounds),
-                "score": sums_by_row(probability, bounds),
-            }
-        )
-
-    result_type = f"id {id_type}, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    answers = stored.where("kind = 'answers'").select("shard", "block", "counts")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, result_type).withColumnRenamed("id", id_col)
+        unique, which = np.unique(np.concatenate(keys), return_inverse=True)
+        sent = np.concatenate([unpacked(c, np.int64) for c in asked["counts"]])
+        counts = np.bincount(which, sent >> 1, len(unique)).astype(np.int64)
+        replies = 2 * counts + (np.bincount(which, sent & 1, len(unique)) > 0)
+        length = (unique & LENGTH_BITS).astype(np.int64)
+        types = [np.bincount(np.minimum(counts[length == n], MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3)[1:-1] for n in range(1, order + 1)]
+        words = counts[length == 1]
+        totals = [int(words.sum()), int((words > 0).sum()), *np.concatenate(types).tolist()]
+        rows = [(block, shard, packed(replies[w]), None) for block, shard, w in zip(asked["block"], asked["shard"], np.split(which, ends), strict=True)]
+        return pd.DataFrame([*rows, (None, asked["shard"].iloc[0], None, totals)], columns=["block", "shard", "counts", "totals"], dtype=object)
+
+    requests = blocks.mapInArrow(ask, "shard int, block bigint, keys binary, counts binary")
+    requests.groupBy("shard").applyInPandas(answer, "block bigint, shard int, counts binary, totals array<bigint>").write.parquet(f"{folder}/counts")
+    stored = spark.read.parquet(f"{folder}/counts")
+    sums = dict(tuple(r) for r in stored.where("totals is not null").select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col")).collect())
+    n_tokens, n_distinct, *types = (sums.get(i, 0) for i in range(2 + order * (MAX_DISCOUNTED + 1)))
+    totals = Totals(n_tokens, n_distinct, np.array(types).reshape(order, -1))
+
+    def judge(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        """Score a block's texts but for backoff weights; send shards its part of these weights, and the histories whose weights it needs.
+
+        What an n-gram adds to its history is dealt evenly to all its occurrences in training texts.
+        """
+        bounds, trained, ngrams, there = block_ngrams(blocks.iloc[0])
+        keys, which = np.unique(np.concatenate([k[t] for k, t in zip(ngrams, there, strict=True)]), return_inverse=True)
+        found = np.zeros(len(keys), np.int64)
+        found[by_shard(keys, n_shards)[0]] = np.concatenate([unpacked(c, np.int64) for c in answers.sort_values("shard")["counts"]])
+        replies = []
+        for t, part in zip(there, np.split(found[which], np.cumsum([t.sum() for t in there])[:-1]), strict=True):
+            replies.append(np.zeros(len(t), np.int64))
+            replies[-1][t] = part
+        own, text = replies[0] >> 1, np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        probability = totals.word_probability(own)
+        given, needed = [], []
+        for n in range(2, order + 1):
+            history = before(ngrams[n - 2], bounds, START)
+            reply = before(replies[n - 2], bounds, replies[0][bounds[1] - 1])  # there are as many starts as ends
+            counts, history_counts = replies[n - 1] >> 1, reply >> 1
+            gives = np.flatnonzero(there[n - 1] & trained & (reply & 1 > 0))
+            c = counts[gives]
+            left = totals.taken[n - 1][np.minimum(c, MAX_DISCOUNTED + 1)] / history_counts[gives]
+            given.append((history[gives], left / c, probability[gives] / c))
+            needs = np.flatnonzero(there[n - 1] & (counts == 0) & (history_counts > 0))
+            needed.append((history[needs], text[needs]))
+            probability = np.where(counts > 0, totals.seen_probability(n, counts, history_counts), probability)
+        base = np.log10((own + 0.5) / (totals.n_tokens + 0.5 * (totals.n_distinct + 1)))
+        values = [np.diff(bounds), sums_by_row(own > 0, bounds), sums_by_row(base, bounds), sums_by_row(np.log10(probability), bounds)]
+        rows = [(blocks["block"].iloc[0], None, None, None, None, None, None, *values)]
+        if given:
+            history, left, covered = map(np.concatenate, zip(*given, strict=True))
+            history, at = np.unique(history, return_inverse=True)
+            left, covered = np.bincount(at, left, len(history)), np.bincount(at, covered, len(history))
+            needs, text = map(np.concatenate, zip(*needed, strict=True))
+            in_order = np.argsort(needs, kind="stable")
+            needs, text = needs[in_order], text[in_order]
+            (places, cuts), (need_places, need_cuts) = by_shard(history, n_shards), by_shard(needs, n_shards)
+            for shard in np.flatnonzero((np.diff(cuts) > 0) | (np.diff(need_cuts) > 0)):
+                p, q = places[cuts[shard] : cuts[shard + 1]], need_places[need_cuts[shard] : need_cuts[shard + 1]]
+                blobs = packed_keys(history[p]), packed(left[p]), packed(covered[p]), packed_keys(needs[q]), packed(text[q])
+                rows.append((blocks["block"].iloc[0], shard, *blobs, None, None, None, None))
+        return pd.DataFrame(rows, columns=judged_columns, dtype=object)
+
+    judged_type = "block bigint, shard int, history binary, left binary, covered binary, needs binary, text binary"
+    value_type = "n_tokens array<bigint>, n_known array<bigint>, base_score array<double>, score array<double>"
+    judged_columns = [c.split()[0] for c in f"{judged_type}, {value_type}".split(", ")]
+    answers = stored.where("block is not null").select("block", "shard", "counts")
+    judged = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(judge, f"{judged_type}, {value_type}")
+    judged.write.parquet(f"{folder}/judged")
+    judged = spark.read.parquet(f"{folder}/judged")
+
+    def weigh(sent: pd.DataFrame) -> pd.DataFrame:
+        """Finish the backoff weights of a shard's histories, and sum for each text those that it needs."""
+        history, at = np.unique(np.concatenate([unpacked_keys(k) for k in sent["history"]]), return_inverse=True)
+        left, covered = (np.bincount(at, np.concatenate([unpacked(v, np.float64) for v in sent[c]]), len(history)) for c in ("left", "covered"))
+        weights, rows = log_backoff_weight(left, covered), []
+        for block, needs, text in zip(sent["block"], sent["needs"], sent["text"], strict=True):
+            texts, which = np.unique(unpacked(text, np.int64), return_inverse=True)
+            if len(texts):
+                rows.append((block, packed(texts), packed(np.bincount(which, weights[np.searchsorted(history, unpacked_keys(needs))]))))
+        return pd.DataFrame(rows, columns=["block", "text", "weight"])
+
+    def finish(texts: pd.DataFrame, weights: pd.DataFrame) -> pd.DataFrame:
+        score = np.array(texts["score"].iloc[0])
+        for text, weight in zip(weights["text"], weights["weight"], strict=True):
+            score[unpacked(text, np.int64)] += unpacked(weight, np.float64)
+        return texts.assign(score=[score])
+
+    weights = judged.where("shard is not null").select("shard", *judged_columns[:1], *judged_columns[2:7]).groupBy("shard")
+    weights = weights.applyInPandas(weigh, "block bigint, text binary, weight binary")
+    values = judged.where("shard is null").select("block", *judged_columns[7:])
+    scored = values.groupBy("block").cogroup(weights.groupBy("block")).applyInPandas(finish, f"block bigint, {value_type}")
+    rows = blocks.select("block", "ids", "training").join(scored, "block").select(F.inline(F.arrays_zip("ids", "training", *judged_columns[7:])))
+    return rows.select(F.col("ids").alias(id_col), "training", "n_tokens", "n_known", F.lit(n_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")

@@ -229,7 +229,8 @@ def score_by_backoff_model(docs: DataFrame, training: Column, order: int = 2, id
             probability = np.where(counts > 0, totals.seen_probability(n, counts, history_counts), probability)
         base = np.log10((own + 0.5) / (totals.n_tokens + 0.5 * (totals.n_distinct + 1)))
         values = [np.diff(bounds), sums_by_row(own > 0, bounds), sums_by_row(base, bounds), sums_by_row(np.log10(probability), bounds)]
-        rows = [(blocks["block"].iloc[0], None, None, None, None, None, None, *values)]
+        block = int(blocks["block"].iloc[0])
+        rows = [(block, block % n_shards, None, None, None, None, None, *values)]
         if given:
             history, left, covered = map(np.concatenate, zip(*given, strict=True))
             history, at = np.unique(history, return_inverse=True)
@@ -241,37 +242,39 @@ def score_by_backoff_model(docs: DataFrame, training: Column, order: int = 2, id
             for shard in np.flatnonzero((np.diff(cuts) > 0) | (np.diff(need_cuts) > 0)):
                 p, q = places[cuts[shard] : cuts[shard + 1]], need_places[need_cuts[shard] : need_cuts[shard + 1]]
                 blobs = packed_keys(history[p]), packed(left[p]), packed(covered[p]), packed_keys(needs[q]), packed(text[q])
-                rows.append((blocks["block"].iloc[0], shard, *blobs, None, None, None, None))
+                rows.append((block, shard, *blobs, None, None, None, None))
         return pd.DataFrame(rows, columns=judged_columns, dtype=object)
 
     judged_type = "block bigint, shard int, history binary, left binary, covered binary, needs binary, text binary"
     value_type = "n_tokens array<bigint>, n_known array<bigint>, base_score array<double>, score array<double>"
-    judged_columns = [c.split()[0] for c in f"{judged_type}, {value_type}".split(", ")]
+    value_columns = ["n_tokens", "n_known", "base_score", "score"]
+    judged_columns = ["block", "shard", "history", "left", "covered", "needs", "text", *value_columns]
     answers = stored.where("block is not null").select("block", "shard", "counts")
     judged = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(judge, f"{judged_type}, {value_type}")
-    judged.write.parquet(f"{folder}/judged")
-    judged = spark.read.parquet(f"{folder}/judged")
 
     def weigh(sent: pd.DataFrame) -> pd.DataFrame:
-        """Finish the backoff weights of a shard's histories, and sum for each text those that it needs."""
-        history, at = np.unique(np.concatenate([unpacked_keys(k) for k in sent["history"]]), return_inverse=True)
-        left, covered = (np.bincount(at, np.concatenate([unpacked(v, np.float64) for v in sent[c]]), len(history)) for c in ("left", "covered"))
-        weights, rows = log_backoff_weight(left, covered), []
-        for block, needs, text in zip(sent["block"], sent["needs"], sent["text"], strict=True):
-            texts, which = np.unique(unpacked(text, np.int64), return_inverse=True)
-            if len(texts):
-                rows.append((block, packed(texts), packed(np.bincount(which, weights[np.searchsorted(history, unpacked_keys(needs))]))))
-        return pd.DataFrame(rows, columns=["block", "text", "weight"])
-
-    def finish(texts: pd.DataFrame, weights: pd.DataFrame) -> pd.DataFrame:
-        score = np.array(texts["score"].iloc[0])
-        for text, weight in zip(weights["text"], weights["weight"], strict=True):
+        """Finish the backoff weights of a shard's histories, and sum for each text those that it needs; scores only pass through."""
+        scores, sent = sent[sent["history"].isna()], sent[sent["history"].notna()]
+        rows = [(block, None, None, *values) for block, *values in scores[["block", *value_columns]].itertuples(index=False)]
+        if len(sent):
+            history, at = np.unique(np.concatenate([unpacked_keys(k) for k in sent["history"]]), return_inverse=True)
+            left, covered = (np.bincount(at, np.concatenate([unpacked(v, np.float64) for v in sent[c]]), len(history)) for c in ("left", "covered"))
+            weights = log_backoff_weight(left, covered)
+            for block, needs, text in zip(sent["block"], sent["needs"], sent["text"], strict=True):
+                texts, which = np.unique(unpacked(text, np.int64), return_inverse=True)
+                if len(texts):
+                    sums = np.bincount(which, weights[np.searchsorted(history, unpacked_keys(needs))])
+                    rows.append((block, packed(texts), packed(sums), None, None, None, None))
+        return pd.DataFrame(rows, columns=["block", "text", "weight", *value_columns], dtype=object)
+
+    def finish(parts: pd.DataFrame) -> pd.DataFrame:
+        scored = parts[parts["text"].isna()]
+        score = np.array(scored["score"].iloc[0])
+        for text, weight in parts.loc[parts["text"].notna(), ["text", "weight"]].itertuples(index=False):
             score[unpacked(text, np.int64)] += unpacked(weight, np.float64)
-        return texts.assign(score=[score])
+        return scored[["block", *value_columns]].assign(score=[score])
 
-    weights = judged.where("shard is not null").select("shard", *judged_columns[:1], *judged_columns[2:7]).groupBy("shard")
-    weights = weights.applyInPandas(weigh, "block bigint, text binary, weight binary")
-    values = judged.where("shard is null").select("block", *judged_columns[7:])
-    scored = values.groupBy("block").cogroup(weights.groupBy("block")).applyInPandas(finish, f"block bigint, {value_type}")
-    rows = blocks.select("block", "ids", "training").join(scored, "block").select(F.inline(F.arrays_zip("ids", "training", *judged_columns[7:])))
+    weighed = judged.groupBy("shard").applyInPandas(weigh, f"block bigint, text binary, weight binary, {value_type}")
+    scored = weighed.groupBy("block").applyInPandas(finish, f"block bigint, {value_type}")
+    rows = blocks.select("block", "ids", "training").join(scored, "block").select(F.inline(F.arrays_zip("ids", "training", *value_columns)))
     return rows.select(F.col("ids").alias(id_col), "training", "n_tokens", "n_known", F.lit(n_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")

@@ -124,7 +124,7 @@ def unpacked_keys(data: bytes) -> np.ndarray:
     return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
 
 
-def score_by_backoff_model(docs: DataFrame, training: Column, order: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_by_backoff_model(docs: DataFrame, training: Column, order: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every text by a model learned from the rows where ``training`` is true.
 
     A word's probability depends on up to ``order - 1`` words before it, as far as training texts had them together.

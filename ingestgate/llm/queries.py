@@ -15,8 +15,10 @@ from ingestgate.llm.decontamination import find_benchmark_passages, is_contamina
 from ingestgate.llm.line_dedup import drop_shared_lines
 from ingestgate.llm.packing import pack_documents
 from ingestgate.llm.quality_rules import apply_quality_rules
+from ingestgate.llm.repeated_runs import find_repeated_runs
 from ingestgate.llm.rule_ensemble import score_quality
 from ingestgate.llm.samples import labelled_texts
+from ingestgate.llm.sharding import shuffle_into_shards
 from ingestgate.llm.simhash import near_duplicates
 from ingestgate.llm.token_files import read_token_files, write_token_files
 from ingestgate.llm.toxicity import ToxicityModel, fit_toxicity, tag_toxicity
@@ -113,3 +115,29 @@ def backoff_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable each text is by a backoff model of the corpus, and by word counts alone."""
     scored = score_by_backoff_model(documents(spark, data_dir), training=id_remainder() != 1)
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of each document in a reproducible shuffle into 40 shards, whose counts differ by one at most."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    sizes = documents(spark, data_dir).select("doc_id", (F.octet_length(text) + F.lit(16).cast("bigint")).alias("size"), F.crc32(text).alias("text_crc32"))
+    dealt = shuffle_into_shards(sizes, n_shards=40)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """How many runs of repeated words each document has, its longest one, and checksums of all and of the text without the repeats."""
+    found = find_repeated_runs(docs, min_repeats=4, min_words=6)
+    # The greatest length wins, then the smallest start and period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        F.expr("-longest.start").alias("start"),
+        F.expr("longest.length").alias("length"),
+        F.expr("-longest.period").alias("period"),
+        F.expr("longest.length * 1000 div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

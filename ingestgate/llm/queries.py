@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingestgate.llm.backoff_lm import score_by_backoff_model
+from ingestgate.llm.collocations import collocations
 from ingestgate.llm.decontamination import find_benchmark_passages, is_contaminated
 from ingestgate.llm.line_dedup import drop_shared_lines
 from ingestgate.llm.packing import pack_documents
@@ -141,3 +142,8 @@ def run_report(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together far more often than chance."""
+    return collocations(documents(spark, data_dir), max_words=5, min_count=100, top=2000)

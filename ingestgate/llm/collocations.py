@@ -5,9 +5,10 @@ leaves below a phrase is how often it occurs.  The tree is too large for one mac
 first words: a prefix with too many suffixes for a part of the memory budget is extended by a word until each is small
 enough, and prefixes are put together to groups that fit the budget.  Each group builds its subtree alone.
 
-A phrase can't be frequent if a word or word pair in it is rare.  A first pass over the texts counts both by hash in a table
-of fixed size, and suffixes are cut where its count is too low.  So rare words cost nothing later, while no
-frequent phrase is missed, whatever shares its place in the table.
+Only frequent phrases are asked for, and most suffixes begin with none.  So suffixes are first cut to what may be frequent.  One
+pass over the texts counts words and pairs by hash in a table of fixed size, a second one the longer phrases whose pairs are all frequent.
+No frequent phrase is missed, whatever shares its place in a table.  A table spares less work once so many words have
+been counted that each place is frequent, beyond some ten billion words; results stay the same.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +31,8 @@ from ingestgate.session import fresh_work_dir
 BLANKS = byte_set(b" \t")
 BREAKS = byte_set(b".,;:!?\n\x0b\x0c\r")
 PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-# The table of the first pass: one byte for each place while counting, one bit once it is complete.
-TABLE_BITS = 26
+# Places of a table: one byte each while counting, one bit each once it is complete.
+TABLE_BITS = 27
 CHUNK_BITS = 18
 # Equal suffixes of a task are added up whenever so many have gathered.
 GATHERED_ROWS = 1_000_000
@@ -71,16 +73,35 @@ def find_paths(texts: Texts, roots: np.ndarray, max_words: int) -> Paths:
     return Paths(row, words.starts, words.ends, keys)
 
 
-def frequent_places(docs: DataFrame, min_count: int) -> np.ndarray:
-    """One bit for each place of the table: whether the words and word pairs that share it occur ``min_count`` times together."""
+def is_frequent(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
+    place = keys >> np.uint64(64 - TABLE_BITS)
+    return (table[place >> np.uint64(3)] << (place & np.uint64(7)).astype(np.uint8) & 128 > 0) & (keys > 0)
+
+
+def frequent_places(docs: DataFrame, min_count: int, max_words: int, pairs: Broadcast | None = None) -> np.ndarray:
+    """One bit for each place of a table: whether the phrases that share it occur ``min_count`` times together.
+
+    Words and pairs are counted; or, if the places of frequent ``pairs`` are given, longer phrases made of these.
+    """
     limit = np.uint8(min(min_count, 255))
 
+    def counted_keys(keys: np.ndarray) -> np.ndarray:
+        if pairs is None:
+            return keys[1:][keys[1:] > 0]
+        frequent = is_frequent(keys[2], pairs.value)
+        made, chosen = frequent, []
+        for n in range(3, min(max_words, keys.shape[1]) + 1):
+            made = made[:-1] & frequent[n - 2 :]
+            chosen.append(keys[n, : len(made)][made & (keys[n, : len(made)] > 0)])
+        return np.concatenate([keys[0, :0], *chosen])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << TABLE_BITS, np.uint8)
         for batch in batches:
             for texts in text_slices(batch["text"]):
-                keys = find_paths(texts, language_keys(batch["lang"].slice(texts.first_row, len(texts))), 2).keys[1:].ravel()
-                place, n = np.unique(keys[keys > 0] >> np.uint64(64 - TABLE_BITS), return_counts=True)
+                roots = language_keys(batch["lang"].slice(texts.first_row, len(texts)))
+                keys = counted_keys(find_paths(texts, roots, max_words if pairs else 2).keys)
+                place, n = np.unique(keys >> np.uint64(64 - TABLE_BITS), return_counts=True)
                 table[place] = np.minimum(table[place] + np.minimum(n, limit), limit)
         for chunk, counts in enumerate(table.reshape(-1, 1 << CHUNK_BITS)):
             if counts.any():
@@ -98,7 +119,7 @@ def frequent_places(docs: DataFrame, min_count: int) -> np.ndarray:
     schema = "chunk bigint, counts binary"
     complete = docs.mapInArrow(count, schema).repartition("chunk").mapInArrow(add_up, schema)
     bits = np.zeros((1 << (TABLE_BITS - CHUNK_BITS), 1 << (CHUNK_BITS - 3)), np.uint8)
-    for row in complete.collect():  # 8 MB in all, however many texts there are
+    for row in complete.collect():  # 16 MB in all, however many texts there are
         bits[row["chunk"]] = np.frombuffer(row["counts"], np.uint8)
     return bits.ravel()
 
@@ -111,12 +132,14 @@ def add_equal(suffixes: pa.Table) -> pa.Table:
     return suffixes.take(first).set_column(suffixes.schema.get_field_index("n"), "n", pa.array(n))
 
 
-def truncated_suffixes(docs: DataFrame, places: np.ndarray, max_words: int) -> DataFrame:
-    """``lang, suffix, n``: the suffixes of all pieces, cut before the first word or pair that is rare; equal ones are added up by task.
+def truncated_suffixes(docs: DataFrame, min_count: int, max_words: int) -> DataFrame:
+    """``lang, suffix, n``: the suffixes of all pieces, cut to what may be frequent; equal ones are added up by task.
 
     Each word counts once.  A rare word's suffix is empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(places)
+    share = docs.sparkSession.sparkContext.broadcast
+    pairs = share(frequent_places(docs, min_count, max_words))
+    longer = share(frequent_places(docs, min_count, max_words, pairs))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, n_gathered = [], 0
@@ -124,12 +147,10 @@ def truncated_suffixes(docs: DataFrame, places: np.ndarray, max_words: int) -> D
             for texts in text_slices(batch["text"]):
                 languages = batch["lang"].slice(texts.first_row, len(texts))
                 paths = find_paths(texts, language_keys(languages), max_words)
-                place = paths.keys[1:3] >> np.uint64(64 - TABLE_BITS)
-                frequent = (shared.value[place >> np.uint64(3)] << (place & np.uint64(7)).astype(np.uint8) & 128 > 0) & (paths.keys[1:3] > 0)
-                depth, goes_on = frequent[0].astype(np.int64), frequent[0] & frequent[1]
-                for n in range(1, min(max_words, len(depth))):
-                    depth[: len(goes_on)] += goes_on
-                    goes_on = goes_on[:-1] & frequent[1, n:]
+                depth, open_end = np.zeros(len(paths.row), np.int64), np.ones(len(paths.row), bool)
+                for n, keys in enumerate(paths.keys[1:], 1):
+                    open_end &= is_frequent(keys, (pairs if n <= 2 else longer).value)
+                    depth += open_end
                 key = paths.keys[depth, np.arange(len(depth))]
                 _, first, count = np.unique(key, return_index=True, return_counts=True)
                 last = first + np.maximum(depth[first], 1) - 1
@@ -211,7 +232,7 @@ def phrase_counts(docs: DataFrame, max_words: int = 5, min_count: int = 100, lan
     spark, folder = docs.sparkSession, fresh_work_dir(docs.sparkSession, "phrases")
     language = F.coalesce(F.col(lang_col).cast("string"), F.lit("und"))
     docs = docs.select(language.alias("lang"), F.col(text_col).cast("string").alias("text"))
-    truncated_suffixes(docs, frequent_places(docs, min_count), max_words).write.parquet(f"{folder}/suffixes")
+    truncated_suffixes(docs, min_count, max_words).write.parquet(f"{folder}/suffixes")
     grouped = group_prefixes(spark.read.parquet(f"{folder}/suffixes"), max_words)
 
     def count(group: pa.Table) -> pa.Table:

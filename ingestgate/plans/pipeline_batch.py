@@ -11,23 +11,17 @@ from ingestgate.contracts import load_contracts, table_for_topic
 from ingestgate.plans.common import EVENT_TOPIC, topic_contract, topic_records
 from ingestgate.plans.ingest import collect_requests_to_topics
 from ingestgate.session import fresh_work_dir
-from ingestgate.sinks.tables import LOAD, ROUTING, ROUTING_SCHEMA, ValidationWriter, read_if_written, read_loads
+from ingestgate.sinks.tables import ValidationWriter, read_routing
 from ingestgate.sources.tables import read_table
-from ingestgate.sources.topics import RECORD_ID, read_topic
+from ingestgate.sources.topics import read_topic
 
 
-def run_batch_validation(spark: SparkSession, records: DataFrame, writer: ValidationWriter) -> str:
-    """Validate every record not yet written to ``writer``'s tables; returns the load id used.
+def run_batch_validation(spark: SparkSession, records: DataFrame, writer: ValidationWriter) -> None:
+    """Validate every record not yet written to ``writer``'s tables.
 
-    Records are compared with the routing log by id, so one that lands late with a lower offset is
-    validated too, and a rerun without new records adds nothing.  The load id counts complete loads, so a
-    run that failed is redone under the same id, overwriting its partial output.
+    A record that lands late with a lower offset is validated too, and a rerun without new records adds no row.
     """
-    written = read_if_written(spark, writer.path(ROUTING))
-    load_no = 0 if written is None else written.select(LOAD).distinct().count()
-    load_id = f"batch-{load_no:06d}"
-    writer.write(records, load_id)
-    return load_id
+    writer.write(records, "batch")
 
 
 def batch_validate_split(
@@ -46,7 +40,7 @@ def batch_validate_split(
     out_dir = out_dir or fresh_work_dir(spark, "batch-validate")
     writer = ValidationWriter(contract, out_dir, now)
     run_batch_validation(spark, topic_records(spark, data_dir, topic), writer)
-    return read_loads(spark, writer.path(ROUTING), ROUTING_SCHEMA).select(*RECORD_ID, "destination")
+    return read_routing(spark, out_dir)
 
 
 def webhooks_to_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,7 +58,7 @@ def webhooks_to_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
         contract = contracts.get(table_for_topic(topic))
         if contract:
             run_batch_validation(spark, records.where(F.col("topic") == topic), ValidationWriter(contract, f"{out_dir}/tables"))
-    routed = read_loads(spark, f"{out_dir}/tables/{ROUTING}", ROUTING_SCHEMA).select(F.col("offset").alias("request_id"), "topic", "destination")
+    routed = read_routing(spark, f"{out_dir}/tables").select(F.col("offset").alias("request_id"), "topic", "destination")
     ended = sent.join(routed, ["request_id", "topic"], "left").withColumn("destination", F.coalesce("destination", F.lit("no contract")))
     refused = requests.select("request_id").join(sent, "request_id", "left_anti")
     return ended.unionByName(refused.select("request_id", F.lit(None).cast("string").alias("topic"), F.lit("refused").alias("destination")))

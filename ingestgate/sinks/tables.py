@@ -1,16 +1,11 @@
-"""Replay-safe writes of the validation job's outputs to Parquet tables.
+"""The validation job's tables: each batch of topic records becomes one load of all of them.
 
-Every write belongs to a *load*: one micro-batch of a stream, or one bounded
-run.  Each output table is partitioned by ``load_id`` and a load overwrites
-only its own partition (dynamic partition overwrite), so writing a load
-twice, as a retried micro-batch does, leaves one copy.
-
-Layout under the output folder:
+Tables below the output folder, as described in :mod:`ingestgate.sinks.loads`:
 
 * ``<event table>/`` valid records, the contract's columns only
 * ``baddatatable/`` invalid records as dead-letter rows
-* ``_routing/`` ``topic, partition, offset, destination`` of every record,
-  written last, so a load found here is complete
+* ``_routing/`` ``topic, partition, offset, destination`` of every record
+* ``_offsets/`` the same records as one bit each, to tell those that are landed again
 """
 
 from __future__ import annotations
@@ -18,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,34 +26,14 @@ from ingestgate.operators.validate import (
     destination,
     parse,
 )
+from ingestgate.operators.written_offsets import OFFSETS_SCHEMA, offset_bitmaps, without_written
+from ingestgate.sinks.loads import LOAD, Current, LoadedTables, load_id_for, read_if_written, write_load
 from ingestgate.sources.topics import RECORD_ID
 
-LOAD = "load_id"
 ROUTING = "_routing"
-
-
-def write_load(df: DataFrame, path: str, load_id: str) -> None:
-    """Overwrite one load's partition of a Parquet table."""
-    (
-        df.withColumn(LOAD, F.lit(load_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(LOAD)
-        .parquet(path)
-    )
-
-
+OFFSETS = "_offsets"
 ROUTING_SCHEMA = "topic string, partition int, offset bigint, destination string"
-
-
-def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    """A table with its load column, or None when nothing was ever written; any other fault is raised."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
+DEAD_LETTER_SCHEMA = "json_data_string string, error_reason string, path string, event_time date"
 
 
 def read_loads(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -68,9 +42,9 @@ def read_loads(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema) if table is None else table.drop(LOAD)
 
 
-def load_id_for(name: str, batch_id: int) -> str:
-    """Load id of a micro-batch: the pipeline's name (unique per checkpoint) and the batch number."""
-    return f"{name}-{batch_id:012d}"
+def read_routing(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each written record and the table it went to."""
+    return LoadedTables(spark, out_dir).read(ROUTING, ROUTING_SCHEMA).select(*RECORD_ID, "destination")
 
 
 class ValidationWriter:
@@ -84,22 +58,24 @@ class ValidationWriter:
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
 
-    def unwritten(self, records: DataFrame, load_id: str) -> DataFrame:
-        """Each record that no other load has written, once, whatever its offset.
+    def unwritten(self, records: DataFrame) -> DataFrame:
+        """Each record that no listed load has written, once, whatever its offset."""
+        tables = LoadedTables(records.sparkSession, self.out_dir)
+        return without_written(records.dropDuplicates(RECORD_ID), tables.read(OFFSETS, OFFSETS_SCHEMA))
+
+    def write(self, records: DataFrame, pipeline: str, number: int | None = None) -> bool:
+        """Write the records (envelope columns) that are new as the next load of a pipeline, or as its load ``number``.
 
-        Only written ids between the smallest and largest offset of the records are read.
+        A load that is listed already is left as it is, even if it has been joined with others.  One that failed
+        before it was listed is written again under its name.
         """
-        records = records.dropDuplicates(RECORD_ID)
-        written = read_if_written(records.sparkSession, self.path(ROUTING))
-        if written is None:
-            return records
-        low, high = records.agg(F.min("offset"), F.max("offset")).first()
-        near = written.where((F.col(LOAD) != load_id) & F.col("offset").between(F.lit(low), F.lit(high)))
-        return records.join(near.select(*RECORD_ID), RECORD_ID, "left_anti")
-
-    def write(self, records: DataFrame, load_id: str) -> None:
-        """Write one load: the records (envelope columns) that no other load has written."""
-        pending = self.unwritten(records.select("key", "value", *RECORD_ID), load_id)
+        tables = LoadedTables(records.sparkSession, self.out_dir)
+        done = tables.current().last_batch.get(pipeline, -1)
+        number = done + 1 if number is None else number
+        if number <= done:
+            return False
+        load_id = load_id_for(pipeline, number)
+        pending = self.unwritten(records.select("key", "value", *RECORD_ID))
         parsed = classify(parse(decode(pending), self.contract), self.contract).drop("key", "value")
         parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -108,13 +84,25 @@ class ValidationWriter:
             write_load(bad.withColumn("event_time", F.col("event_time").cast("date")), self.path(DEAD_LETTER_TABLE), load_id)
             routing = parsed.select(*RECORD_ID, destination(self.contract).alias("destination"))
             write_load(routing, self.path(ROUTING), load_id)
+            write_load(offset_bitmaps(parsed), self.path(OFFSETS), load_id)
         finally:
             parsed.unpersist()
 
+        def listed(state: Current) -> bool:
+            if state.last_batch.get(pipeline, -1) >= number:
+                return False
+            written = tables.tables_of(load_id, (self.contract.table, DEAD_LETTER_TABLE, ROUTING, OFFSETS))
+            if written:
+                state.loads[load_id] = {"tables": written, "columns": [self.contract.table, *self.contract.names]}
+            state.last_batch[pipeline] = number
+            return True
+
+        return tables.change(listed)
+
     def foreach_batch(self, name: str):
         """A ``foreachBatch`` function; ``name`` must be unique per checkpoint, as batch ids restart with one."""
 
         def run(batch: DataFrame, batch_id: int) -> None:
-            self.write(batch, load_id_for(name, batch_id))
+            self.write(batch, name, batch_id)
 
         return run

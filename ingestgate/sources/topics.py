@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ingestgate.operators.skew import broadcast_if_small
+
 # Spark's Kafka source row, headers included.
 ENVELOPE_SCHEMA = T.StructType(
     [
@@ -106,3 +108,15 @@ def stream_topic(
     df = stream_files(spark, source, ENVELOPE_SCHEMA, options)
     return df.where(F.col("topic") == topic) if topic else df
 
+
+
+def resume_from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """Records at or after their partition's position; a partition without one is read from its start.
+
+    ``positions`` (``partition, next_offset``) has one row per partition, so
+    it is broadcast (after a row-count check) and a hot partition's records
+    are never shuffled to one task.
+    """
+    pos = broadcast_if_small(positions.select("partition", F.col("next_offset").alias("_start_at")))
+    joined = records.join(pos, "partition", "left")
+    return joined.where(F.col("_start_at").isNull() | (F.col("offset") >= F.col("_start_at"))).drop("_start_at")

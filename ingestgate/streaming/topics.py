@@ -7,12 +7,12 @@ import json
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ingestgate.operators.skew import broadcast_if_small
 from ingestgate.plans.common import EVENT_TOPIC
 from ingestgate.session import fresh_work_dir, table_path
-from ingestgate.sinks.tables import LOAD, load_id_for, read_if_written, read_loads, write_load
+from ingestgate.sinks.loads import LOAD, load_id_for, read_if_written, write_load
+from ingestgate.sinks.tables import read_loads
 from ingestgate.sources.tables import read_table
-from ingestgate.sources.topics import ENVELOPE_SCHEMA, RECORD_ID, stream_topic
+from ingestgate.sources.topics import ENVELOPE_SCHEMA, RECORD_ID, resume_from_positions, stream_topic
 from ingestgate.streaming.validation import pipeline_name
 
 
@@ -66,16 +66,21 @@ def kafka_starting_offsets(positions: list[Row], topic: str, partitions: list[in
     return json.dumps({topic: {str(p): stored.get(p, -2) for p in sorted(partitions)}})
 
 
-def resume_from_positions(stream: DataFrame, positions: DataFrame) -> DataFrame:
-    """Records at or after their partition's stored position; a partition without one is read from its start.
+def positions_before(spark: SparkSession, path: str, load: str, first: DataFrame) -> DataFrame:
+    """The positions that the micro-batch before this load committed, or those that the query started from."""
+    first = first.select("topic", "partition", "next_offset")
+    committed = read_if_written(spark, path)
+    if committed is None:
+        return first
+    earlier = committed.where(F.col(LOAD) < load)
+    return first.unionByName(earlier.select("topic", "partition", "next_offset"))
 
-    ``positions`` (``partition, next_offset``) has one row per partition, so
-    it is broadcast (after a row-count check) and a hot partition's records
-    are never shuffled to one task.
-    """
-    pos = broadcast_if_small(positions.select("partition", F.col("next_offset").alias("_resume_at")))
-    joined = stream.join(pos, "partition", "left")
-    return joined.where(F.col("_resume_at").isNull() | (F.col("offset") >= F.col("_resume_at"))).drop("_resume_at")
+
+def later_positions(now: DataFrame, before: DataFrame) -> DataFrame:
+    """Of each partition that has a position now, the larger of that and all before: late records move no position back."""
+    before = before.groupBy("topic", "partition").agg(F.max("next_offset").alias("_before"))
+    joined = now.join(before, ["topic", "partition"], "left")
+    return joined.select("topic", "partition", F.greatest("next_offset", "_before").alias("next_offset"))
 
 
 def stream_checkpoint_resume(
@@ -101,11 +106,12 @@ def stream_checkpoint_resume(
         checkpoint = f"{out_dir}/_checkpoint_{name}"
         prefix = pipeline_name(checkpoint)
 
-        def write(batch: DataFrame, batch_id: int, name: str = name, prefix: str = prefix) -> None:
+        def write(batch: DataFrame, batch_id: int, name: str = name, prefix: str = prefix, positions: DataFrame = positions) -> None:
             load = load_id_for(prefix, batch_id)
             processed = batch.select(*RECORD_ID)
             write_load(processed, f"{out_dir}/processed/query_name={name}", load)
             committed = batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+            committed = later_positions(committed, positions_before(spark, f"{out_dir}/positions/query_name={name}", load, positions))
             committed = committed.select(
                 "topic",
                 "partition",

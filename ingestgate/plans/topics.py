@@ -244,6 +244,33 @@ FROM r LEFT JOIN g ON g."partition" = r."partition" LEFT JOIN b ON b."partition"
 GROUP BY r."partition"
 """
 
+def topic_retention_gap(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
+    """Per topic-partition, records that the broker has deleted, and those of them that each query had not read yet."""
+    broker = read_table(spark, data_dir, "broker_positions").where(F.col("topic") == topic).select("topic", "partition", "log_start_offset")
+    stored = _positions(spark, data_dir, topic)
+    for query, name in ((GOOD_QUERY, "good"), (BAD_QUERY, "bad")):
+        read = stored.where(F.col("query_name") == query).select("topic", "partition", F.col("next_offset").alias(name))
+        broker = broker.join(read, ["topic", "partition"], "left")
+    expired = topic_records(spark, data_dir, topic).select(*RECORD_ID).join(broadcast_if_small(broker), ["topic", "partition"])
+    expired = expired.where("offset < log_start_offset").distinct()
+    unread = [F.count_if(F.col(name).isNull() | (F.col("offset") >= F.col(name))).alias(f"n_lost_{name}") for name in ("good", "bad")]
+    counts = expired.groupBy("topic", "partition").agg(F.count("*").alias("n_expired"), *unread)
+    return broker.select("topic", "partition").join(counts, ["topic", "partition"], "left").na.fill(0)
+
+
+TOPIC_RETENTION_GAP_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_records),
+b AS (SELECT b.*, g.next_offset AS good, d.next_offset AS bad FROM broker_positions b
+      LEFT JOIN checkpoint_offsets g ON g.topic = b.topic AND g."partition" = b."partition" AND g.query_name = 'good_data'
+      LEFT JOIN checkpoint_offsets d ON d.topic = b.topic AND d."partition" = b."partition" AND d.query_name = 'bad_data'
+      WHERE b.topic = 'appsflyer-s2s')
+SELECT b.topic, b."partition", count(r."offset") AS n_expired,
+       count(r."offset") FILTER (WHERE good IS NULL OR r."offset" >= good) AS n_lost_good,
+       count(r."offset") FILTER (WHERE bad IS NULL OR r."offset" >= bad) AS n_lost_bad
+FROM b LEFT JOIN r ON r.topic = b.topic AND r."partition" = b."partition" AND r."offset" < b.log_start_offset
+GROUP BY b.topic, b."partition"
+"""
+
 ROUTE_TO_TABLE_SQL = """
 WITH t AS (SELECT topic, count(DISTINCT ("partition", "offset")) AS n_records FROM topic_records GROUP BY topic)
 SELECT topic, replace(topic, '-', '') AS table_name,

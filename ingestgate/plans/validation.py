@@ -60,8 +60,8 @@ def missing_field_counts(spark: SparkSession, data_dir: str, topic: str = EVENT_
     )
     if not names:
         return spark.createDataFrame([], "field_name string, n_missing bigint, n_records bigint")
-    pairs = ", ".join(f"'{n}', m{i}" for i, n in enumerate(names))
-    return totals.selectExpr(f"stack({len(names)}, {pairs}) AS (field_name, n_missing)", "n_records")
+    pairs = [x for i, n in enumerate(names) for x in (F.lit(n), F.col(f"m{i}"))]
+    return totals.select(F.stack(F.lit(len(names)), *pairs).alias("field_name", "n_missing"), "n_records")
 
 
 def dead_letter_key_counts(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
@@ -238,6 +238,24 @@ def optional_field_fill_rates(spark: SparkSession, data_dir: str, topic: str = E
     )
 
 
+def required_field_impact(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
+    """Per app and optional field, how many valid records would fail if that field alone were required too.
+
+    Each record becomes one character for each optional field before records are told apart, and counts per app
+    become rows only after they are added up.
+    """
+    contract = topic_contract(spark, data_dir, topic)
+    names = contract.optional
+    if not names:
+        return spark.createDataFrame([], "bundle_id string, field_name string, n_accepted bigint, n_invalid bigint")
+    lacks = F.concat(*[F.when(field(n).isNull(), "1").otherwise("0") for n in names])
+    rows = validated(spark, data_dir, topic, {"bundle_id": field("bundle_id"), "lacks": lacks}, fields=None).where("is_valid")
+    counts = [F.count_if(F.substring("lacks", i, 1) == "1") for i in range(1, len(names) + 1)]
+    per_app = rows.groupBy("bundle_id").agg(F.count("*").alias("n_accepted"), F.array(*counts).alias("n"))
+    fields = F.arrays_zip(F.array(*map(F.lit, names)).alias("field_name"), F.col("n").alias("n_invalid"))
+    return per_app.select("bundle_id", "n_accepted", F.inline(fields)).select("bundle_id", "field_name", "n_accepted", "n_invalid")
+
+
 def event_name_variants(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC) -> DataFrame:
     """Event names of valid records that differ only by letter case or surrounding white space."""
     rows = validated(spark, data_dir, topic, {"event_name": field("event_name")}).where("is_valid")

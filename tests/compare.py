@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("topic_records", "webhook_requests", "contract_fields", "db_columns", "checkpoint_offsets", "allowed_routes")
+TABLES = ("topic_records", "webhook_requests", "contract_fields", "db_columns", "checkpoint_offsets", "allowed_routes", "broker_positions", "store_contract_fields")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

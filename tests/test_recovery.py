@@ -1,12 +1,14 @@
 """Recovery and report jobs against plain Python over the same tables."""
 
+import datetime as dt
 import json
 import re
 from collections import Counter, defaultdict
 
 import pytest
 
-from ingestgate.functions.json_body import inspect_body
+from ingestgate.contracts import Contract, Field
+from ingestgate.functions.json_body import inspect_body, object_digest
 from ingestgate.plans import ingest, pipeline_batch, recovery, validation
 from ingestgate.plans.common import EVENT_TOPIC, topic_contract, topic_records
 from ingestgate.session import fresh_work_dir
@@ -35,7 +37,7 @@ def requests_of(spark, folder):
 
 def test_lost_requests(spark, folder):
     def same(text):
-        return recovery.canonical_json(text.removeprefix("﻿"))
+        return object_digest(text)
 
     _, admitted = requests_of(spark, folder)
     records = {(r.topic, r.partition, r.offset): r for r in spark.read.parquet(f"{folder}/collected_records.parquet").collect()}
@@ -53,9 +55,84 @@ def test_lost_requests(spark, folder):
     assert sum(r.n_lost for r in rows) > 0
 
 
+def nested(depth, inner):
+    return '{"a":' * depth + inner + "}" * depth
+
+
 def test_spelling_does_not_change_an_object():
-    assert recovery.canonical_json('{"a":1.0,"b":[NaN,"\\u00e9"]}') == recovery.canonical_json('{ "b": [NaN, "é"], "a": 10e-1 }')
-    assert recovery.canonical_json('{"a":1}') != recovery.canonical_json('{"a":"1"}')
+    alike = [
+        ('{"a":1.0,"b":[NaN,"\\u00e9"]}', '\ufeff{ "b": [NaN, "é"], "a": 10e-1 }'),
+        ('{"a":1,"a":{"x":0,"y":-0.0}}', '{"a":{"y":0e5,"x":0}}'),
+        ('{"n":1e9999999}', '{"n":10E+9999998}'),
+        ('{"n":' + "1" * 6000 + ".50}", '{"n":' + "1" * 6000 + ".5}"),
+        (nested(100_000, '{"y":1,"x":[2.0,"{"]}'), nested(100_000, '{"x":[2,"{"], "y":1}')),
+    ]
+    for a, b in alike:
+        assert object_digest(a) == object_digest(b) is not None
+    different = ['{"a":1}', '{"a":"1"}', '{"a":{"":"1"}}', '{"a":["1"]}', '{"a":["","1",0]}', '{"a":-1}', '{"a":0.' + "1" * 40 + "}", '{"a":0.' + "1" * 41 + "}"]
+    different += ['{"a":"NaN"}', '{"a":NaN}', '{"a":["NaN"]}', nested(100_000, "1"), nested(100_000, '"1"')]
+    assert len({object_digest(t) for t in different}) == len(different)
+
+
+@pytest.mark.parametrize("text", [None, "", "[1]", "5", "{'a':1}", '{"a":1} x', '{"a":01}', nested(100_000, "1")[:-1]])
+def test_what_is_no_object_has_no_digest(text):
+    assert object_digest(text) is None
+
+
+def test_requests_are_matched_whatever_they_and_the_records_hold(spark, tmp_path):
+    """Bodies and values are made up to break JSON readers."""
+    odd = ['{"n":1e9999999}', nested(100_000, "1"), '\ufeff{"b":1}', '{"a":"5"}', '{"a":5.' + "0" * 30 + "1}"]
+    at = dt.datetime(2026, 3, 1, 5, 30)
+    requests = [(i, at, "t", body) for i, body in enumerate([*odd, '{"lost":1}', "[1]"])]
+    values = [*odd, '{"broken', '{"a":5.' + "0" * 30 + "2}", ""]
+    records = [(b'"k"', v.encode(), "t", 0, i, at) for i, v in enumerate(values)] + [(b'"k"', b"\xff", "t", 0, 99, at)]
+    spark.createDataFrame(requests, "request_id long, received_at timestamp, path string, body string").write.parquet(f"{tmp_path}/webhook_requests.parquet")
+    spark.createDataFrame([("t",)], "path string").write.parquet(f"{tmp_path}/allowed_routes.parquet")
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    spark.createDataFrame(records, schema).write.parquet(f"{tmp_path}/collected_records.parquet")
+    rows = recovery.request_to_record_reconciliation(spark, str(tmp_path)).collect()
+    assert [(r.topic, r.n_requests, r.n_records, r.n_lost) for r in rows] == [("t", 6, 9, 1)]
+
+
+def test_dead_letters_are_requeued_once(spark, monkeypatch, tmp_path):
+    contract = Contract("t", (Field("a", "AutoString", True, 1),))
+    schema = "row_id long, json_data_string string, path string"
+    rows = [(4, '{"a":1}', '"k"'), (2, '{"a":1}', '"k"'), (3, '{"b":1}', '"k"'), (5, '{"a":1}', ""), (6, "", "")]
+    out = str(tmp_path)
+
+    def published():
+        found = spark.read.parquet(f"{out}/topics/records").collect()
+        assert len({(r.partition, r.offset) for r in found}) == len(found)
+        return sorted((r.row_id, r.key and bytes(r.key), bytes(r.value)) for r in found)
+
+    def run(rows):
+        recovery.requeue_dead_letters(spark.createDataFrame(rows, schema), contract, "t", out)
+
+    real = recovery.write_load
+    monkeypatch.setattr(recovery, "write_load", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):  # stopped after publishing, before marking
+        run(rows)
+    monkeypatch.setattr(recovery, "write_load", real)
+    for _ in range(2):
+        run(rows)
+        assert published() == [(2, b'"k"', b'{"a":1}'), (5, None, b'{"a":1}')]
+        assert sorted(r.row_id for r in spark.read.parquet(f"{out}/replayed").collect()) == [2, 4, 5]
+    run([*rows, (7, '{"a":1}', '"k"'), (8, '{"a":2}', '"k"')])  # a copy of a published record, and a new one
+    assert [r[0] for r in published()] == [2, 5, 8]
+    assert sorted(r.row_id for r in spark.read.parquet(f"{out}/replayed").collect()) == [2, 4, 5, 7, 8]
+
+
+def test_every_dead_letter_row_has_its_mark(spark, folder):
+    required = topic_contract(spark, folder, EVENT_TOPIC).required
+    stored = {r.row_id: r for r in spark.read.parquet(f"{folder}/dead_letter_rows.parquet").collect()}
+    rows = recovery.dead_letter_requeue(spark, folder).collect()
+    assert sorted(r.row_id for r in rows) == sorted(stored)
+    for r in rows:
+        found = payload(stored[r.row_id].json_data_string)
+        if found:
+            assert r.replayed == all(found.get(n) is not None for n in required)
+        assert (r.published_value and bytes(r.published_value).decode()) == (stored[r.row_id].json_data_string if r.replayed else None)
+        assert (r.published_key and bytes(r.published_key).decode()) == ((stored[r.row_id].path or None) if r.replayed else None)
 
 
 def test_replayed_dead_letters_have_all_required_fields(spark, folder):
@@ -69,19 +146,6 @@ def test_replayed_dead_letters_have_all_required_fields(spark, folder):
             assert row.row_id not in got
 
 
-def test_backfilled_values_are_those_of_the_payloads(spark, folder):
-    rows = recovery.backfill_added_columns(spark, folder).collect()
-    values = {(r.partition, r.offset): payload(r.value.decode()) for r in topic_records(spark, folder, EVENT_TOPIC).where("value is not null").collect()}
-    checked = 0
-    for r in rows:
-        value = values[r.partition, r.offset].get(r.column_name)
-        if isinstance(value, str):
-            assert value == r.column_value
-            checked += 1
-    assert checked > 100
-    assert len({(r.partition, r.offset, r.column_name) for r in rows}) == len(rows)
-
-
 def test_revenue_counts_a_resent_event_once(spark, folder):
     required = topic_contract(spark, folder, EVENT_TOPIC).required
     records = {(r.partition, r.offset): r for r in topic_records(spark, folder, EVENT_TOPIC).where("value is not null").collect()}

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ingestgate.sinks.loads import LOAD
+
 # CSV options that keep text exactly: quotes doubled, padding kept, '' written
 # as "" and NULL as \\N, line breaks inside quoted fields.  Read back with the same options.
 CSV_OPTIONS = {
@@ -34,23 +36,14 @@ def _unmark(text: Column) -> Column:
     return F.when(text.rlike(r"\A\\{2,}N\z"), text.substr(F.lit(2), F.length(text))).otherwise(text)
 
 
-def stream_csv(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append a stream to a CSV folder with a header row in every file; exactly once per checkpoint."""
-    writer = (
-        _texts(stream, _mark).writeStream.format("csv")
-        .outputMode("append")
-        .options(**CSV_OPTIONS)
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-    )
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+def write_csv(rows: DataFrame, path: str, load_id: str) -> None:
+    """Write one load of a CSV folder, with a header row in every file, in place of what an earlier attempt left under its name."""
+    _texts(rows, _mark).write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{path}/{LOAD}={load_id}")
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a folder written by :func:`stream_csv`; only committed files are read."""
-    return _texts(spark.read.schema(schema).options(**CSV_OPTIONS).csv(path), _unmark)
+    """All loads written by :func:`write_csv`, without the load column."""
+    return _texts(spark.read.schema(schema).options(**CSV_OPTIONS).csv(path).drop(LOAD), _unmark)
 
 
 def stream_console(stream: DataFrame, num_rows: int = 20, truncate: bool = True, trigger: dict | None = None) -> StreamingQuery:

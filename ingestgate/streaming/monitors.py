@@ -1,41 +1,48 @@
 """Continuously updated monitoring tables: hourly request counts and hourly validation outcomes.
 
-Both are streaming aggregations without a watermark, so a row counts however
-late it arrives; their state is one small row per (topic, hour).  Each
-trigger rewrites the (small) result table in complete mode.
+Each micro-batch adds its own counts as one load, in place of what an earlier attempt wrote, and readers add the loads up.  So a row counts
+however late it arrives, the stream has no state, and no reader finds the table half written.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ingestgate.operators import ingest as I
 from ingestgate.operators.validate import classify, decode, parse
 from ingestgate.plans.common import EVENT_TOPIC, topic_contract
 from ingestgate.plans.ingest import DEFAULT_TOPIC_PARTITIONS
 from ingestgate.session import fresh_work_dir, table_path
+from ingestgate.sinks.loads import load_id_for, write_load
+from ingestgate.sinks.once import each_record_once
 from ingestgate.sinks.topics import start_publish
 from ingestgate.sources.tables import read_table
-from ingestgate.sources.topics import RECORD_ID, stream_files, stream_topic
+from ingestgate.sources.topics import stream_files, stream_topic
+from ingestgate.streaming.validation import pipeline_name
 
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp, path string, body string"
 
 
-def _complete_to_table(agg: DataFrame, out_dir: str, trigger: dict | None = None):
-    path = f"{out_dir}/table"
+def start_counting(rows: DataFrame, count: Callable[[DataFrame], DataFrame], out_dir: str, trigger: dict | None = None, records: bool = False) -> StreamingQuery:
+    """Add up ``count`` of each micro-batch in ``<out_dir>/table``; topic ``records`` that were landed twice count once."""
+    checkpoint = f"{out_dir}/_checkpoint"
+    prefix = pipeline_name(checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    query = (
-        agg.writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
-    return query, path
+        write_load(count(batch), f"{out_dir}/table", load_id_for(prefix, batch_id))
+
+    run = each_record_once(f"{out_dir}/_written", prefix, write) if records else write
+    return rows.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+
+
+def added_up(spark: SparkSession, out_dir: str, keys: list[str], counts: list[str]) -> DataFrame:
+    """The monitoring table as it is now."""
+    table = spark.read.parquet(f"{out_dir}/table")
+    return table.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts])
 
 
 def hourly_request_counts(requests: DataFrame, routes: DataFrame) -> DataFrame:
@@ -51,9 +58,9 @@ def ingest_counts_hourly(spark: SparkSession, data_dir: str, out_dir: str | None
     """Stream the webhook requests and keep admitted requests per topic per hour of receipt."""
     out_dir = out_dir or fresh_work_dir(spark, "hourly-requests")
     requests = stream_files(spark, table_path(data_dir, "webhook_requests"), REQUEST_SCHEMA)
-    query, path = _complete_to_table(hourly_request_counts(requests, read_table(spark, data_dir, "allowed_routes")), out_dir)
-    query.awaitTermination()
-    return spark.read.parquet(path)
+    routes = read_table(spark, data_dir, "allowed_routes")
+    start_counting(requests, lambda batch: hourly_request_counts(batch, routes), out_dir).awaitTermination()
+    return added_up(spark, out_dir, ["topic", "window_start"], ["n_requests"])
 
 
 def publish_requests_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -80,8 +87,10 @@ def windowed_outcome_counts(
     """Streaming quality monitor: valid and invalid records per hour of record time."""
     out_dir = out_dir or fresh_work_dir(spark, "hourly-outcomes")
     contract = topic_contract(spark, data_dir, topic).with_fields(())
-    stream = stream_topic(spark, table_path(data_dir, "topic_records"), topic).dropDuplicates(RECORD_ID)
-    classified = classify(parse(decode(stream), contract), contract)
-    query, path = _complete_to_table(hourly_outcomes(classified), out_dir)
-    query.awaitTermination()
-    return spark.read.parquet(path)
+    stream = stream_topic(spark, table_path(data_dir, "topic_records"), topic)
+
+    def outcomes(batch: DataFrame) -> DataFrame:
+        return hourly_outcomes(classify(parse(decode(batch), contract), contract))
+
+    start_counting(stream, outcomes, out_dir, records=True).awaitTermination()
+    return added_up(spark, out_dir, ["window_start"], ["n_accepted", "n_quarantined"])

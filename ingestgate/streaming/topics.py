@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ingestgate.plans.common import EVENT_TOPIC
 from ingestgate.session import fresh_work_dir, table_path
 from ingestgate.sinks.loads import LOAD, load_id_for, read_if_written, write_load
+from ingestgate.sinks.once import each_record_once
 from ingestgate.sinks.tables import read_loads
 from ingestgate.sources.tables import read_table
 from ingestgate.sources.topics import ENVELOPE_SCHEMA, RECORD_ID, resume_from_positions, stream_topic
@@ -17,7 +18,7 @@ from ingestgate.streaming.validation import pipeline_name
 
 
 def _run_to_folder(stream: DataFrame, out_dir: str, name: str) -> None:
-    """Drain a stream into a Parquet folder with replay-safe per-batch loads."""
+    """Drain a stream into a Parquet folder with replay-safe per-batch loads, each record once."""
     checkpoint = f"{out_dir}/_checkpoint_{name}"
     prefix = pipeline_name(checkpoint)
 
@@ -25,7 +26,7 @@ def _run_to_folder(stream: DataFrame, out_dir: str, name: str) -> None:
         write_load(batch, f"{out_dir}/{name}", load_id_for(prefix, batch_id))
 
     query = (
-        stream.writeStream.foreachBatch(write)
+        stream.writeStream.foreachBatch(each_record_once(f"{out_dir}/_written_{name}", prefix, write))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -48,11 +49,11 @@ def source_topic_stream(
 
     ``starting_offsets`` applies to Kafka sources ("latest" by default); a
     file stream delivers every file of its folder.  A record landed twice is
-    dropped by a de-duplication keyed on its (topic, partition, offset).
+    told by its offset, which takes one bit.
     """
     out_dir = out_dir or fresh_work_dir(spark, "topic-stream")
     stream = stream_topic(spark, table_path(data_dir, "topic_records"), topic, starting_offsets=starting_offsets)
-    _run_to_folder(stream.dropDuplicates(RECORD_ID), out_dir, "records")
+    _run_to_folder(stream, out_dir, "records")
     return _read_folder(spark, f"{out_dir}/records", ENVELOPE_SCHEMA).select(*ENVELOPE_SCHEMA.names)
 
 
@@ -102,7 +103,7 @@ def stream_checkpoint_resume(
     for name in query_names:
         positions = stored.where(F.col("query_name") == name)
         stream = stream_topic(spark, table_path(data_dir, "topic_records"), topic)
-        pending = resume_from_positions(stream, positions).dropDuplicates(RECORD_ID)
+        pending = resume_from_positions(stream, positions)
         checkpoint = f"{out_dir}/_checkpoint_{name}"
         prefix = pipeline_name(checkpoint)
 
@@ -122,7 +123,7 @@ def stream_checkpoint_resume(
             write_load(committed, f"{out_dir}/positions/query_name={name}", load)
 
         running.append(
-            pending.writeStream.foreachBatch(write)
+            pending.writeStream.foreachBatch(each_record_once(f"{out_dir}/_written_{name}", prefix, write))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start()

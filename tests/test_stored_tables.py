@@ -13,6 +13,7 @@ from ingestgate.operators.written_offsets import joined_bitmaps, offset_bitmaps,
 from ingestgate.plans import stored
 from ingestgate.plans.common import EVENT_TOPIC
 from ingestgate.session import fresh_work_dir
+from ingestgate.sinks import once
 from ingestgate.sinks import topics as topic_sinks
 from ingestgate.sinks.loads import LoadedTables
 from ingestgate.sinks.tables import ROUTING, ROUTING_SCHEMA, ValidationWriter
@@ -239,3 +240,26 @@ def test_device_figures_add_up(spark):
         for span, n in zip((1, 7, 28), counts, strict=True):
             exact = len({d for _, at, d in events if 0 <= (day - at).days < span})
             assert abs(n - exact) <= 0.05 * exact
+
+
+def test_a_record_is_written_once_however_late_it_comes_again(spark, monkeypatch):
+    monkeypatch.setattr(once, "MAX_LOADS", 3)
+    folder, written = fresh_work_dir(spark, "once"), {}
+
+    def write(batch, number):
+        written[number] = sorted(r.offset for r in batch.collect())
+        if number == 2 and not failed:
+            failed.append(number)
+            raise RuntimeError("made-up failure for the test")
+
+    run, failed = once.each_record_once(folder, "p", write), []
+    batches = [[5, 6, 5], [7, 1], [2, 6], [8], [9, 5], [1, 2, 3], []]
+    for number, offsets in enumerate(batches):
+        records = envelopes(spark, dict.fromkeys(offsets, {}))
+        if number == 2:
+            with pytest.raises(RuntimeError):
+                run(records, number)
+        run(records, number)
+        run(records, number)
+    assert written == {0: [5, 6], 1: [1, 7], 2: [2], 3: [8], 4: [9], 5: [3], 6: []}
+    assert len(LoadedTables(spark, folder).current().loads) <= 4

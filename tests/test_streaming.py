@@ -1,17 +1,19 @@
 """Streaming jobs: same result as batch, and no loss or repeats across restarts and retried batches."""
 
+import dataclasses
 import datetime as dt
-import os
+import glob
 import tempfile
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from ingestgate.operators.validate import DEAD_LETTER_TABLE
 from ingestgate.plans.common import topic_contract, topic_records
 from ingestgate.plans.pipeline_batch import batch_validate_split
 from ingestgate.sinks.catalogs import JdbcCatalog
-from ingestgate.sinks.jdbc import JdbcAppender
+from ingestgate.sinks.jdbc import JdbcAppender, append_together
 from ingestgate.sinks.tables import ROUTING, ValidationWriter
 from ingestgate.sources.topics import RECORD_ID, stream_topic
 from ingestgate.streaming.sinks import DEAD_LETTER_CONTRACT, sink_csv
@@ -98,10 +100,11 @@ def test_csv_restart_adds_no_row_twice(spark, odd_dir):
     first = sorted(map(tuple, sink_csv(spark, odd_dir, out_dir=out).collect()), key=str)
     second = sorted(map(tuple, sink_csv(spark, odd_dir, out_dir=out).collect()), key=str)
     assert first == second
-    for name in os.listdir(f"{out}/csv"):
-        if name.endswith(".csv"):
-            with open(f"{out}/csv/{name}", encoding="utf-8") as fh:
-                assert fh.readline().startswith("topic,partition,offset,key_text,value_text")
+    files = glob.glob(f"{out}/csv/**/*.csv", recursive=True)
+    assert files
+    for name in files:
+        with open(name, encoding="utf-8") as fh:
+            assert fh.readline().startswith("topic,partition,offset,key_text,value_text")
 
 
 def test_jdbc_event_append_once_per_load(spark, odd_dir):
@@ -181,3 +184,21 @@ def test_jdbc_validation_stream_writes_both_tables_once(spark, odd_dir):
     bad = JdbcAppender(spark, url, DEAD_LETTER_TABLE).read().count()
     assert events == expected.where(F.col("destination") == contract.table).count()
     assert bad == expected.where(F.col("destination") == DEAD_LETTER_TABLE).count()
+
+
+def test_a_failure_between_two_tables_leaves_neither(spark):
+    url = f"jdbc:derby:memory:pair_{uuid.uuid4().hex[:8]};create=true"
+    catalog = JdbcCatalog(spark, url, dialect="derby")
+    catalog.execute([catalog.create_table_sql(DEAD_LETTER_CONTRACT)])
+    row = ("{}", "made up for the test", '"k"', dt.date(2026, 3, 1))
+    rows = spark.createDataFrame([row], "json_data_string string, error_reason string, path string, event_time date")
+    tables = [JdbcAppender(spark, url, name, dialect="derby") for name in (DEAD_LETTER_TABLE, "second")]
+    tables[0].ensure_ledger()
+    with pytest.raises(Exception, match="second"):  # the second table is missing when its rows are moved
+        append_together([(t, rows) for t in tables], "load-1")
+    assert tables[0].read().count() == 0
+    assert not tables[0].is_loaded("load-1")
+    catalog.execute([catalog.create_table_sql(dataclasses.replace(DEAD_LETTER_CONTRACT, table="second"))])
+    assert append_together([(t, rows) for t in tables], "load-1")
+    assert not append_together([(t, rows) for t in tables], "load-1")
+    assert [t.read().count() for t in tables] == [1, 1]

@@ -7,17 +7,18 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ingestgate.contracts import contract_for_topic, load_contracts, spark_type_name_col, table_for_topic_col
+from ingestgate.contracts import Contract, contract_for_topic, load_contracts, spark_type_name_col, table_for_topic_col
 from ingestgate.functions.text import is_unicode_blank, strip_unicode_space
 from ingestgate.functions.times import event_timestamp, seconds_between, utc_date
 from ingestgate.operators import payload_profile as P
 from ingestgate.operators.skew import without_copies
 from ingestgate.operators.validate import (
+    DEAD_LETTER_TABLE,
+    PAYLOAD,
     accepted,
     classify,
     dead_letter_rows,
     decode,
-    destination,
     error_kind,
     field,
     flatten,
@@ -389,25 +390,27 @@ def validate_topics(records: DataFrame, contracts: dict, topic_names: list[str])
     One row per distinct record: ``topic, partition, offset, table_name,
     destination, missing_fields``.  Every topic must have a contract; the
     check happens before any record is read.
+
+    All topics are read in one pass.  Each value is parsed once for each type that a required field has, whatever topic it came from,
+    and the contracts are data: a row for each topic with the fields that it needs.
     """
-    resolved = [(t, contract_for_topic(contracts, t)) for t in topic_names]
-    parts = []
-    for topic, contract in resolved:
-        one = records.where(F.col("topic") == topic)
-        contract = contract.with_fields(())
-        classified = classify(parse(decode(one), contract), contract)
-        parts.append(
-            classified.select(
-                *RECORD_ID,
-                F.lit(contract.table).alias("table_name"),
-                destination(contract).alias("destination"),
-                "missing_fields",
-            ).distinct()
-        )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    spark = records.sparkSession
+    resolved = {t: contract_for_topic(contracts, t) for t in topic_names}
+    needed = {(f.spark_type.simpleString(), f.name): f for c in resolved.values() for f in c.fields if f.required}
+    parsed = decode(records.where(F.col("topic").isin(list(resolved)))).select(*RECORD_ID, "value_text")
+    present = []
+    for kind in sorted({kind for kind, _ in needed}):
+        fields = tuple(f for (k, _), f in needed.items() if k == kind)
+        parsed = parse(parsed, Contract("", fields)).withColumnRenamed(PAYLOAD, f"as_{kind}")
+        present += [x for f in fields for x in (F.lit(f"{kind} {f.name}"), F.col(f"as_{kind}").getField(f.name).isNotNull())]
+    rows = [(t, c.table, [(f"{f.spark_type.simpleString()} {f.name}", f.name) for f in c.fields if f.required]) for t, c in resolved.items()]
+    declared = spark.createDataFrame(rows, "topic string, table_name string, needed array<struct<typed: string, name: string>>")
+    found = F.create_map(*present) if present else F.lit(None).cast("map<string,boolean>")
+    checked = parsed.withColumn("found", found).join(F.broadcast(declared), "topic")
+    missing = F.filter("needed", lambda f: ~F.element_at("found", f["typed"]))
+    checked = checked.withColumn("missing_fields", F.array_join(F.transform(missing, lambda f: f["name"]), ","))
+    target = F.when(F.col("missing_fields") == "", F.col("table_name")).otherwise(F.lit(DEAD_LETTER_TABLE))
+    return checked.select(*RECORD_ID, "table_name", target.alias("destination"), "missing_fields").distinct()
 
 
 NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"

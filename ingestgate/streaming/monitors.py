@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ingestgate.functions.times import event_timestamp, seconds_between, utc_date, utc_hour_start
 from ingestgate.operators import ingest as I
-from ingestgate.operators.validate import classify, decode, parse
+from ingestgate.operators.validate import classify, decode, field, parse
 from ingestgate.plans.common import EVENT_TOPIC, topic_contract
 from ingestgate.plans.ingest import DEFAULT_TOPIC_PARTITIONS
+from ingestgate.plans.stored import DEVICE_SKETCH_BITS
 from ingestgate.session import fresh_work_dir, table_path
 from ingestgate.sinks.loads import load_id_for, write_load
 from ingestgate.sinks.once import each_record_once
@@ -24,6 +26,9 @@ from ingestgate.sources.tables import read_table
 from ingestgate.sources.topics import stream_files, stream_topic
 from ingestgate.streaming.validation import pipeline_name
 
+# Values kept of a lateness sketch: quantiles are within about 0.3% of their rank.
+LATENESS_SKETCH_SIZE = 1000
+
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp, path string, body string"
 
 
@@ -94,3 +99,42 @@ def windowed_outcome_counts(
 
     start_counting(stream, outcomes, out_dir, records=True).awaitTermination()
     return added_up(spark, out_dir, ["window_start"], ["n_accepted", "n_quarantined"])
+
+
+def hourly_figures(parsed: DataFrame) -> DataFrame:
+    """Per topic and UTC hour of record time: valid events, and sketches of their devices and of their lateness in seconds.
+
+    Figures of different hours and batches can be joined, as long as each record is in one of them.
+    """
+    at, late = F.col("timestamp"), seconds_between(F.col("timestamp"), event_timestamp(field("event_time")))
+    hours = parsed.where("is_valid").groupBy("topic", utc_hour_start(at).alias("window_start"))
+    return hours.agg(
+        F.count("*").alias("n_events"),
+        F.hll_sketch_agg(field("appsflyer_id"), DEVICE_SKETCH_BITS).alias("devices"),
+        F.kll_sketch_agg_double(late, LATENESS_SKETCH_SIZE).alias("lateness"),
+    )
+
+
+def figures_by(figures: DataFrame, *span: Column | str) -> DataFrame:
+    """Events, distinct devices and lateness quantiles of any span of hours, from the stored figures alone."""
+    joined = figures.groupBy(*span).agg(
+        F.sum("n_events").alias("n_events"),
+        F.hll_sketch_estimate(F.hll_union_agg("devices")).alias("n_devices"),
+        F.kll_merge_agg_double("lateness").alias("lateness"),
+    )
+    known = F.kll_sketch_get_n_double("lateness") > 0
+    quantiles = [F.when(known, F.kll_sketch_get_quantile_double("lateness", F.lit(q / 100))).alias(f"p{q}") for q in (50, 90, 99)]
+    return joined.select(*[c for c in joined.columns if c != "lateness"], *quantiles)
+
+
+def daily_event_figures(spark: SparkSession, data_dir: str, topic: str = EVENT_TOPIC, out_dir: str | None = None) -> DataFrame:
+    """Stream a topic into stored hourly figures, and read from these the events, devices and lateness of each day."""
+    out_dir = out_dir or fresh_work_dir(spark, "figures")
+    contract = topic_contract(spark, data_dir, topic).with_fields(("appsflyer_id", "event_time"))
+    stream = stream_topic(spark, table_path(data_dir, "topic_records"), topic)
+
+    def figures(batch: DataFrame) -> DataFrame:
+        return hourly_figures(classify(parse(decode(batch), contract), contract))
+
+    start_counting(stream, figures, out_dir, records=True).awaitTermination()
+    return figures_by(spark.read.parquet(f"{out_dir}/table"), "topic", utc_date(F.col("window_start")).alias("record_date"))

@@ -1,8 +1,11 @@
 """Streaming monitors agree with the same counts computed in batch."""
 
+import functools
+
 from pyspark.sql import functions as F
 
-from ingestgate.functions.times import utc_hour_start
+from ingestgate.functions.times import event_timestamp, seconds_between, utc_date, utc_hour_start
+from ingestgate.operators.validate import field
 from ingestgate.plans import ingest
 from ingestgate.plans.common import validated
 from ingestgate.streaming import monitors
@@ -30,3 +33,32 @@ def test_console_prints_every_record_once(spark, odd_dir):
     printed = sum(r.n_rows for r in sink_console(spark, odd_dir).collect())
     records = spark.read.parquet(f"{odd_dir}/topic_records.parquet").select("topic", "partition", "offset").distinct()
     assert printed == records.count()
+
+
+def test_daily_figures_from_hourly_sketches(spark, sf001):
+    lateness = seconds_between(F.col("timestamp"), event_timestamp(field("event_time")))
+    exact = {}
+    for r in validated(spark, sf001, columns={"day": utc_date(F.col("timestamp")), "id": field("appsflyer_id"), "late": lateness}).where("is_valid").collect():
+        exact.setdefault(r.day, []).append(r)
+    got = {r.record_date: r for r in monitors.daily_event_figures(spark, sf001).collect()}
+    assert sorted(got) == sorted(exact)
+    for day, rows in exact.items():
+        assert got[day].n_events == len(rows)
+        assert abs(got[day].n_devices - len({r.id for r in rows})) <= 0.05 * len(rows)
+        late = sorted(r.late for r in rows if r.late is not None)
+        for q, value in ((0.5, got[day].p50), (0.9, got[day].p90), (0.99, got[day].p99)):
+            assert late.index(value) <= q * len(late) + 1
+            assert len(late) - late[::-1].index(value) >= q * len(late) - 1
+
+
+def test_figures_of_many_batches_keep_their_error(spark):
+    rows = spark.range(0, 60_000, 1, 6).select(F.lit("t").alias("topic"), F.lit(1).alias("n"), "id")
+    parts = [rows.where(F.col("id") % 7 == k) for k in range(7)]
+    figures = [
+        p.groupBy("topic").agg(F.count("*").alias("n_events"), F.hll_sketch_agg(F.col("id") % 9000, 14).alias("devices"), F.kll_sketch_agg_double(F.col("id").cast("double"), monitors.LATENESS_SKETCH_SIZE).alias("lateness"))
+        for p in parts
+    ]
+    one = monitors.figures_by(functools.reduce(lambda a, b: a.union(b), figures), "topic").first()
+    assert one.n_events == 60_000
+    assert abs(one.n_devices - 9000) < 450
+    assert all(abs(value - q * 60_000) < 600 for q, value in ((0.5, one.p50), (0.9, one.p90), (0.99, one.p99)))

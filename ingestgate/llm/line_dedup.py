@@ -1,8 +1,9 @@
 """Remove lines that many documents share, with an index that documents can join and leave.
 
 The index is split into shards by line.  Its reference table has a row for each line and document
-that holds it, so a line's count is exact at any time; a cuckoo filter per shard knows which lines the
-index holds, so that only lines that came before, or come twice at once, are counted at all.
+that holds it, so a line's count is exact at any time.  A cuckoo filter per shard knows which lines the
+index holds.  It is asked about every line that comes in, part by part, and takes up those that it doesn't know.
+Only lines that it reports are counted.
 """
 
 from __future__ import annotations
@@ -10,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute
 import xxhash
@@ -22,6 +22,10 @@ from ingestgate.llm.text import ASCII_SPACE, text_slices
 from ingestgate.session import fresh_work_dir
 
 MAX_HOT_LINES = 10_000
+# References that come to a shard in the first load; its filter takes a few bytes for each different line.
+SHARD_REFERENCES = 5_000_000
+# What a shard gets, in this order.
+FILTER, MISSED, LINES = 0, 1, 2
 
 
 def line_keys(text: bytes, min_chars: int) -> dict[bytes, list[int]]:
@@ -36,7 +40,7 @@ def line_keys(text: bytes, min_chars: int) -> dict[bytes, list[int]]:
     return found
 
 
-def hashes_of(keys: pd.Series) -> np.ndarray:
+def hashes_of(keys: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(keys), "<u8")[::2].astype(np.uint64)
 
 
@@ -50,11 +54,10 @@ class LineIndex:
 
     def __init__(self, spark: SparkSession, folder: str, id_type: str = "bigint", min_chars: int = 20, n_shards: int | None = None):
         self.spark, self.folder, self.id_type, self.min_chars = spark, folder, id_type, min_chars
-        self.n_shards = n_shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.generation = 0
+        self.n_shards, self.generation = n_shards, 0
 
     def references(self, generation: int | None = None) -> DataFrame:
-        """Rows of ``key, shard, doc, version, lines, change``; a change of -1 takes back one of 1."""
+        """Rows of ``key, doc, version, lines, change``; a change of -1 takes back one of 1."""
         chosen = [generation] if generation else range(1, self.generation + 1)
         return self.spark.read.parquet(*[f"{self.folder}/references-{g}" for g in chosen])
 
@@ -63,11 +66,11 @@ class LineIndex:
 
     def filters(self) -> DataFrame:
         if not self.generation:
-            return self.spark.createDataFrame([], "shard int, filter binary")
+            return self.spark.createDataFrame([], "shard bigint, filter binary")
         return self._screened(self.generation).where("filter is not null").select("shard", "filter")
 
     def _write_references(self, docs: DataFrame, change: int, id_col: str, text_col: str) -> None:
-        min_chars, n_shards = self.min_chars, self.n_shards
+        min_chars = self.min_chars
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -78,63 +81,88 @@ class LineIndex:
                             rows.append(texts.first_row + i)
                             keys.append(key)
                             lines.append(numbers)
-                    shards = [int.from_bytes(k[8:12], "little") % n_shards for k in keys]
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array(keys, pa.binary()),
-                            pa.array(shards, pa.int32()),
                             *(batch[c].take(pa.array(rows, pa.int64())) for c in ("doc", "version")),
                             pa.array(lines, pa.list_(pa.int32())),
                             pa.array([change] * len(keys), pa.int32()),
                         ],
-                        ["key", "shard", "doc", "version", "lines", "change"],
+                        ["key", "doc", "version", "lines", "change"],
                     )
 
         text = F.col(text_col).cast("string")
         chosen = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.xxhash64(text).alias("version"), text.alias("text"))
-        schema = f"key binary, shard int, doc {self.id_type}, version bigint, lines array<int>, change int"
+        schema = f"key binary, doc {self.id_type}, version bigint, lines array<int>, change int"
         chosen.mapInArrow(find, schema).write.parquet(f"{self.folder}/references-{self.generation + 1}")
+        if self.n_shards is None:
+            self.n_shards = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.references(1).count() // SHARD_REFERENCES)
 
-    def _known(self, keys: DataFrame) -> DataFrame:
-        """Which keys the index holds: the filters rule out nearly all others, the references the rest."""
-
-        def possible(keys: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
-            if not len(stored) or not len(keys):
-                return keys[["key"]][:0]
-            return keys[["key"]][CuckooFilter.from_bytes(stored["filter"][0]).contains(hashes_of(keys["key"]))]
-
-        maybe = keys.groupBy("shard").cogroup(self.filters().groupBy("shard")).applyInPandas(possible, "key binary").distinct()
-        held = self.references().join(maybe, "key", "left_semi").groupBy("key").agg(F.sum("change").alias("held"))
-        return held.where("held > 0").select("key", F.lit(True).alias("known"))
-
-    def _update_filters(self, keys: DataFrame, removing: bool) -> None:
-        """Bring the filters up to date with rows of ``shard, key, n, known``, and note the lines that came more than once."""
-
-        def update(keys: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
-            lines = keys.groupby("key", sort=False).agg(n=("n", "sum"), known=("known", "max"))
-            hashes, known = hashes_of(lines.index), lines["known"].to_numpy(bool)
-            cuckoo = CuckooFilter.from_bytes(stored["filter"][0]) if len(stored) else CuckooFilter(len(hashes))
-            shared = lines[:0]
-            if removing:
-                cuckoo.remove(hashes)
-            else:
-                cuckoo.add(hashes[~known])
-                shared = lines[known | (lines["n"].to_numpy() > 1)]
-            shard = int(keys["shard"].iloc[0] if len(keys) else stored["shard"][0])
-            rows = {"shard": shard, "key": [*shared.index, None], "n": [*shared["n"], 0], "filter": [None] * len(shared) + [cuckoo.to_bytes()]}
-            return pd.DataFrame(rows)
-
-        groups = keys.groupBy("shard").cogroup(self.filters().groupBy("shard"))
-        groups.applyInPandas(update, "shard int, key binary, n bigint, filter binary").write.parquet(f"{self.folder}/screened-{self.generation + 1}")
+    def _missed(self) -> DataFrame:
+        """Lines that the filters don't hold, as they took them for others when they came last.
+
+        All references to such a line that came then were reported, and it had none before.
+        """
+        last = self.generation
+        if not last:
+            return self.spark.createDataFrame([], "key binary")
+        reported = self._screened(last).where("reported").groupBy("key").agg(F.sum("n").alias("n"))
+        came = self.references(last).where("change > 0").join(reported, "key", "left_semi").groupBy("key").agg(F.count("*").alias("n"))
+        alone = came.join(reported, ["key", "n"], "left_semi").select("key")
+        if last == 1:
+            return alone
+        before = self.spark.read.parquet(*[f"{self.folder}/references-{g}" for g in range(1, last)])
+        held = before.join(alone, "key", "left_semi").groupBy("key").agg(F.sum("change").alias("held")).where("held > 0")
+        return alone.join(held, "key", "left_anti")
+
+    def _screen(self, lines: DataFrame, removing: bool) -> None:
+        """Show the filters rows of ``key, n``, and write the lines that they report together with the filters as they are then.
+
+        A shard's lines pass one by one, so the task that has it holds its filter only.
+        """
+
+        def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shard, cuckoo = None, CuckooFilter()
+            for batch in batches:
+                shards = batch["shard"].to_numpy()
+                cuts = [0, *(np.flatnonzero(np.diff(shards)) + 1).tolist(), len(shards)]
+                for a, b in zip(cuts, cuts[1:], strict=False):
+                    if b == a:
+                        continue
+                    if shards[a] != shard:
+                        if shard is not None:
+                            yield screened(shard, [], [], [], cuckoo)
+                        shard, cuckoo = int(shards[a]), CuckooFilter()
+                    rows = batch.slice(a, b - a)
+                    step = rows["step"].to_numpy()
+                    for stored in rows["filter"].filter(pa.array(step == FILTER)):
+                        cuckoo = CuckooFilter.from_bytes(stored.as_py())
+                    cuckoo.add(hashes_of(rows["key"].filter(pa.array(step == MISSED)).to_pylist()))
+                    new = pa.Table.from_batches([rows.filter(pa.array(step == LINES))]).group_by("key").aggregate([("n", "sum")])
+                    hashes, n = hashes_of(new["key"].to_pylist()), new["n_sum"].to_numpy()
+                    if removing:
+                        cuckoo.remove(hashes)
+                        continue
+                    known = cuckoo.contains(hashes)
+                    cuckoo.add(hashes[~known])
+                    told = known | (n > 1)
+                    if told.any():
+                        yield screened(shard, new["key"].filter(pa.array(told)).to_pylist(), n[told], known[told], None)
+            if shard is not None:
+                yield screened(shard, [], [], [], cuckoo)
+
+        def rows(frame: DataFrame, step: int) -> DataFrame:
+            have = {"shard": F.pmod(F.xxhash64("key"), F.lit(self.n_shards)), "key": F.lit(None).cast("binary"), "n": F.lit(0).cast("bigint"), "filter": F.lit(None).cast("binary")}
+            return frame.select(*[F.col(c) if c in frame.columns else v.alias(c) for c, v in have.items()], F.lit(step).alias("step"))
+
+        incoming = rows(self.filters(), FILTER).unionByName(rows(self._missed(), MISSED)).unionByName(rows(lines, LINES))
+        incoming = incoming.repartition("shard").sortWithinPartitions("shard", "step")
+        schema = "shard bigint, key binary, n bigint, reported boolean, filter binary"
+        incoming.mapInArrow(screen, schema).write.parquet(f"{self.folder}/screened-{self.generation + 1}")
 
     def add(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> None:
         self._write_references(docs, 1, id_col, text_col)
-        keys = self.references(self.generation + 1).mapInArrow(count_keys, "shard int, key binary, n bigint")
-        if self.generation:
-            keys = keys.join(self._known(keys), "key", "left")
-        else:
-            keys = keys.withColumn("known", F.lit(False))
-        self._update_filters(keys.fillna(False, ["known"]), removing=False)
+        self._screen(self.references(self.generation + 1).mapInArrow(count_keys, "key binary, n bigint"), removing=False)
         self.generation += 1
 
     def remove(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> None:
@@ -142,8 +170,8 @@ class LineIndex:
         self._write_references(docs, -1, id_col, text_col)
         left = self.references(self.generation + 1).select("key").distinct()
         every = self.references().unionByName(self.references(self.generation + 1))
-        gone = every.join(left, "key", "left_semi").groupBy("shard", "key").agg(F.sum("change").alias("n"), F.lit(True).alias("known")).where("n <= 0")
-        self._update_filters(gone, removing=True)
+        gone = every.join(left, "key", "left_semi").groupBy("key").agg(F.sum("change").alias("n")).where("n <= 0")
+        self._screen(gone, removing=True)
         self.generation += 1
 
     def _holding(self, lines: DataFrame) -> DataFrame:
@@ -177,8 +205,21 @@ class LineIndex:
 def count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per line and batch, so that a line in very many documents is not sent once for each."""
     for batch in batches:
-        counts = pa.Table.from_batches([batch]).group_by(["shard", "key"]).aggregate([([], "count_all")])
-        yield from counts.select(["shard", "key", "count_all"]).rename_columns(["shard", "key", "n"]).combine_chunks().to_batches()
+        counts = pa.Table.from_batches([batch]).group_by("key").aggregate([([], "count_all")])
+        yield from counts.select(["key", "count_all"]).rename_columns(["key", "n"]).combine_chunks().to_batches()
+
+
+def screened(shard: int, keys: list, n: list, reported: list, cuckoo: CuckooFilter | None) -> pa.RecordBatch:
+    """Lines that a shard's filter reports, and the filter if there is one."""
+    stored = [] if cuckoo is None else [cuckoo.to_bytes()]
+    columns = [
+        pa.array([shard] * (len(keys) + len(stored)), pa.int64()),
+        pa.array([*keys, *[None] * len(stored)], pa.binary()),
+        pa.array([*n, *[0] * len(stored)], pa.int64()),
+        pa.array([*map(bool, reported), *[False] * len(stored)], pa.bool_()),
+        pa.array([*[None] * len(keys), *stored], pa.binary()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["shard", "key", "n", "reported", "filter"])
 
 
 def drop_shared_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -2,6 +2,7 @@ from collections import defaultdict
 
 import numpy as np
 
+from ingestgate.llm import line_dedup
 from ingestgate.llm.cuckoo import CuckooFilter
 from ingestgate.llm.line_dedup import LineIndex, drop_shared_lines
 from ingestgate.session import fresh_work_dir
@@ -78,6 +79,43 @@ def test_matches_a_count_of_all_lines(spark, odd_texts):
     assert sorted(got, key=str) == brute(rows, 3, 6)
 
 
+def test_only_lines_that_the_filters_report_are_dropped(spark, monkeypatch):
+    docs = spark.createDataFrame([r for r in ROWS if r[0] != 5], "doc_id long, text string").repartition(3)
+    one_by_one = "spark.sql.execution.arrow.maxRecordsPerBatch"  # equal lines of a batch need no filter
+    spark.conf.set(one_by_one, 1)
+    try:
+        assert sum(r.n_dropped for r in drop_shared_lines(docs, min_docs=3, min_chars=6).collect()) > 0
+        monkeypatch.setattr(line_dedup, "CuckooFilter", Ignorant)
+        assert sum(r.n_dropped for r in drop_shared_lines(docs, min_docs=3, min_chars=6).collect()) == 0
+    finally:
+        spark.conf.unset(one_by_one)
+
+
+class Ignorant(CuckooFilter):
+    """A filter that never knows a line."""
+
+    def contains(self, hashes):
+        return np.zeros(len(hashes), bool)
+
+
+def test_lines_that_a_filter_took_for_others_are_not_forgotten(spark, monkeypatch):
+    """All marks are made equal here, so that every line but a shard's first is taken for another."""
+    monkeypatch.setattr(line_dedup, "hashes_of", lambda keys: np.full(len(keys), 7, np.uint64))
+
+    def table(*rows):
+        return spark.createDataFrame(rows, "doc_id long, text string")
+
+    index = LineIndex(spark, fresh_work_dir(spark, "lines"), min_chars=5, n_shards=1)
+    parts = [table((1, "first line\nsecond line")), table((2, "third line\nfirst line")), table((3, "second line\nthird line"))]
+    for part in parts:
+        index.add(part)
+    assert {(r.n_docs, r.keeper) for r in index.shared_lines(2).collect()} == {(2, 2), (2, 3)}
+    index.remove(parts[0])
+    index.remove(parts[1])
+    index.add(parts[0])
+    assert [(r.n_docs, r.keeper) for r in index.shared_lines(2).collect()] == [(2, 3)]
+
+
 def test_removed_documents_leave_no_trace(spark):
     def table(rows):
         return spark.createDataFrame(rows, "doc_id long, text string")

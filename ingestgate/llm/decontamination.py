@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,9 +18,17 @@ from ingestgate.llm.text import Texts, Words, normalised_words, sums_by_row, tex
 # In an automaton each benchmark word is one character from here on; this one stands for all other words.
 OTHER_WORD = 0xE000
 BLOCK_WORDS = 200_000
+# Automata that a worker keeps, at up to 150 MB each; those of a larger benchmark are built anew for each portion of text.
+KEPT_AUTOMATA = 4
+PORTION_BYTES = 32 << 20
+# Benchmark text that the driver and every worker can hold.
+MAX_BENCHMARK_BYTES = 1 << 30
 SPAN_TYPE = "struct<item: string, first_word: bigint, end_word: bigint, start: bigint, end: bigint>"
 
 
+_automata: dict[tuple, tuple] = {}
+
+
 @dataclass
 class Passages:
     """Some benchmark items: the hashes of their words, sorted, and each item as a string of one character per word."""
@@ -44,8 +53,33 @@ class Passages:
         return found, [(len(passage), sorted(items)) for passage, items in owners.items()]
 
 
+def kept_automaton(run: str, block: int, passages: Passages, window: int) -> tuple:
+    """The automaton of one block of a run's benchmark; a worker keeps a few from task to task."""
+    name = (run, block, window)
+    if name not in _automata:
+        while len(_automata) >= KEPT_AUTOMATA:
+            del _automata[next(iter(_automata))]
+        _automata[name] = passages.automaton(window)
+    return _automata[name]
+
+
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Batches in runs of about ``PORTION_BYTES``."""
+    gathered: list[pa.RecordBatch] = []
+    for batch in batches:
+        gathered.append(batch)
+        if sum(b.nbytes for b in gathered) >= PORTION_BYTES:
+            yield gathered
+            gathered = []
+    if gathered:
+        yield gathered
+
+
 def benchmark_passages(benchmark: DataFrame, item_col: str, text_col: str) -> list[Passages]:
     """The items that have words, in blocks of about ``BLOCK_WORDS`` words."""
+    size = benchmark.agg(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0
+    if size > MAX_BENCHMARK_BYTES:
+        raise ValueError(f"a benchmark of {size} bytes is too large to send to all workers; search for it in parts")
     rows = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).cast("string").alias("text")).toArrow().combine_chunks()
     blocks: list[Passages] = []
     pending: list[tuple[str, np.ndarray]] = []
@@ -107,24 +141,26 @@ def find_benchmark_passages(
     A passage is ``window`` consecutive words of an item, or all of a shorter item.  One scan of a text
     finds all of them.  Columns: the id, ``n_words``, ``n_hit``, and ``spans`` of item, word range and
     character range in the original text, where touching passages of an item are one span.
-    The benchmark is held by every worker at a few bytes a word; automata are built for
-    ``BLOCK_WORDS`` words at a time, so a large benchmark takes more time and not more memory.
+    The benchmark is held by every worker at a few bytes a word, up to ``MAX_BENCHMARK_BYTES`` of text; more raises an error.  It has an
+    automaton for every ``BLOCK_WORDS`` words, which a worker builds once, or once for each ``PORTION_BYTES`` of text if there are more than ``KEPT_AUTOMATA``.
     Null and empty texts have no words; items without words occur nowhere; a null item id reads as an
     empty one.  Repeated rows are documents of their own.  Other columns are ignored.
     """
     chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     blocks = docs.sparkSession.sparkContext.broadcast(benchmark_passages(benchmark, item_col, item_text_col))
 
+    run = uuid.uuid4().hex
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        only = blocks.value[0].automaton(window) if len(blocks.value) == 1 else None
-        for batch in batches:
-            parts = [(texts, *normalised_words(texts)) for texts in text_slices(batch["text"])]
+        several = len(blocks.value) > KEPT_AUTOMATA
+        for portion in portions(batches) if several else ([batch] for batch in batches):
+            parts = [(batch, texts, *normalised_words(texts)) for batch in portion for texts in text_slices(batch["text"])]
             found: list[list[tuple[Passages, np.ndarray]]] = [[] for _ in parts]
-            for passages in blocks.value:
-                matcher = only or passages.automaton(window)
-                for spans, (_, words, hashes) in zip(found, parts, strict=True):
+            for block, passages in enumerate(blocks.value):
+                matcher = kept_automaton(run, block, passages, window)
+                for spans, (_, _, words, hashes) in zip(found, parts, strict=True):
                     spans.append((passages, occurrences(passages, matcher, words, hashes)))
-            for spans, (texts, words, _) in zip(found, parts, strict=True):
+            for spans, (batch, texts, words, _) in zip(found, parts, strict=True):
                 yield described(batch["id"].slice(texts.first_row, len(texts)), texts, words, spans)
 
     id_type = chosen.schema["id"].dataType.simpleString()

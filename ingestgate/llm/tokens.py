@@ -23,12 +23,11 @@ class WordwiseTokenizer:
     splits at white space crosses the border between two pieces, so the ids of the pieces
     in a row are the ids of the text.  Ids are kept by the pieces' 64-bit hashes; beyond
     ``MAX_REMEMBERED`` pieces the memory starts anew.
-    Names of special tokens within a text are ordinary text.
+    The name of a special token within a text is that token.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self._forget()

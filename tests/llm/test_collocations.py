@@ -52,7 +52,7 @@ def made_up_rows(n):
 
 @pytest.mark.parametrize("group_rows", [40, 1_000_000])
 def test_phrases_match_a_count_of_all(spark, monkeypatch, group_rows):
-    monkeypatch.setattr(mined, "GROUP_ROWS", group_rows)
+    monkeypatch.setattr(mined, "GROUP_ROWS", group_rows)  # the smaller needs prefixes of several words
     rows = made_up_rows(300)
     docs = spark.createDataFrame([(*r, 1) for r in rows], "lang string, text string, n int").repartition(5)
     counted = {(r["lang"], r["phrase"]): r["n"] for r in phrase_counts(docs, max_words=4, min_count=6).collect()}

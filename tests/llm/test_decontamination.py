@@ -1,5 +1,6 @@
 import re
 
+import numpy as np
 import pytest
 
 from ingestgate.llm import decontamination
@@ -60,3 +61,20 @@ def test_empty_tables(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert [tuple(r) for r in find_benchmark_passages(docs, benchmark).collect()] == [(1, 2, 0, [])]
     assert find_benchmark_passages(docs.limit(0), benchmark).collect() == []
+
+
+def test_a_large_benchmark_is_refused_and_automata_are_built_once(spark, monkeypatch):
+    benchmark = spark.createDataFrame([(str(i), f"made up item {i} of the benchmark") for i in range(40)], "item_id string, text string")
+    docs = spark.createDataFrame([(i, f"it has made up item {i} of the benchmark in it") for i in range(40)], "doc_id long, text string").coalesce(1)
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 30)
+    for kept in (100, 2):
+        monkeypatch.setattr(decontamination, "KEPT_AUTOMATA", kept)
+        assert [r.n_hit for r in find_benchmark_passages(docs, benchmark).collect()] == [7] * 40
+    built = []
+    monkeypatch.setattr(decontamination.Passages, "automaton", lambda self, window: built.append(window))
+    for block in (0, 1, 0, 1):
+        decontamination.kept_automaton("run", block, decontamination.Passages(np.zeros(0, np.uint64), []), 13)
+    assert len(built) == 2
+    monkeypatch.setattr(decontamination, "MAX_BENCHMARK_BYTES", 100)
+    with pytest.raises(ValueError, match="too large"):
+        find_benchmark_passages(docs, benchmark)

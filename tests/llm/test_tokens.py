@@ -16,9 +16,12 @@ def test_piecewise_ids_are_those_of_the_whole_text(tokenizer_dir, odd_texts, nam
     rng = random.Random(1)
     letters = "ab é'sS1  \n\t\x1c\x85  　Σσ́-…\r"
     texts = odd_texts + ["".join(rng.choices(letters, k=rng.randrange(25))) for _ in range(3000)]
+    whole = Tokenizer.from_str(definition)
+    names = [token.content for token in whole.get_added_tokens_decoder().values()]
+    texts += [text.replace("{}", name) for name in names for text in ("{}", "a{}b", "a {} b", " {}\n{}", "word {}word", "<{}{}>", "\t{} \u3000 {}.")]
+    texts += ["".join(rng.choices([*letters, *names], k=rng.randrange(12))) for _ in range(2000)]
     tokenizer, got = wordwise_tokenizer(definition), []
     for part in text_slices(pa.array(texts, pa.string()), 5000):
         ids, bounds = tokenizer.encode(part)
         got += [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:], strict=False)]
-    whole = Tokenizer.from_str(definition)
     assert got == [np.array(whole.encode(t or "", add_special_tokens=False).ids).tolist() for t in texts]

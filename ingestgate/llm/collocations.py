@@ -13,6 +13,7 @@ been counted that each place is frequent, beyond some ten billion words; results
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingestgate.llm.text import Texts, byte_set, find_words, hash_runs, lower_ascii, mix, text_slices
@@ -38,6 +39,9 @@ CHUNK_BITS = 18
 GATHERED_ROWS = 1_000_000
 # Suffixes that a group may hold: its subtree takes some hundred bytes for each.
 GROUP_ROWS = 1_000_000
+# Prefixes share buckets by hash; a bucket that is too large is divided into so many by one more word.
+BUCKETS, DIVIDED = 4096, 64
+BLOCK_TYPE = "prefix_words int, bucket bigint, n_rows bigint, suffixes array<struct<lang: string, suffix: string, n: bigint>>"
 
 
 def language_keys(languages: pa.Array) -> np.ndarray:
@@ -132,8 +136,36 @@ def add_equal(suffixes: pa.Table) -> pa.Table:
     return suffixes.take(first).set_column(suffixes.schema.get_field_index("n"), "n", pa.array(n))
 
 
+def suffix_paths(text: pa.Array, languages: pa.Array, max_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each suffix the keys of its first 0, 1, 2 and more words, 0 beyond its end; and the bytes that these words take."""
+    keys, ends = np.zeros((2, max_words + 1, len(text)), np.uint64)
+    keys[0] = language_keys(languages)
+    for texts in text_slices(text):
+        paths = find_paths(texts, keys[0, texts.first_row :], max_words)
+        head = np.flatnonzero(np.diff(paths.row, prepend=-1))
+        row = paths.row[head]
+        for n in range(1, max_words + 1):
+            deep = paths.keys[n, head] > 0
+            keys[n, texts.first_row + row[deep]] = paths.keys[n, head[deep]]
+            ends[n, texts.first_row + row[deep]] = paths.ends[head[deep] + n - 1] - texts.offsets[row[deep]]
+    return keys, ends
+
+
+def in_buckets(suffixes: pa.Table, prefix_words: int, within: int = 0) -> pa.RecordBatch:
+    """One row for each bucket of prefixes of so many words, with its suffixes; or of the divided bucket ``within``."""
+    suffixes = suffixes.select(["lang", "suffix", "n"]).combine_chunks()
+    keys, _ = suffix_paths(suffixes["suffix"].combine_chunks(), suffixes["lang"].combine_chunks(), prefix_words)
+    length = (keys > 0).sum(axis=0) - 1  # a shorter suffix is a prefix of its own
+    bucket = (keys[length, np.arange(len(length))] % np.uint64(DIVIDED if prefix_words > 1 else BUCKETS)).astype(np.int64) + within * DIVIDED
+    order = np.argsort(bucket, kind="stable")
+    names, starts = np.unique(bucket[order], return_index=True)
+    bounds = np.append(starts, len(order))
+    rows = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), suffixes.take(pa.array(order)).to_struct_array().combine_chunks())
+    return pa.RecordBatch.from_arrays([pa.array([prefix_words] * len(names), pa.int32()), pa.array(names), pa.array(np.diff(bounds)), rows], ["prefix_words", "bucket", "n_rows", "suffixes"])
+
+
 def truncated_suffixes(docs: DataFrame, min_count: int, max_words: int) -> DataFrame:
-    """``lang, suffix, n``: the suffixes of all pieces, cut to what may be frequent; equal ones are added up by task.
+    """The suffixes of all pieces, cut to what may be frequent, in buckets by their first word; equal ones are added up by task.
 
     Each word counts once.  A rare word's suffix is empty.
     """
@@ -163,54 +195,54 @@ def truncated_suffixes(docs: DataFrame, min_count: int, max_words: int) -> DataF
                     gathered = [add_equal(pa.concat_tables(gathered))]
                     n_gathered = 0
         if gathered:
-            yield from add_equal(pa.concat_tables(gathered)).select(["lang", "suffix", "n"]).to_batches(max_chunksize=100_000)
-
-    return docs.mapInArrow(cut, "lang string, suffix string, n bigint")
+            yield in_buckets(add_equal(pa.concat_tables(gathered)), 1)
 
+    return docs.mapInArrow(cut, BLOCK_TYPE)
 
-def first_words(n: int) -> Column:
-    return F.substring_index("suffix", " ", n)
 
+def group_prefixes(spark: SparkSession, folder: str, max_words: int) -> DataFrame:
+    """The buckets stored as ``level-1``, each with the ``group`` of subtrees that it belongs to.
 
-def group_prefixes(suffixes: DataFrame, max_words: int) -> DataFrame:
-    """Add ``prefix_words``, the length of the prefix that names the suffix's subtree, and ``group``, the group of subtrees it belongs to.
-
-    A prefix with more than an eighth of a group's rows is extended by a word, unless it has as many as suffixes can have.  Of such prefixes there are at
-    most eight for each group and length, so their table is small enough to broadcast.  All others are dealt to the groups by hash.
+    A bucket with more suffixes than a group may have is divided by one more word, and written as the next level.  All
+    others are put together in their order until a group is full.  Only numbers of buckets pass through one machine: a few for each group.
     """
-    spark, rows = suffixes.sparkSession, suffixes.count()
-    n_groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-2 * rows // GROUP_ROWS))
-    measured, extended = suffixes, F.lit(1)
-    for n in range(1, max_words):
-        sizes = measured.groupBy("lang", first_words(n).alias(f"large_{n}")).count()
-        large = sizes.where(F.col("count") > max(rows // n_groups // 8, 100)).select(F.col("lang").alias("_lang"), f"large_{n}")
-        same = (F.col("lang") == F.col("_lang")) & (first_words(n) == F.col(f"large_{n}"))
-        suffixes = suffixes.join(broadcast_if_small(large), same, "left").drop("_lang")
-        extended += F.col(f"large_{n}").isNotNull().cast("int")
-    grouped = suffixes.select("lang", "suffix", "n", extended.alias("prefix_words"))
-    prefix = F.expr("substring_index(suffix, ' ', prefix_words)")
-    return grouped.withColumn("group", F.pmod(F.xxhash64("lang", prefix), F.lit(n_groups)).cast("int"))
-
-
-def subtree_counts(suffixes: pa.Table, max_words: int, min_count: int) -> pa.Table:
+    levels, taken = [], []
+    for words in range(1, max_words + 1):
+        level = spark.read.parquet(f"{folder}/level-{words}")
+        sizes = [tuple(r) for r in level.groupBy("bucket").agg(F.sum("n_rows")).orderBy("bucket").collect()]
+        if words == 1:
+            room = min(GROUP_ROWS, 1 + sum(n for _, n in sizes) // int(spark.conf.get("spark.sql.shuffle.partitions")))
+        large = [bucket for bucket, n in sizes if n > room and words < max_words]
+        levels.append(level)
+        taken += [(words, bucket, n) for bucket, n in sizes if n <= room or words == max_words]
+        if not large:
+            break
+
+        def divide(batches: Iterator[pa.RecordBatch], words: int = words) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for bucket, suffixes in zip(batch["bucket"].to_pylist(), batch["suffixes"], strict=True):
+                    yield in_buckets(pa.Table.from_struct_array(suffixes.values), words + 1, bucket)
+
+        chosen = spark.createDataFrame([(b,) for b in large], "bucket bigint")
+        level.join(broadcast_if_small(chosen), "bucket", "left_semi").select(*level.columns).mapInArrow(divide, BLOCK_TYPE).write.parquet(f"{folder}/level-{words + 1}")
+    filled = np.cumsum([n for *_, n in taken]) // room if taken else []
+    groups = [(words, bucket, int(group)) for (words, bucket, _), group in zip(taken, filled, strict=True)]
+    groups = spark.createDataFrame(groups, "prefix_words int, bucket bigint, group bigint")
+    return functools.reduce(DataFrame.unionByName, levels).join(broadcast_if_small(groups), ["prefix_words", "bucket"])
+
+
+def subtree_counts(blocks: pa.Table, max_words: int, min_count: int) -> pa.Table:
     """``lang, phrase, n`` for each node of the tree of these suffixes: how many leaves lie below it.
 
     Nodes above a subtree's own prefix have leaves in other groups too.  They are always returned, others from ``min_count`` on.
     """
+    suffixes = pa.Table.from_struct_array(pa.chunked_array([c.flatten() for c in blocks["suffixes"].chunks])).combine_chunks()
+    prefix_words = np.repeat(blocks["prefix_words"].to_numpy(), blocks["n_rows"].to_numpy())
     text, languages = suffixes["suffix"].combine_chunks(), suffixes["lang"].combine_chunks()
-    keys, ends = np.zeros((2, max_words + 1, len(text)), np.uint64)
-    keys[0] = language_keys(languages)
-    for texts in text_slices(text):
-        paths = find_paths(texts, keys[0, texts.first_row :], max_words)
-        head = np.flatnonzero(np.diff(paths.row, prepend=-1))
-        row = paths.row[head]
-        for n in range(1, max_words + 1):
-            deep = paths.keys[n, head] > 0
-            keys[n, texts.first_row + row[deep]] = paths.keys[n, head[deep]]
-            ends[n, texts.first_row + row[deep]] = paths.ends[head[deep] + n - 1] - texts.offsets[row[deep]]
+    keys, ends = suffix_paths(text, languages, max_words)
     # Sorted by their paths, the suffixes below a node follow each other.
     order = np.lexsort(keys[::-1])
-    leaves, prefix_words = suffixes["n"].to_numpy()[order], suffixes["prefix_words"].to_numpy()[order]
+    leaves, prefix_words = suffixes["n"].to_numpy()[order], prefix_words[order]
     nodes = []
     for depth in range(max_words + 1):
         path = keys[depth, order]
@@ -232,8 +264,8 @@ def phrase_counts(docs: DataFrame, max_words: int = 5, min_count: int = 100, lan
     spark, folder = docs.sparkSession, fresh_work_dir(docs.sparkSession, "phrases")
     language = F.coalesce(F.col(lang_col).cast("string"), F.lit("und"))
     docs = docs.select(language.alias("lang"), F.col(text_col).cast("string").alias("text"))
-    truncated_suffixes(docs, min_count, max_words).write.parquet(f"{folder}/suffixes")
-    grouped = group_prefixes(spark.read.parquet(f"{folder}/suffixes"), max_words)
+    truncated_suffixes(docs, min_count, max_words).write.parquet(f"{folder}/level-1")
+    grouped = group_prefixes(spark, folder, max_words)
 
     def count(group: pa.Table) -> pa.Table:
         return subtree_counts(group, max_words, min_count)

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ingestgate.session import fresh_work_dir
@@ -55,3 +56,38 @@ def test_whole_run_packs_every_document_left(spark, data_dir):
     packed = corpus_pipeline.run(spark, data_dir)
     assert packed.select("doc_id").distinct().count() == 301
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 4096").count() == 0
+
+
+def staged(spark, docs, data_dir):
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        result = stage(spark, docs, data_dir)
+        assert result.columns == docs.columns
+        result.write.parquet(folder := fresh_work_dir(spark, "stage"))
+        docs = spark.read.parquet(folder)
+    return docs
+
+
+def test_further_columns_stay_as_they_were(spark, data_dir):
+    """Columns named like those that the operators add."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").where("doc_id < 40")
+    clashing = ["n_lines", "n_dropped", "component_id", "fingerprint", "n_words", "n_hit", "spans", "score", "id", "column_1", "drop", "version"]
+    docs = docs.select("*", *[(F.col("doc_id") * 10 + i).alias(c) for i, c in enumerate(clashing)])
+    rows = staged(spark, docs, data_dir).collect()
+    assert len(rows) == 40
+    assert all(r[c] == r.doc_id * 10 + i for r in rows for i, c in enumerate(clashing))
+
+
+def test_missing_and_repeated_ids(spark, data_dir):
+    known = spark.read.parquet(f"{data_dir}/documents.parquet").where("doc_id < 4").collect()
+    rows = [(i if n % 2 else None, r.text, "en", "s", 0) for n, r in enumerate(known) for i in (n, n)]
+    kept = staged(spark, spark.createDataFrame(rows, COLUMNS), data_dir).collect()
+    assert sorted((r.doc_id for r in kept), key=str) == [1, 1, 3, 3, None, None, None, None]
+    packed = corpus_pipeline.pack(spark, spark.createDataFrame(rows, COLUMNS), data_dir)
+    assert packed.count() == 8
+
+
+def test_no_documents(spark, data_dir, tmp_path):
+    spark.createDataFrame([], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(f"{data_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ingestgate.llm.quality_rules import apply_quality_rules
+from ingestgate.llm.quality_rules import BUCKETS, SMOOTHING, apply_quality_rules
 from ingestgate.llm.rule_ensemble import score_quality
 from ingestgate.llm.statistics import text_statistics
 from ingestgate.llm.text import text_slices
@@ -87,3 +87,34 @@ def test_rule_ensemble_without_labels(spark, labelled):
     assert not rules.weights
     assert {r.score for r in scored.select("score").distinct().collect()} == {0.5}
     assert score_quality(labelled.limit(0), labelled)[0].collect() == []
+
+
+def test_log_ratio_matches_a_plain_count(spark, labelled, odd_texts):
+    texts = {r.doc_id: r.text for r in labelled.where("doc_id < 60").collect()} | {1000 + i: t for i, t in enumerate(odd_texts)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+
+    def buckets(text):
+        data = (text or "").encode()
+        return [(int.from_bytes(data[i : i + 4], "little") * 0x9E3779B1 & 0xFFFFFFFF) >> 16 for i in range(len(data) - 3)]
+
+    trusted = {r.doc_id for r in labelled.where("quality = 1 and doc_id < 60").collect()}
+    everything = Counter(b for t in texts.values() for b in buckets(t))
+    good = Counter(b for i in trusted for b in buckets(texts[i]))
+
+    def share(counts, bucket):
+        return (counts[bucket] + SMOOTHING) / (counts.total() + SMOOTHING * BUCKETS)
+
+    for r in apply_quality_rules(docs, labelled.where("doc_id < 60")).collect():
+        found = buckets(texts[r.doc_id])
+        mean = sum(np.log(share(good, b) / share(everything, b)) for b in found) / max(len(found), 1)
+        assert np.isclose(r.log_ratio, mean)
+        assert r.kept == (not r.base_failed and r.log_ratio >= -0.5)
+
+
+def test_score_column_matches_the_rules_read_one_by_one(labelled):
+    scored, rules = score_quality(labelled.drop("quality"), labelled.where("doc_id < 300"))
+    for r in scored.collect():
+        odds = rules.intercept
+        for rule, weight in rules.weights.items():
+            odds += weight * all(r[name] <= at if sign == "<=" else r[name] > at for name, sign, at in rule)
+        assert np.isclose(r.score, 1 / (1 + np.exp(-odds)))

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from ingestgate.llm.samples import labelled_texts
-from ingestgate.llm.toxicity import chain_marginals, fit_toxicity, tag_toxicity
+from ingestgate.llm.toxicity import chain_marginals, fit_toxicity, sample_features, tag_toxicity
 
 
 @pytest.mark.parametrize("lengths", [[1], [7], [1, 3, 2], [4, 1, 1, 6]])
@@ -66,3 +66,20 @@ def test_odd_texts_have_a_score(spark, odd_texts):
         assert len(rows) == len(odd_texts)
         assert all(0 <= r.score <= 1 and not r.spans for r in rows)
         assert tag_toxicity(docs.limit(0), model).collect() == []
+
+
+def test_score_matches_a_sum_over_all_taggings(spark):
+    rows = invented_documents(300, 3)
+    model = fit_toxicity(pa.table({"text": [r[1] for r in rows], "label": [r[2] for r in rows]}))
+    texts = ["w1x", "w1x zanky w2x Blorgful", "zanky quimpest zanky w3x w4x w5x", "", "Blorgful"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in tag_toxicity(docs, model).collect():
+        words = texts[r.doc_id].split()
+        alone = [float(model.word_scores(model.columns(sample_features(pa.array([w]))[1]))[0]) for w in words]
+        total, toxic = 0.0, np.zeros(len(words))
+        for tags in product((0, 1), repeat=len(words)):
+            weight = np.exp(np.dot(alone, tags) + sum(model.moves[a, b] for a, b in zip(tags, tags[1:], strict=False)))
+            total += weight
+            toxic += weight * np.array(tags)
+        evidence = np.log(((toxic / total) ** 2).sum() + 1e-4)
+        assert np.isclose(r.score, 1 / (1 + np.exp(-(model.intercept + model.slope * evidence))))

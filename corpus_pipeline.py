@@ -1,8 +1,10 @@
 """From raw documents to training sequences: five stages, each over all that the one before it kept.
 
 Every stage takes (spark, docs, data folder) and returns a DataFrame, which is written and read
-again before the next.  All but the last return the columns of the documents.  Rows without an id cannot
-be told apart and are kept by the stages that compare documents; rows with equal ids are one document.
+again before the next.  All but the last return the columns of the documents, further ones included, whatever they are called; only
+``text`` and ``n_chars`` change.  Rows without an id cannot be told apart and are kept by the stages that
+compare documents; rows with equal ids are one document.  A null text is an empty one; empty texts are near duplicates of each
+other, so one of them stays.  No documents give no sequences.
 """
 
 from __future__ import annotations
@@ -27,7 +29,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep a line that three or more documents hold in one of them only; every document stays."""
-    return drop_shared_lines(docs, min_docs=3, min_chars=20).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    # Under other names no column can clash with those that the operator adds.
+    plain = docs.toDF(*[f"column_{i}" for i in range(len(docs.columns))])
+    names = dict(zip(docs.columns, plain.columns, strict=True))
+    kept = drop_shared_lines(plain, min_docs=3, min_chars=20, id_col=names["doc_id"], text_col=names["text"])
+    kept = kept.select(plain.columns).toDF(*docs.columns)
+    return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import sys
 
 
 def all_jobs() -> dict:
-    from ingestgate.plans import database, ingest, pipeline_batch, recovery, schema, topics, validation
+    from ingestgate.plans import database, ingest, pipeline_batch, recovery, revenue, schema, stored, topics, validation
     from ingestgate.streaming import monitors, sinks
     from ingestgate.streaming import topics as topic_streams
     from ingestgate.streaming import validation as validation_stream
@@ -20,19 +20,26 @@ def all_jobs() -> dict:
         pipeline_batch.batch_validate_split,
         pipeline_batch.webhooks_to_tables,
         recovery.dead_letter_replay,
-        recovery.backfill_added_columns,
+        recovery.dead_letter_requeue,
         recovery.request_to_record_reconciliation,
         validation.validate_store_transactions,
         validation.contract_drift,
         validation.revenue_per_media_source,
+        validation.required_field_impact,
+        revenue.store_revenue_check,
+        topics.topic_retention_gap,
+        stored.erase_withdrawn_devices,
+        stored.active_devices_rolling,
         database.sink_jdbc_append,
         validation_stream.stream_validate_split,
         validation_stream.stream_backfill_available_now,
+        validation_stream.stream_from_latest,
         topic_streams.stream_checkpoint_resume,
         topic_streams.source_topic_stream,
         topic_streams.stream_dedupe_retries,
         monitors.windowed_outcome_counts,
         monitors.ingest_counts_hourly,
+        monitors.daily_event_figures,
         monitors.publish_requests_stream,
         sinks.sink_csv,
         sinks.sink_console,

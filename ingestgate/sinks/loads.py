@@ -22,6 +22,8 @@ LOAD = "load_id"
 LISTS = "_current"
 # Lists that a writer leaves behind its newest one, for readers that have just looked.
 KEPT_LISTS = 20
+# The lists that this process has written, by folder; no others are ever removed.
+_own_lists: dict[str, list[int]] = {}
 
 
 def write_load(df: DataFrame, path: str, load_id: str) -> None:
@@ -59,7 +61,6 @@ class LoadedTables:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
-        self._own_lists: list[int] = []
 
     def _path(self, *parts: str):
         return self.spark._jvm.org.apache.hadoop.fs.Path("/".join((self.folder, *parts)))
@@ -109,9 +110,10 @@ class LoadedTables:
             if "FileAlreadyExistsException" in str(fault.java_exception):
                 return False
             raise
-        self._own_lists.append(state.version)
-        while len(self._own_lists) > KEPT_LISTS:
-            files.delete(self._path(LISTS, f"{self._own_lists.pop(0):012d}"), False)
+        own = _own_lists.setdefault(self.folder, [])
+        own.append(state.version)
+        while len(own) > KEPT_LISTS:
+            files.delete(self._path(LISTS, f"{own.pop(0):012d}"), False)
         return True
 
     def tables_of(self, load_id: str, tables: Iterable[str]) -> list[str]:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 import random
 
 import pytest
@@ -108,6 +109,14 @@ def test_a_list_is_never_overwritten(spark):
     assert tables.current().last_batch == {"other": 1, "own": 1}
 
 
+def test_old_lists_of_this_process_go(spark):
+    folder = fresh_work_dir(spark, "many-lists")
+    for n in range(30):
+        assert LoadedTables(spark, folder).change(lambda state, n=n: state.last_batch.update(s=n) is None)
+    assert LoadedTables(spark, folder).current().last_batch == {"s": 29}
+    assert len([f for f in os.listdir(f"{folder.removeprefix('file://')}/_current") if f.isdigit()]) == 20
+
+
 def test_added_columns_are_filled_in_stored_rows(spark):
     folder, old, new = fresh_work_dir(spark, "fill"), contract("b"), contract("b", "c", "d")
     payloads = {o: {"a": f"a{o % 3}", "b": "x", "c": f"c{o}", "d": None if o % 2 else {"e": o}} for o in range(12)}

@@ -1,13 +1,15 @@
 """Score documents by a Katz backoff model of n-grams that is learned from the same corpus.
 
 N-grams are known by 64-bit hashes, and everything kept about one of them is in the shard that its hash names, so neither
-words nor n-grams have to fit one machine.  Texts become blocks of words once.  Blocks then ask the shards twice: for
-the counts of their different n-grams, and for the weights of the histories where a text has to back off.  A
-word pair that stands in every text is one request per block.
+words nor n-grams have to fit one machine.  Texts become blocks of words once, each a file in the shared folder.  Blocks then ask the shards
+twice: for the counts of their different n-grams, and for the weights of the histories where a text has to back off.  A
+word pair that stands in every text is one request per block, and a block never moves itself.
 """
 
 from __future__ import annotations
 
+import pickle
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingestgate.llm.text import SPACE_TABLE, Texts, find_words, hash_runs, lower_ascii, mix, sums_by_row, text_slices
+from ingestgate.llm.token_files import file_system
 from ingestgate.session import fresh_work_dir
 
 # The lowest bits of an n-gram's key are its length; the start of a text, which is only a history, has length 0.
@@ -28,6 +31,12 @@ PAIR_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 MAX_ORDER = 7
 MAX_DISCOUNTED = 5
 SHARD_NGRAMS = 8_000_000
+# Texts of a block: the larger it is, the fewer n-grams are sent twice, and the more memory a task takes.
+BLOCK_BYTES = 6 << 20
+# Spark's setting to delete the files of a shuffle as soon as its query has ended.
+SHUFFLE_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Tasks that the blocks are dealt to.
+MAX_TASKS = 10_000
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -110,8 +119,11 @@ def log_backoff_weight(left: np.ndarray, covered: np.ndarray) -> np.ndarray:
 
 
 def by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts keys by shard, and where each shard begins in it."""
-    shards = (mix(keys) % np.uint64(n_shards)).astype(np.int32)
+    """The order that sorts keys by shard, and where each shard begins in it.
+
+    Shards are ranges of keys, as the differences between neighbours are shorter then.
+    """
+    shards = ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int32)
     order = np.argsort(shards, kind="stable")
     return order, np.searchsorted(shards[order], np.arange(n_shards + 1))
 
@@ -124,6 +136,10 @@ def unpacked_keys(data: bytes) -> np.ndarray:
     return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
 
 
+def frequent_first(counts: np.ndarray) -> np.ndarray:
+    return np.argsort(-counts.astype(np.int64), kind="stable")
+
+
 def score_by_backoff_model(docs: DataFrame, training: Column, order: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every text by a model learned from the rows where ``training`` is true.
 
@@ -141,29 +157,38 @@ def score_by_backoff_model(docs: DataFrame, training: Column, order: int = 3, id
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_slices(batch["text"]):
+            for texts in text_slices(batch["text"], BLOCK_BYTES):
                 tokens, bounds = text_tokens(texts)
-                words, which = np.unique(tokens, return_inverse=True)
+                words, which, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+                rank = np.empty(len(words), np.uint32)
+                rank[frequent_first(counts)] = np.arange(len(words))  # small numbers for frequent words take less room
                 rows = {c: pa.array([batch[c].slice(texts.first_row, len(texts)).to_pylist()], pa.list_(batch[c].type)) for c in ("id", "training")}
-                blobs = [packed_keys(words), packed(which.astype(np.uint32)), packed(bounds)]
-                columns = [*rows.values(), pa.array([len(tokens)]), *(pa.array([b], pa.binary()) for b in blobs)]
-                yield pa.RecordBatch.from_arrays(columns, ["ids", "training", "size", "words", "which", "bounds"])
-
-    block_type = f"ids array<{id_type}>, training array<boolean>, size bigint, words binary, which binary, bounds binary"
-    chosen.mapInArrow(encode, block_type).withColumn("block", F.monotonically_increasing_id()).write.parquet(f"{folder}/blocks")
+                # Only listed blocks count, so one that a lost task has left does no harm.
+                block = uuid.uuid4().int >> 65
+                files, path = file_system(f"{folder}/texts")
+                files.create_dir(path, recursive=True)
+                training = np.asarray(rows["training"][0].as_py(), bool)
+                with files.open_output_stream(f"{path}/{block}", compression=None) as out:
+                    pickle.dump([packed_keys(words), packed(counts.astype(np.uint32)), packed(rank[which]), packed(bounds), packed(training)], out)
+                yield pa.RecordBatch.from_arrays([pa.array([block]), *rows.values(), pa.array([len(tokens)])], ["block", "ids", "training", "size"])
+
+    chosen.mapInArrow(encode, f"block bigint, ids array<{id_type}>, training array<boolean>, size bigint").write.parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
     n_shards = 1 + order * (blocks.agg(F.sum("size")).first()[0] or 0) // SHARD_NGRAMS
 
-    def block_ngrams(row: dict | pd.Series) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    def block_ngrams(block: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], list[np.ndarray]]:
         """Where texts begin and end, which tokens are for training, and the n-grams that end at each token."""
-        bounds = unpacked(row["bounds"], np.int64)
-        tokens = unpacked_keys(row["words"])[unpacked(row["which"], np.uint32)]
-        return bounds, np.repeat(np.array(row["training"], bool), np.diff(bounds)), *ngram_keys(tokens, bounds, order)
+        files, path = file_system(f"{folder}/texts")
+        with files.open_input_file(f"{path}/{block}") as source:
+            words, counts, rank, bounds, training = pickle.loads(source.read())
+        bounds = unpacked(bounds, np.int64)
+        tokens = unpacked_keys(words)[frequent_first(unpacked(counts, np.uint32))][unpacked(rank, np.uint32)]
+        return bounds, np.repeat(unpacked(training, np.uint8) > 0, np.diff(bounds)), *ngram_keys(tokens, bounds, order)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The different n-grams of each block by shard: twice their count in its training texts, and one more if other texts have them."""
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            _, trained, ngrams, there = block_ngrams(row)
+        for block in (block for batch in batches for block in batch["block"].to_pylist()):
+            _, trained, ngrams, there = block_ngrams(block)
             keys, which = np.unique(np.concatenate([k[t] for k, t in zip(ngrams, there, strict=True)]), return_inverse=True)
             trained = np.concatenate([trained[t] for t in there])
             counts = 2 * np.bincount(which[trained], minlength=len(keys)) + (np.bincount(which[~trained], minlength=len(keys)) > 0)
@@ -172,7 +197,7 @@ def score_by_backoff_model(docs: DataFrame, training: Column, order: int = 3, id
             yield pa.RecordBatch.from_pydict(
                 {
                     "shard": pa.array([s for s, _ in parts], pa.int32()),
-                    "block": pa.array([row["block"]] * len(parts), pa.int64()),
+                    "block": pa.array([block] * len(parts), pa.int64()),
                     "keys": pa.array([packed_keys(keys[p]) for _, p in parts], pa.binary()),
                     "counts": pa.array([packed(counts[p]) for _, p in parts], pa.binary()),
                 }
@@ -193,19 +218,27 @@ def score_by_backoff_model(docs: DataFrame, training: Column, order: int = 3, id
         rows = [(block, shard, packed(replies[w]), None) for block, shard, w in zip(asked["block"], asked["shard"], np.split(which, ends), strict=True)]
         return pd.DataFrame([*rows, (None, asked["shard"].iloc[0], None, totals)], columns=["block", "shard", "counts", "totals"], dtype=object)
 
-    requests = blocks.mapInArrow(ask, "shard int, block bigint, keys binary, counts binary")
-    requests.groupBy("shard").applyInPandas(answer, "block bigint, shard int, counts binary, totals array<bigint>").write.parquet(f"{folder}/counts")
+    requests = blocks.select("block").repartition(min(max(1, blocks.count()), MAX_TASKS)).mapInArrow(ask, "shard int, block bigint, keys binary, counts binary")
+    answered = requests.groupBy("shard").applyInPandas(answer, "block bigint, shard int, counts binary, totals array<bigint>")
+    # The requests take most of the disk, and the next shuffle needs the room.
+    clean_up_before = spark.conf.get(SHUFFLE_CLEAN_UP)
+    spark.conf.set(SHUFFLE_CLEAN_UP, "true")
+    try:
+        answered.write.parquet(f"{folder}/counts")
+    finally:
+        spark.conf.set(SHUFFLE_CLEAN_UP, clean_up_before)
     stored = spark.read.parquet(f"{folder}/counts")
     sums = dict(tuple(r) for r in stored.where("totals is not null").select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col")).collect())
     n_tokens, n_distinct, *types = (sums.get(i, 0) for i in range(2 + order * (MAX_DISCOUNTED + 1)))
     totals = Totals(n_tokens, n_distinct, np.array(types).reshape(order, -1))
 
-    def judge(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+    def judge(answers: pd.DataFrame) -> pd.DataFrame:
         """Score a block's texts but for backoff weights; send shards its part of these weights, and the histories whose weights it needs.
 
         What an n-gram adds to its history is dealt evenly to all its occurrences in training texts.
         """
-        bounds, trained, ngrams, there = block_ngrams(blocks.iloc[0])
+        block = int(answers["block"].iloc[0])
+        bounds, trained, ngrams, there = block_ngrams(block)
         keys, which = np.unique(np.concatenate([k[t] for k, t in zip(ngrams, there, strict=True)]), return_inverse=True)
         found = np.zeros(len(keys), np.int64)
         found[by_shard(keys, n_shards)[0]] = np.concatenate([unpacked(c, np.int64) for c in answers.sort_values("shard")["counts"]])
@@ -213,6 +246,7 @@ def score_by_backoff_model(docs: DataFrame, training: Column, order: int = 3, id
         for t, part in zip(there, np.split(found[which], np.cumsum([t.sum() for t in there])[:-1]), strict=True):
             replies.append(np.zeros(len(t), np.int64))
             replies[-1][t] = part
+        del keys, which, found
         own, text = replies[0] >> 1, np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         probability = totals.word_probability(own)
         given, needed = [], []
@@ -229,10 +263,11 @@ def score_by_backoff_model(docs: DataFrame, training: Column, order: int = 3, id
             probability = np.where(counts > 0, totals.seen_probability(n, counts, history_counts), probability)
         base = np.log10((own + 0.5) / (totals.n_tokens + 0.5 * (totals.n_distinct + 1)))
         values = [np.diff(bounds), sums_by_row(own > 0, bounds), sums_by_row(base, bounds), sums_by_row(np.log10(probability), bounds)]
-        block = int(blocks["block"].iloc[0])
+        del ngrams, replies, trained, there
         rows = [(block, block % n_shards, None, None, None, None, None, *values)]
         if given:
             history, left, covered = map(np.concatenate, zip(*given, strict=True))
+            del given
             history, at = np.unique(history, return_inverse=True)
             left, covered = np.bincount(at, left, len(history)), np.bincount(at, covered, len(history))
             needs, text = map(np.concatenate, zip(*needed, strict=True))
@@ -250,7 +285,7 @@ def score_by_backoff_model(docs: DataFrame, training: Column, order: int = 3, id
     value_columns = ["n_tokens", "n_known", "base_score", "score"]
     judged_columns = ["block", "shard", "history", "left", "covered", "needs", "text", *value_columns]
     answers = stored.where("block is not null").select("block", "shard", "counts")
-    judged = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(judge, f"{judged_type}, {value_type}")
+    judged = answers.groupBy("block").applyInPandas(judge, f"{judged_type}, {value_type}")
 
     def weigh(sent: pd.DataFrame) -> pd.DataFrame:
         """Finish the backoff weights of a shard's histories, and sum for each text those that it needs; scores only pass through."""

@@ -47,17 +47,20 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def stream_console(stream: DataFrame, num_rows: int = 20, truncate: bool = True, trigger: dict | None = None) -> StreamingQuery:
-    """Print each micro-batch in append mode, for debugging.
+    """Print the first rows of each micro-batch in append mode, for debugging.
 
-    The console sink keeps no checkpoint of its own choosing (Spark uses a
-    throw-away one), so a restart starts over.
+    Spark's own console sink brings every row of a batch to the driver before it prints the first ones.  Here all rows are
+    computed where they are, and each task gives only those that may be printed.
+
+    There is no checkpoint of its own choosing (Spark uses a throw-away one), so a restart starts over.
     """
-    writer = (
-        stream.writeStream.format("console")
-        .outputMode("append")
-        .option("numRows", num_rows)
-        .option("truncate", str(truncate).lower())
-    )
+
+    def show(batch: DataFrame, number: int) -> None:
+        rule = "-" * 43
+        print(rule, f"Batch: {number}", rule, sep="\n")
+        batch.orderBy(F.monotonically_increasing_id()).limit(num_rows + 1).show(num_rows, truncate)
+
+    writer = stream.writeStream.foreachBatch(show).outputMode("append")
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()

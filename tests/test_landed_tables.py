@@ -89,6 +89,21 @@ def test_console_reports_more_than_a_hundred_batches(spark, tmp_path):
     assert sum(r.n_rows for r in rows) == 130
 
 
+def test_console_leaves_records_where_they_are(spark, tmp_path, capsys):
+    envelopes(spark, [(i, "x" * 4000) for i in range(3000)]).write.parquet(str(tmp_path / "topic_records.parquet"))
+    settings, limit = spark.sparkContext._jsc.sc().conf(), "spark.driver.maxResultSize"
+    before = settings.get(limit, "1g")
+    settings.set(limit, "4m")
+    try:
+        rows = sinks.sink_console(spark, str(tmp_path)).collect()
+    finally:
+        settings.set(limit, before)
+    assert [tuple(r) for r in rows] == [(0, 3000)]
+    printed = capsys.readouterr().out
+    assert printed.count("xxx...|") == 20
+    assert "only showing top 20 rows" in printed
+
+
 def test_csv_keeps_texts_that_look_like_null(spark, tmp_path):
     values = ["\\N", "\\\\N", "N", "\x00", "", None, ' "q",\n ', "\\"]
     envelopes(spark, list(enumerate(values))).write.parquet(str(tmp_path / "topic_records.parquet"))

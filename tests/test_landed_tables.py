@@ -78,7 +78,8 @@ def test_bodies_have_no_limit_of_digits_or_depth(spark):
 def test_the_body_check_runs_once(spark, sf001, capsys):
     for job in (ingest.ingest_encode_envelope, ingest.ingest_counts):
         job(spark, sf001).explain()
-        assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+        plan = capsys.readouterr().out
+        assert (plan.count("BatchEvalPython"), plan.count("ArrowEvalPython")) == (1, 0)
 
 
 def test_console_reports_more_than_a_hundred_batches(spark, tmp_path):

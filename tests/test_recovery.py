@@ -189,3 +189,11 @@ def test_published_requests(spark, folder):
     assert {r.request_id: (r.topic, bytes(r.key), bytes(r.value)) for r in rows} == encoded
     assert len({(r.topic, r.partition, r.offset) for r in rows}) == len(rows)
     assert len({(r.topic, bytes(r.key), r.partition) for r in rows}) == len({(r.topic, bytes(r.key)) for r in rows})
+
+
+def test_objects_are_compared_in_small_batches(spark, sf001, capsys):
+    """Arrow would hand a worker 10,000 texts at once, however long they are."""
+    recovery.request_to_record_reconciliation(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    assert "BatchEvalPython" in plan
+    assert "ArrowEvalPython" not in plan

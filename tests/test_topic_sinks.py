@@ -2,7 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from ingestgate.operators import ingest as I
 from ingestgate.plans import ingest, topics
+from ingestgate.sinks.topics import start_publish
+from ingestgate.sources.topics import stream_files
+from ingestgate.streaming.monitors import REQUEST_SCHEMA
 
 
 def test_sink_topic_round_trip(spark, odd_dir):
@@ -45,3 +49,15 @@ def test_collected_requests_read_back_as_topic_records(spark, sf001):
     assert sorted(r.offset for r in records.select("offset").collect()) == sorted(
         r.request_id for r in admitted.select("request_id").collect()
     )
+
+
+def test_published_bodies_are_read_in_small_batches(spark, sf001, tmp_path, capsys):
+    """Arrow would hand a worker 10,000 bodies at once, however long they are."""
+    arrived = stream_files(spark, f"{sf001}/webhook_requests.parquet", REQUEST_SCHEMA)
+    records = I.encode_envelope(I.admit_objects(I.admit_routes(arrived, ingest.routes(spark, sf001)))).withColumn("partition", F.lit(0))
+    query = start_publish(records, f"{tmp_path}/topics", f"{tmp_path}/_checkpoint")
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "BatchEvalPython" in plan
+    assert "ArrowEvalPython" not in plan
